@@ -28,10 +28,14 @@ def profiled_typed(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def profile_stats_of(cleaned: DataFrame) -> DataFrame:
+    """The one-row statistics report of a cleaned table."""
+    return profile.profile_report(cleaned, [("delay_min", "_delay"), ("students", "_students")])
+
+
 def profiling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, sample deviation and mode of delay minutes and students."""
-    cleaned = cleaned_reports(spark, data_dir)
-    return profile.profile_report(cleaned, [("delay_min", "_delay"), ("students", "_students")])
+    return profile_stats_of(cleaned_reports(spark, data_dir))
 
 
 def text_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
