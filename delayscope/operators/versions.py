@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
-    """The row with the greatest ``version`` for each ``key``.
+def latest_versions(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
+    """The row with the greatest ``version`` for each ``key`` (a column or a
+    list of columns).
 
     ``max_by`` over a struct of the row is an ordinary aggregate: each task
     keeps one candidate per key before the shuffle, so re-sent copies and old
@@ -17,7 +18,8 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     identical (they are copies), so which of them wins does not matter.
     """
     cols = df.columns
-    best = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
+    keys = [key] if isinstance(key, str) else list(key)
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
     return best.select([F.col(f"_row.{c}").alias(c) for c in cols])
 
 

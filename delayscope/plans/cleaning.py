@@ -178,3 +178,135 @@ def missing_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the cleaned table before coding."""
     prepared = prepare_incidents(load_table(spark, data_dir, "delay_reports"))
     return missing_values(prepared, MISSING_AUDIT_COLUMNS)
+
+
+# DuckDB statements of what the jobs above return, over the stored tables
+# registered as views under their names.  They are the jobs' tests.
+
+# Cleaned rows before codes.
+PREPARED_SQL = r"""
+SELECT report_id, school_year, route, reason, occurred_raw, borough, company, delay_raw,
+       CAST(students AS DOUBLE) AS students,
+       CAST(delay_min AS DOUBLE) AS delay_min,
+       CASE WHEN regexp_full_match(occurred_raw, '\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):\d{2}:\d{2} [AaPp][Mm]')
+            THEN try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') END AS occurred_at,
+       replace(replace(lower(regexp_replace(company, '(?s)\s*\(.*$', '')), '''', ''), '"', '') AS company_norm
+FROM (
+  SELECT *, TRY_CAST(substr(regexp_replace(delay_raw, '[^0-9]', '', 'g'), 1, 2) AS INTEGER) AS delay_min
+  FROM delay_reports
+  WHERE school_year IS NOT NULL AND route IS NOT NULL AND reason IS NOT NULL AND occurred_raw IS NOT NULL
+    AND borough IS NOT NULL AND company IS NOT NULL AND delay_raw IS NOT NULL AND students IS NOT NULL
+    AND lower(delay_raw) <> 'nan'
+) AS complete
+WHERE delay_min IS NOT NULL
+"""
+
+# The cleaned table with its category codes.
+CLEANED_SQL = f"""
+WITH prepared AS ({PREPARED_SQL}),
+borough_codes AS (
+  SELECT borough, CAST(row_number() OVER (ORDER BY count(*) DESC, borough) - 1 AS DOUBLE) AS borough_idx
+  FROM prepared GROUP BY borough
+),
+reason_codes AS (
+  SELECT reason, CAST(row_number() OVER (ORDER BY count(*) DESC, reason) - 1 AS DOUBLE) AS reason_idx
+  FROM prepared GROUP BY reason
+)
+SELECT p.*, b.borough_idx, r.reason_idx
+FROM prepared p JOIN borough_codes b USING (borough) JOIN reason_codes r USING (reason)
+"""
+
+CLEAN_REPORTS_SQL = f"""
+WITH cleaned AS ({CLEANED_SQL})
+SELECT report_id, school_year, route, reason, occurred_raw, borough, company, delay_raw, students,
+       delay_min, occurred_at, company_norm, borough_idx, reason_idx
+FROM cleaned
+"""
+
+CATEGORY_MAPPING_SQL = f"""
+WITH cleaned AS ({CLEANED_SQL})
+SELECT 'borough' AS column_name, borough AS label, max(borough_idx) AS code, count(*) AS rows
+FROM cleaned GROUP BY borough
+UNION ALL
+SELECT 'reason', reason, max(reason_idx), count(*) FROM cleaned GROUP BY reason
+"""
+
+EXTRACT_DELAY_SQL = r"""
+SELECT delay_raw,
+       TRY_CAST(substr(regexp_replace(delay_raw, '[^0-9]', '', 'g'), 1, 2) AS INTEGER) AS delay_min,
+       count(*) AS rows
+FROM delay_reports GROUP BY delay_raw
+"""
+
+PARSE_EVENT_TIME_SQL = r"""
+SELECT occurred_raw,
+       CASE WHEN regexp_full_match(occurred_raw, '\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):\d{2}:\d{2} [AaPp][Mm]')
+            THEN try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') END AS occurred_at,
+       count(*) AS rows
+FROM delay_reports GROUP BY occurred_raw
+"""
+
+NORMALIZE_COMPANY_SQL = r"""
+SELECT company,
+       replace(replace(lower(regexp_replace(company, '(?s)\s*\(.*$', '')), '''', ''), '"', '') AS company_norm,
+       count(*) AS rows
+FROM delay_reports GROUP BY company
+"""
+
+CLEANING_FUNNEL_SQL = r"""
+WITH flags AS (
+  SELECT complete, not_nan, delay_parsed,
+         delay_parsed AND NOT coalesce(regexp_full_match(occurred_raw, '\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):\d{2}:\d{2} [AaPp][Mm]')
+              AND try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL, false) AS time_unparsed
+  FROM (
+    SELECT *, not_nan AND TRY_CAST(substr(regexp_replace(delay_raw, '[^0-9]', '', 'g'), 1, 2) AS INTEGER) IS NOT NULL AS delay_parsed
+    FROM (
+      SELECT *, complete AND lower(delay_raw) <> 'nan' AS not_nan
+      FROM (
+        SELECT *, (school_year IS NOT NULL AND route IS NOT NULL AND reason IS NOT NULL AND occurred_raw IS NOT NULL
+                   AND borough IS NOT NULL AND company IS NOT NULL AND delay_raw IS NOT NULL AND students IS NOT NULL) AS complete
+        FROM delay_reports
+      ) a
+    ) b
+  ) c
+)
+SELECT 1 AS seq, 'raw' AS step, count(*) AS rows FROM flags
+UNION ALL SELECT 2, 'complete', count(*) FILTER (WHERE complete) FROM flags
+UNION ALL SELECT 3, 'not_nan', count(*) FILTER (WHERE not_nan) FROM flags
+UNION ALL SELECT 4, 'delay_parsed', count(*) FILTER (WHERE delay_parsed) FROM flags
+UNION ALL SELECT 5, 'time_unparsed', count(*) FILTER (WHERE time_unparsed) FROM flags
+UNION ALL SELECT 6, 'encoded', count(*) FILTER (WHERE delay_parsed) FROM flags
+"""
+
+QUARANTINE_SQL = r"""
+SELECT report_id, updated_at,
+  CASE
+    WHEN school_year IS NULL OR route IS NULL OR reason IS NULL OR occurred_raw IS NULL OR borough IS NULL
+         OR company IS NULL OR delay_raw IS NULL OR students IS NULL THEN 'missing_field'
+    WHEN lower(delay_raw) = 'nan' THEN 'nan_delay'
+    WHEN NOT regexp_matches(delay_raw, '[0-9]') THEN 'unparsed_delay'
+    WHEN NOT coalesce(regexp_full_match(occurred_raw, '\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):\d{2}:\d{2} [AaPp][Mm]')
+              AND try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL, false) THEN 'unparsed_time'
+  END AS issue
+FROM delay_reports
+"""
+
+MISSING_AUDIT_SQL = f"""
+WITH prepared AS ({PREPARED_SQL}),
+counts AS (
+  SELECT count(*) FILTER (WHERE school_year IS NULL) AS school_year,
+         count(*) FILTER (WHERE route IS NULL) AS route,
+         count(*) FILTER (WHERE reason IS NULL) AS reason,
+         count(*) FILTER (WHERE occurred_raw IS NULL) AS occurred_raw,
+         count(*) FILTER (WHERE borough IS NULL) AS borough,
+         count(*) FILTER (WHERE company IS NULL) AS company,
+         count(*) FILTER (WHERE delay_raw IS NULL) AS delay_raw,
+         count(*) FILTER (WHERE students IS NULL OR isnan(students)) AS students,
+         count(*) FILTER (WHERE delay_min IS NULL OR isnan(delay_min)) AS delay_min,
+         count(*) FILTER (WHERE occurred_at IS NULL) AS occurred_at,
+         count(*) FILTER (WHERE company_norm IS NULL) AS company_norm
+  FROM prepared
+)
+SELECT column_name, missing, missing > 0 AS any_missing
+FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME column_name VALUE missing)
+"""
