@@ -11,8 +11,8 @@ from delayscope.functions.time import parse_event_time
 from delayscope.operators import sequence
 from delayscope.operators.graph import key_components
 from delayscope.operators.quantiles import approx_percentiles, exact_percentiles, percentile_columns
-from delayscope.plans.cleaning import cleaned_reports
-from delayscope.plans.versions import current_reports
+from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
+from delayscope.plans.versions import CURRENT_REPORTS_SQL, current_reports
 from delayscope.session import ensure_checkpoint_dir, load_table
 
 
@@ -293,3 +293,161 @@ def delay_minutes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load_table(spark, data_dir, "delay_reports")
     counted = raw.groupBy("delay_raw").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("delay_raw", delay_minutes_by_unit("delay_raw").alias("minutes"), "rows")
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+
+_TIMED_SQL = f"SELECT * FROM ({CLEANED_SQL}) AS cleaned WHERE occurred_at IS NOT NULL"
+
+COMPANY_DELAY_PROFILE_SQL = f"""
+WITH c AS ({CLEANED_SQL})
+SELECT company_norm, count(*) AS incidents, avg(delay_min) AS average_delay, sum(students) AS students_total,
+       count(DISTINCT route) AS routes, count(*) / (SELECT count(*) FROM c) AS share_of_incidents
+FROM c GROUP BY company_norm
+"""
+
+BOROUGH_MONTH_ROLLUP_SQL = f"""
+WITH t AS (SELECT borough, CAST(year(occurred_at) AS INTEGER) AS year, CAST(month(occurred_at) AS INTEGER) AS month,
+                  delay_min FROM ({_TIMED_SQL}) AS timed)
+SELECT 'month' AS level, borough, year, month, count(*) AS incidents, avg(delay_min) AS average_delay FROM t GROUP BY borough, year, month
+UNION ALL SELECT 'year', borough, year, NULL, count(*), avg(delay_min) FROM t GROUP BY borough, year
+UNION ALL SELECT 'borough', borough, NULL, NULL, count(*), avg(delay_min) FROM t GROUP BY borough
+UNION ALL SELECT 'total', NULL, NULL, NULL, count(*), avg(delay_min) FROM t
+"""
+
+REASON_SHARE_BY_SCHOOL_YEAR_SQL = f"""
+SELECT school_year, reason, count(*) AS incidents, avg(delay_min) AS average_delay,
+       count(*) / sum(count(*)) OVER (PARTITION BY school_year) AS share
+FROM ({CLEANED_SQL}) AS cleaned GROUP BY school_year, reason
+"""
+
+WEEKDAY_HOUR_HEATMAP_SQL = f"""
+SELECT CAST(isodow(occurred_at) AS INTEGER) AS weekday, CAST(hour(occurred_at) AS INTEGER) AS hour,
+       count(*) AS incidents, avg(delay_min) AS average_delay
+FROM ({_TIMED_SQL}) AS timed GROUP BY 1, 2
+"""
+
+DELAY_BUCKET_HISTOGRAM_SQL = f"""
+WITH c AS (SELECT delay_min FROM ({CLEANED_SQL}) AS cleaned),
+axis AS (SELECT CAST(range * 5 AS INTEGER) AS bucket_start FROM range(0, 20)),
+counts AS (SELECT bucket_start, count(c.delay_min) AS incidents FROM axis
+           LEFT JOIN c ON c.delay_min >= bucket_start AND c.delay_min < bucket_start + 5 GROUP BY bucket_start)
+SELECT bucket_start, incidents,
+       sum(incidents) OVER (ORDER BY bucket_start) / (SELECT count(*) FROM c) AS cumulative_share
+FROM counts
+"""
+
+# The smallest value whose rank reaches ceil(p * n).
+ROUTE_DELAY_PERCENTILES_SQL = f"""
+WITH r AS (SELECT route, delay_min, row_number() OVER (PARTITION BY route ORDER BY delay_min) AS rn,
+                  count(*) OVER (PARTITION BY route) AS n
+           FROM ({CLEANED_SQL}) AS cleaned)
+SELECT route, max(n) AS incidents,
+       min(delay_min) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_delay,
+       min(delay_min) FILTER (WHERE rn >= ceil(0.9 * n)) AS p90_delay
+FROM r GROUP BY route
+"""
+
+ROUTE_ROLLING_30D_SQL = f"""
+WITH d AS (SELECT route, CAST(occurred_at AS DATE) AS day, count(*) AS incidents_day, sum(delay_min) AS s
+           FROM ({_TIMED_SQL}) AS timed GROUP BY 1, 2)
+SELECT route, day, incidents_day,
+       sum(incidents_day) OVER w AS incidents_30d,
+       sum(s) OVER w / sum(incidents_day) OVER w AS average_delay_30d
+FROM d
+WINDOW w AS (PARTITION BY route ORDER BY day RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW)
+"""
+
+ROUTE_INCIDENT_GAPS_SQL = f"""
+WITH t AS (SELECT route, occurred_at, count(*) AS incidents FROM ({_TIMED_SQL}) AS timed GROUP BY 1, 2)
+SELECT route, occurred_at, incidents,
+       (epoch_us(occurred_at) - epoch_us(lag(occurred_at) OVER (PARTITION BY route ORDER BY occurred_at))) / 60000000.0 AS gap_minutes
+FROM t
+"""
+
+ROUTE_INCIDENT_EPISODES_SQL = f"""
+WITH t AS (SELECT route, occurred_at, delay_min,
+                  lag(occurred_at) OVER (PARTITION BY route ORDER BY occurred_at) AS prev
+           FROM ({_TIMED_SQL}) AS timed),
+f AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(occurred_at) - epoch_us(prev) > CAST(7200000000 AS BIGINT) THEN 1 ELSE 0 END AS starts FROM t),
+e AS (SELECT *, sum(starts) OVER (PARTITION BY route ORDER BY occurred_at ROWS UNBOUNDED PRECEDING) AS episode FROM f)
+SELECT route, min(occurred_at) AS episode_start, max(occurred_at) AS episode_end, count(*) AS incidents,
+       avg(delay_min) AS average_delay
+FROM e GROUP BY route, episode
+"""
+
+ROUTE_COMPANY_HISTORY_SQL = f"""
+WITH t AS (SELECT route, occurred_at, company_norm,
+                  lag(company_norm) OVER (PARTITION BY route ORDER BY occurred_at, company_norm) AS prev,
+                  row_number() OVER (PARTITION BY route ORDER BY occurred_at, company_norm) AS rn
+           FROM ({_TIMED_SQL}) AS timed),
+f AS (SELECT *, CASE WHEN rn = 1 OR prev IS DISTINCT FROM company_norm THEN 1 ELSE 0 END AS starts FROM t),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY route ORDER BY occurred_at, company_norm ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT route, min(company_norm) AS company_norm, min(occurred_at) AS first_at, max(occurred_at) AS last_at,
+       count(*) AS incidents
+FROM r GROUP BY route, run
+"""
+
+REPEAT_BREAKDOWN_BUSES_SQL = rf"""
+WITH b AS (
+  SELECT upper(trim(bus_no)) AS bus_no,
+         CASE WHEN regexp_full_match(occurred_raw, '\d{{2}}/\d{{2}}/\d{{4}} (0[1-9]|1[0-2]):\d{{2}}:\d{{2}} [AaPp][Mm]')
+              THEN try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') END AS occurred_at
+  FROM ({CURRENT_REPORTS_SQL}) AS cur WHERE breakdown_or_late = 'Breakdown'
+),
+k AS (SELECT * FROM b WHERE occurred_at IS NOT NULL AND bus_no <> ''),
+w AS (SELECT bus_no, occurred_at,
+             count(*) OVER (PARTITION BY bus_no ORDER BY epoch(occurred_at) RANGE BETWEEN CURRENT ROW AND 2591999 FOLLOWING) AS in_span
+      FROM k)
+SELECT bus_no, count(*) AS breakdowns, max(in_span) AS max_30d, min(occurred_at) AS first_at, max(occurred_at) AS last_at
+FROM w GROUP BY bus_no HAVING max(in_span) >= 3
+"""
+
+DAILY_COUNT_ANOMALIES_SQL = f"""
+WITH d AS (SELECT borough, CAST(occurred_at AS DATE) AS day, count(*) AS c FROM ({_TIMED_SQL}) AS timed GROUP BY 1, 2),
+span AS (SELECT borough, min(day) AS lo, max(day) AS hi FROM d GROUP BY borough),
+cal AS (SELECT borough, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+series AS (SELECT cal.borough, cal.day, coalesce(d.c, 0) AS c FROM cal LEFT JOIN d USING (borough, day)),
+judged AS (
+  SELECT borough, day, c,
+         count(*) OVER w AS n, avg(c) OVER w AS baseline_mean, stddev_samp(c) OVER w AS baseline_stddev
+  FROM series
+  WINDOW w AS (PARTITION BY borough ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT borough, day, c AS incidents, baseline_mean, baseline_stddev FROM judged
+WHERE n = 28 AND c >= 5 AND c > baseline_mean + 3 * baseline_stddev
+"""
+
+REPORT_LATENCY_STATS_SQL = rf"""
+WITH l AS (
+  SELECT school_year,
+         (epoch_us(created_at) - epoch_us(
+            CASE WHEN regexp_full_match(occurred_raw, '\d{{2}}/\d{{2}}/\d{{4}} (0[1-9]|1[0-2]):\d{{2}}:\d{{2}} [AaPp][Mm]')
+                 THEN try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') END)) / 60000000.0 AS latency
+  FROM ({CURRENT_REPORTS_SQL}) AS cur
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY school_year ORDER BY latency) AS rn,
+             count(*) OVER (PARTITION BY school_year) AS n
+      FROM l WHERE latency IS NOT NULL)
+SELECT school_year, count(*) AS reports,
+       min(latency) FILTER (WHERE rn >= ceil(0.5 * n)) AS p50_latency,
+       min(latency) FILTER (WHERE rn >= ceil(0.95 * n)) AS p95_latency,
+       count(*) FILTER (WHERE latency > 1440) / count(*) AS late_share,
+       count(*) FILTER (WHERE latency < 0) AS negative_reports
+FROM r GROUP BY school_year
+"""
+
+DELAY_TEXT_PATTERNS_SQL = """
+SELECT regexp_replace(lower(delay_raw), '[0-9]+', '9', 'g') AS pattern, count(*) AS rows,
+       count(DISTINCT delay_raw) AS distinct_texts,
+       count(*) FILTER (WHERE TRY_CAST(substr(regexp_replace(delay_raw, '[^0-9]', '', 'g'), 1, 2) AS INTEGER) IS NOT NULL) AS parsed_rows
+FROM delay_reports GROUP BY 1
+"""
+
+ROUTE_BOROUGH_CONFLICTS_SQL = f"""
+WITH p AS (SELECT route, lower(trim(borough)) AS b, count(*) AS n FROM ({CLEANED_SQL}) AS cleaned GROUP BY 1, 2),
+r AS (SELECT *, count(*) OVER (PARTITION BY route) AS boroughs, sum(n) OVER (PARTITION BY route) AS incidents,
+             row_number() OVER (PARTITION BY route ORDER BY n DESC, b) AS rk FROM p)
+SELECT route, boroughs, b AS top_borough, n / incidents AS top_share, CAST(incidents AS BIGINT) AS incidents
+FROM r WHERE rk = 1 AND boroughs >= 2
+"""

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType,
 
 from delayscope.ml import forest as rf
 from delayscope.ml.features import FEATURES, LABEL, assemble, feature_rows, with_side
-from delayscope.plans.cleaning import clean_incidents, cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports
 from delayscope.session import load_table
 
 
@@ -157,3 +157,31 @@ def delay_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     terms.append(("test_rmse", float(test_rmse)))
     schema = StructType([StructField("term", StringType()), StructField("coefficient", DoubleType())])
     return spark.createDataFrame(terms, schema)
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT report_id, borough_idx, reason_idx, CAST(hour(occurred_at) AS INTEGER) AS hour, students, delay_min
+FROM ({CLEANED_SQL}) AS cleaned WHERE occurred_at IS NOT NULL
+"""
+
+_SIDED_SQL = f"""
+SELECT *, CASE WHEN (report_id % 1000003 * 618034) % 1000003 < 800002 THEN 'train' ELSE 'test' END AS side
+FROM ({ASSEMBLE_FEATURES_SQL}) AS f
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT report_id, side, count(*) AS rows FROM ({_SIDED_SQL}) AS s GROUP BY report_id, side
+"""
+
+GROUP_MEAN_BASELINE_RMSE_SQL = f"""
+WITH s AS ({_SIDED_SQL}),
+g AS (SELECT borough_idx, reason_idx, hour, avg(delay_min) AS gm FROM s WHERE side = 'train' GROUP BY ALL),
+m AS (SELECT avg(delay_min) AS mean FROM s WHERE side = 'train')
+SELECT count(*) AS test_rows,
+       sqrt(avg((m.mean - t.delay_min) * (m.mean - t.delay_min))) AS rmse_global_mean,
+       sqrt(avg((coalesce(g.gm, m.mean) - t.delay_min) * (coalesce(g.gm, m.mean) - t.delay_min))) AS rmse_group_mean
+FROM s t LEFT JOIN g USING (borough_idx, reason_idx, hour) CROSS JOIN m
+WHERE t.side = 'test'
+"""

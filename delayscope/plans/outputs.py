@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from delayscope.operators.columns import with_time_parts
 from delayscope.plans import profiling, routes, trends
-from delayscope.plans.cleaning import cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
 from delayscope.session import load_table, new_work_dir
 from delayscope.sources.csvfiles import read_csv, write_csv
 
@@ -116,3 +116,52 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh folder and report the rows written per output."""
     out_dir = new_work_dir(spark, "daily_refresh")
     return refresh(spark, load_table(spark, data_dir, "delay_reports"), out_dir)
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+
+WRITE_CLEANED_PARTITIONED_SQL = f"""
+SELECT *, CAST(year(occurred_at) AS INTEGER) AS year, CAST(month(occurred_at) AS INTEGER) AS month
+FROM ({CLEANED_SQL}) AS cleaned
+"""
+
+# Strings come back from CSV trimmed, and empty strings as NULL.
+CSV_SINK_SQL = f"""
+SELECT report_id,
+       nullif(trim(school_year), '') AS school_year, nullif(trim(route), '') AS route,
+       nullif(trim(reason), '') AS reason, nullif(trim(occurred_raw), '') AS occurred_raw,
+       nullif(trim(borough), '') AS borough, nullif(trim(company), '') AS company,
+       nullif(trim(delay_raw), '') AS delay_raw, students, delay_min, occurred_at,
+       nullif(trim(company_norm), '') AS company_norm, borough_idx, reason_idx
+FROM ({CLEANED_SQL}) AS cleaned
+"""
+
+
+def _daily_refresh_sql() -> str:
+    from delayscope.plans.profiling import PROFILE_REPORTS_SQL
+    from delayscope.plans.routes import ROUTE_DELAY_REPORTS_SQL, ROUTE_DELAY_SUMMARIES_SQL
+    from delayscope.plans.trends import CALENDAR_TRENDS_SQL, TREND_PEAKS_SQL
+
+    parts = [
+        ("cleaned", f"({CLEANED_SQL})", "true"),
+        ("profiling_stats", f"({PROFILE_REPORTS_SQL})", "true"),
+        ("monthly_trend", f"({CALENDAR_TRENDS_SQL})", "grain = 'month'"),
+        ("daily_trend", f"({CALENDAR_TRENDS_SQL})", "grain = 'day'"),
+        ("hourly_trend", f"({CALENDAR_TRENDS_SQL})", "grain = 'hour'"),
+        ("worst_month_per_year", f"({TREND_PEAKS_SQL})", "grain = 'month'"),
+        ("worst_day_per_month", f"({TREND_PEAKS_SQL})", "grain = 'day'"),
+        ("route_avg_delay", f"({ROUTE_DELAY_REPORTS_SQL})", "report = 'route_avg'"),
+        ("route_hour_delay", f"({ROUTE_DELAY_REPORTS_SQL})", "report = 'route_hour'"),
+        ("route_borough_delay", f"({ROUTE_DELAY_REPORTS_SQL})", "report = 'route_borough'"),
+        ("route_incident_count", f"({ROUTE_DELAY_REPORTS_SQL})", "report = 'route_count'"),
+        ("borough_ranking", f"({ROUTE_DELAY_SUMMARIES_SQL})", "report = 'borough_ranking'"),
+        ("route_hour_presence", f"({ROUTE_DELAY_SUMMARIES_SQL})", "report = 'route_hour_presence'"),
+        ("busiest_hours", f"({ROUTE_DELAY_SUMMARIES_SQL})", "report = 'busiest_hours'"),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output_name, count(*) AS rows FROM {source} AS t WHERE {cond}" for name, source, cond in parts
+    )
+
+
+# Rows written per output: the matching slice of each job's result.
+DAILY_REFRESH_SQL = _daily_refresh_sql()

@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampType
 
 from delayscope.functions.time import time_text
 from delayscope.operators import profile
-from delayscope.plans.cleaning import cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
 from delayscope.schema import MEASURES, PROFILED_COLUMNS
 
 # An empty normalised company name is what a CSV round trip turns into NULL.
@@ -97,3 +97,84 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned incidents per school year."""
     return cleaned_reports(spark, data_dir).groupBy("school_year").agg(F.count(F.lit(1)).alias("count"))
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+
+# The profiled columns as the text the profile compares.
+PROFILE_TEXT_SQL = f"""
+SELECT school_year, route, reason,
+       strftime(occurred_at, '%Y-%m-%dT%H:%M:%S.%gZ') AS occurred_at,
+       borough, nullif(company_norm, '') AS company_norm,
+       CAST(delay_min AS VARCHAR) AS delay_min, CAST(students AS VARCHAR) AS students
+FROM ({CLEANED_SQL}) AS cleaned
+"""
+
+_PROFILED = ("school_year", "route", "reason", "occurred_at", "borough", "company_norm", "delay_min", "students")
+
+PROFILE_REPORTS_SQL = f"""
+WITH cleaned AS ({CLEANED_SQL})
+SELECT avg(delay_min) AS mean_delay,
+       CAST(quantile_disc(delay_min, 0.5) AS INTEGER) AS median_delay,
+       stddev_samp(delay_min) AS stddev_delay,
+       (SELECT CAST(delay_min AS INTEGER) FROM cleaned GROUP BY delay_min ORDER BY count(*) DESC, delay_min LIMIT 1) AS mode_delay,
+       avg(students) AS mean_students,
+       CAST(quantile_disc(students, 0.5) AS INTEGER) AS median_students,
+       stddev_samp(students) AS stddev_students,
+       (SELECT CAST(students AS INTEGER) FROM cleaned GROUP BY students ORDER BY count(*) DESC, students LIMIT 1) AS mode_students
+FROM cleaned
+"""
+
+COLUMN_MIN_MAX_SQL = f"WITH t AS ({PROFILE_TEXT_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, min({c}) AS min_text, max({c}) AS max_text FROM t" for c in _PROFILED
+)
+
+TEXT_LENGTH_BOUNDS_SQL = f"""
+WITH cleaned AS ({CLEANED_SQL})
+SELECT 'reason' AS column_name, max(length(reason)) AS max_length, min(length(reason)) AS min_length FROM cleaned
+UNION ALL
+SELECT 'company_norm', max(length(nullif(company_norm, ''))), min(length(nullif(company_norm, ''))) FROM cleaned
+"""
+
+NUMERIC_RANGE_SQL = f"""
+WITH t AS ({PROFILE_TEXT_SQL})
+SELECT 'delay_min' AS column_name, CAST(max(delay_min) AS DOUBLE) - CAST(min(delay_min) AS DOUBLE) AS value_range FROM t
+UNION ALL
+SELECT 'students', CAST(max(students) AS DOUBLE) - CAST(min(students) AS DOUBLE) FROM t
+"""
+
+_VALUES_SQL = f"WITH t AS ({PROFILE_TEXT_SQL}),\nv AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM t" for c in _PROFILED
+) + "\n)"
+
+VALUE_FREQUENCIES_SQL = f"""
+{_VALUES_SQL}
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, count FROM (
+  SELECT column_name, value, count(*) AS count,
+         row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value ASC NULLS FIRST) AS rank
+  FROM v GROUP BY column_name, value
+) ranked WHERE rank <= 20
+"""
+
+DISTINCT_COUNTS_SQL = f"""
+{_VALUES_SQL}
+SELECT column_name, count(DISTINCT value) + CAST(count(*) > count(value) AS BIGINT) AS distinct_values
+FROM v GROUP BY column_name
+"""
+
+COUNT_BY_SCHOOL_YEAR_SQL = f"""
+SELECT school_year, count(*) AS count FROM ({CLEANED_SQL}) AS cleaned GROUP BY school_year
+"""
+
+TYPED_MIN_MAX_RANGE_SQL = f"""
+WITH c AS (SELECT school_year, route, reason, occurred_at, borough, nullif(company_norm, '') AS company_norm,
+                  delay_min, students FROM ({CLEANED_SQL}) AS cleaned)
+SELECT 'school_year' AS column_name, min(school_year) AS min_value, max(school_year) AS max_value, CAST(NULL AS DOUBLE) AS value_range FROM c
+UNION ALL SELECT 'route', min(route), max(route), NULL FROM c
+UNION ALL SELECT 'reason', min(reason), max(reason), NULL FROM c
+UNION ALL SELECT 'occurred_at', strftime(min(occurred_at), '%Y-%m-%d %H:%M:%S'), strftime(max(occurred_at), '%Y-%m-%d %H:%M:%S'), NULL FROM c
+UNION ALL SELECT 'borough', min(borough), max(borough), NULL FROM c
+UNION ALL SELECT 'company_norm', min(company_norm), max(company_norm), NULL FROM c
+UNION ALL SELECT 'delay_min', CAST(min(delay_min) AS VARCHAR), CAST(max(delay_min) AS VARCHAR), max(delay_min) - min(delay_min) FROM c
+UNION ALL SELECT 'students', CAST(min(students) AS VARCHAR), CAST(max(students) AS VARCHAR), max(students) - min(students) FROM c
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.operators.aggregate import peak_rows, top_rows
-from delayscope.plans.cleaning import cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
 
 
 def route_reports(cleaned: DataFrame) -> DataFrame:
@@ -197,3 +197,69 @@ def route_delay_association(spark: SparkSession, data_dir: str) -> DataFrame:
         "routes",
         F.col("incidents").cast("bigint"),
     )
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+
+ROUTE_DELAY_REPORTS_SQL = f"""
+WITH c AS (SELECT route, borough, CAST(hour(occurred_at) AS INTEGER) AS hour, delay_min FROM ({CLEANED_SQL}) AS cleaned)
+SELECT 'route_avg' AS report, route, CAST(NULL AS INTEGER) AS hour, CAST(NULL AS VARCHAR) AS borough,
+       count(*) AS incidents, avg(delay_min) AS average_delay FROM c GROUP BY route
+UNION ALL SELECT 'route_count', route, NULL, NULL, count(*), avg(delay_min) FROM c GROUP BY route
+UNION ALL SELECT 'route_hour', route, hour, NULL, count(*), avg(delay_min) FROM c GROUP BY route, hour
+UNION ALL SELECT 'route_borough', route, NULL, borough, count(*), avg(delay_min) FROM c GROUP BY route, borough
+"""
+
+ROUTE_DELAY_SUMMARIES_SQL = f"""
+WITH r AS ({ROUTE_DELAY_REPORTS_SQL})
+SELECT 'borough_ranking' AS report, borough, CAST(NULL AS VARCHAR) AS route, CAST(NULL AS INTEGER) AS hour,
+       avg(average_delay) AS avg_delay, CAST(NULL AS BIGINT) AS count
+FROM r WHERE report = 'route_borough' GROUP BY borough
+UNION ALL SELECT 'route_hour_presence', NULL, route, hour, NULL, count(hour) FROM r WHERE report = 'route_hour' GROUP BY route, hour
+UNION ALL SELECT 'busiest_hours', NULL, NULL, hour, NULL, count(hour) FROM r WHERE report = 'route_hour' GROUP BY hour
+"""
+
+WORST_ROUTES_TOP20_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, route, average_delay, incidents FROM (
+  SELECT route, average_delay, incidents, row_number() OVER (ORDER BY average_delay DESC, route) AS rank
+  FROM ({ROUTE_DELAY_REPORTS_SQL}) AS r WHERE report = 'route_avg'
+) WHERE rank <= 20
+"""
+
+ROUTE_PEAK_HOUR_SQL = f"""
+SELECT route, hour, average_delay, incidents FROM (
+  SELECT *, rank() OVER (PARTITION BY route ORDER BY average_delay DESC) AS rk
+  FROM ({ROUTE_DELAY_REPORTS_SQL}) AS r WHERE report = 'route_hour' AND hour IS NOT NULL
+) WHERE rk = 1
+"""
+
+ROUTE_MODAL_HOUR_SQL = f"""
+SELECT route, hour, incidents FROM (
+  SELECT route, hour, incidents, rank() OVER (PARTITION BY route ORDER BY incidents DESC) AS rk FROM (
+    SELECT route, CAST(hour(occurred_at) AS INTEGER) AS hour, count(*) AS incidents
+    FROM ({CLEANED_SQL}) AS cleaned WHERE occurred_at IS NOT NULL GROUP BY route, hour(occurred_at)
+  )
+) WHERE rk = 1
+"""
+
+INCIDENTS_BY_HOUR_SQL = f"""
+SELECT CAST(hour(occurred_at) AS INTEGER) AS hour, count(*) AS incidents FROM ({CLEANED_SQL}) AS cleaned
+GROUP BY hour(occurred_at)
+"""
+
+BOROUGH_WEIGHTED_DELAY_SQL = f"""
+SELECT borough, count(*) AS incidents, avg(delay_min) AS average_delay FROM ({CLEANED_SQL}) AS cleaned GROUP BY borough
+"""
+
+ROUTE_DELAY_ASSOCIATION_SQL = f"""
+WITH c AS (SELECT route, delay_min FROM ({CLEANED_SQL}) AS cleaned),
+g AS (SELECT avg(delay_min) AS m, count(*) AS n, count(DISTINCT route) AS routes FROM c),
+per_route AS (SELECT route, count(*) AS nr, avg(delay_min) AS mr FROM c GROUP BY route),
+sums AS (
+  SELECT (SELECT sum(nr * (mr - g.m) * (mr - g.m)) FROM per_route) AS between_ss,
+         (SELECT sum((delay_min - g.m) * (delay_min - g.m)) FROM c) AS total_ss
+  FROM g
+)
+SELECT CASE WHEN total_ss > 0 THEN between_ss / total_ss END AS eta_squared, g.routes, g.n AS incidents
+FROM sums, g
+"""

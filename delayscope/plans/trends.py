@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delayscope.operators.aggregate import peak_rows
 from delayscope.operators.columns import with_time_parts
-from delayscope.plans.cleaning import cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
 
 # Grouping sets of the three grains and the columns each leaves NULL.
 _GRAINS = {
@@ -97,3 +97,39 @@ def monthly_change(trend: DataFrame) -> DataFrame:
 def monthly_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean delay of each month against a year earlier."""
     return monthly_change(calendar_trends(spark, data_dir))
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+
+CALENDAR_TRENDS_SQL = f"""
+WITH t AS (
+  SELECT CAST(year(occurred_at) AS INTEGER) AS y, CAST(month(occurred_at) AS INTEGER) AS m,
+         CAST(day(occurred_at) AS INTEGER) AS d, CAST(hour(occurred_at) AS INTEGER) AS h, delay_min
+  FROM ({CLEANED_SQL}) AS cleaned
+)
+SELECT 'month' AS grain, y AS year, m AS month, CAST(NULL AS INTEGER) AS day, CAST(NULL AS INTEGER) AS hour,
+       count(*) AS incidents, avg(delay_min) AS average_delay FROM t GROUP BY y, m
+UNION ALL SELECT 'day', y, m, d, NULL, count(*), avg(delay_min) FROM t GROUP BY y, m, d
+UNION ALL SELECT 'hour', NULL, NULL, NULL, h, count(*), avg(delay_min) FROM t GROUP BY h
+"""
+
+TREND_PEAKS_SQL = f"""
+WITH trend AS ({CALENDAR_TRENDS_SQL})
+SELECT grain, year, month, day, average_delay FROM (
+  SELECT *, rank() OVER (PARTITION BY year ORDER BY average_delay DESC) AS r FROM trend
+  WHERE grain = 'month' AND year IS NOT NULL AND average_delay IS NOT NULL
+) WHERE r = 1
+UNION ALL
+SELECT grain, year, month, day, average_delay FROM (
+  SELECT *, rank() OVER (PARTITION BY year, month ORDER BY average_delay DESC) AS r FROM trend
+  WHERE grain = 'day' AND year IS NOT NULL AND month IS NOT NULL AND average_delay IS NOT NULL
+) WHERE r = 1
+"""
+
+MONTHLY_YOY_CHANGE_SQL = f"""
+WITH months AS (SELECT year, month, incidents, average_delay FROM ({CALENDAR_TRENDS_SQL}) AS t
+                WHERE grain = 'month' AND year IS NOT NULL)
+SELECT a.year, a.month, a.incidents, a.average_delay, b.incidents AS prev_incidents,
+       b.average_delay AS prev_average_delay, a.incidents / b.incidents - 1 AS incidents_change
+FROM months a LEFT JOIN months b ON b.year = a.year - 1 AND b.month = a.month
+"""

@@ -121,3 +121,77 @@ def notification_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_sk") > 0, F.col("_sy") / F.col("_sk")).alias("schools_share"),
         F.when(F.col("_pk") > 0, F.col("_py") / F.col("_pk")).alias("parents_share"),
     )
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+
+CURRENT_REPORTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS rn FROM delay_reports
+) WHERE rn = 1
+"""
+
+DUPLICATE_REPORT_AUDIT_SQL = """
+WITH whole AS (SELECT report_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM delay_reports) GROUP BY report_id)
+SELECT r.report_id, count(*) AS rows, count(DISTINCT r.updated_at) AS versions,
+       count(*) - max(w.distinct_rows) AS exact_copies,
+       min(r.updated_at) AS first_updated_at, max(r.updated_at) AS last_updated_at
+FROM delay_reports r JOIN whole w USING (report_id)
+GROUP BY r.report_id HAVING count(*) > 1
+"""
+
+# Corrections that take effect: later than the stored row, the first at each
+# time, and nothing after the report's first delete.
+MERGE_REPORT_UPDATES_SQL = f"""
+WITH cur AS ({CURRENT_REPORTS_SQL}),
+cand AS (
+  SELECT u.* FROM report_updates u JOIN cur c ON u.report_id = c.report_id WHERE u.updated_at > c.updated_at
+),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY report_id, updated_at ORDER BY update_id) AS rn FROM cand)
+  WHERE rn = 1
+),
+deleted AS (SELECT DISTINCT report_id FROM firsts WHERE action = 'delete'),
+net AS (
+  SELECT report_id,
+         arg_max(delay_raw, (updated_at, update_id)) FILTER (WHERE delay_raw IS NOT NULL) AS n_delay_raw,
+         arg_max(students, (updated_at, update_id)) FILTER (WHERE students IS NOT NULL) AS n_students,
+         arg_max(reason, (updated_at, update_id)) FILTER (WHERE reason IS NOT NULL) AS n_reason,
+         max(updated_at) AS n_updated_at
+  FROM firsts GROUP BY report_id
+)
+SELECT c.report_id, c.school_year, c.run_type, c.bus_no, c.route, coalesce(n.n_reason, c.reason) AS reason,
+       c.schools_serviced, c.occurred_raw, c.created_at, c.borough, c.company,
+       coalesce(n.n_delay_raw, c.delay_raw) AS delay_raw, coalesce(n.n_students, c.students) AS students,
+       c.notified_schools, c.notified_parents, c.breakdown_or_late, coalesce(n.n_updated_at, c.updated_at) AS updated_at
+FROM cur c LEFT JOIN net n USING (report_id)
+WHERE c.report_id NOT IN (SELECT report_id FROM deleted)
+"""
+
+SCHOOL_INCIDENT_COUNTS_SQL = f"""
+WITH s AS (
+  SELECT unnest(list_distinct(list_filter(list_transform(string_split(schools_serviced, ','), lambda x: trim(x)), lambda x: x <> ''))) AS school,
+         report_id, route, created_at
+  FROM ({CURRENT_REPORTS_SQL}) AS cur
+)
+SELECT school, count(*) AS reports, count(DISTINCT route) AS routes, min(created_at) AS first_created,
+       max(created_at) AS last_created
+FROM s GROUP BY school
+"""
+
+BREAKDOWN_SHARE_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS reports, count(*) FILTER (WHERE breakdown_or_late = 'Breakdown') AS breakdowns,
+       CASE WHEN count(breakdown_or_late) > 0
+            THEN count(*) FILTER (WHERE breakdown_or_late = 'Breakdown') / count(breakdown_or_late) END AS breakdown_share
+FROM ({CURRENT_REPORTS_SQL}) AS cur GROUP BY reason
+"""
+
+NOTIFICATION_COMPLIANCE_SQL = f"""
+SELECT replace(replace(lower(regexp_replace(company, '(?s)\\s*\\(.*$', '')), '''', ''), '"', '') AS company_norm,
+       count(*) AS reports,
+       CASE WHEN count(notified_schools) > 0
+            THEN count(*) FILTER (WHERE notified_schools = 'Yes') / count(notified_schools) END AS schools_share,
+       CASE WHEN count(notified_parents) > 0
+            THEN count(*) FILTER (WHERE notified_parents = 'Yes') / count(notified_parents) END AS parents_share
+FROM ({CURRENT_REPORTS_SQL}) AS cur GROUP BY 1
+"""

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from delayscope.functions.time import parse_event_time
 from delayscope.operators.versions import latest_versions
-from delayscope.plans.cleaning import clean_incidents, prepare_incidents
-from delayscope.plans.versions import merge_into_stored, store_current_reports
+from delayscope.plans.cleaning import PREPARED_SQL, clean_incidents, prepare_incidents
+from delayscope.plans.versions import MERGE_REPORT_UPDATES_SQL, merge_into_stored, store_current_reports
 from delayscope.session import load_table, new_work_dir, use_feed_time_zone
 
 VERSION_KEY = ["report_id", "updated_at"]
@@ -212,3 +212,35 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         start_merge_updates(spark, table_stream(spark, data_dir, "report_updates"), table_dir, f"{work}/checkpoint", True)
     )
     return spark.read.parquet(table_dir)
+
+
+# DuckDB statements of what the jobs return once the stream has caught up
+# (see plans.cleaning).
+
+STREAM_REPORT_DEDUP_SQL = "SELECT DISTINCT * FROM delay_reports"
+
+STREAM_LATE_ARRIVALS_SQL = r"""
+SELECT DISTINCT report_id, updated_at, occurred_at, created_at,
+       (epoch_us(created_at) - epoch_us(occurred_at)) / 3600000000.0 AS lag_hours
+FROM (
+  SELECT report_id, updated_at, created_at,
+         CASE WHEN regexp_full_match(occurred_raw, '\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):\d{2}:\d{2} [AaPp][Mm]')
+              THEN try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') END AS occurred_at
+  FROM delay_reports
+) WHERE occurred_at IS NOT NULL AND (epoch_us(created_at) - epoch_us(occurred_at)) / 3600000000.0 > 48
+"""
+
+STREAM_DAILY_BOROUGH_WINDOWS_SQL = f"""
+SELECT borough, date_trunc('day', occurred_at) AS window_start, date_trunc('day', occurred_at) + INTERVAL 1 DAY AS window_end,
+       count(*) AS incidents, avg(delay_min) AS average_delay
+FROM ({PREPARED_SQL}) AS p WHERE occurred_at IS NOT NULL GROUP BY borough, date_trunc('day', occurred_at)
+"""
+
+STREAM_ROUTE_HOUR_ALERTS_SQL = f"""
+SELECT route, date_trunc('hour', occurred_at) AS window_start, date_trunc('hour', occurred_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS incidents, max(delay_min) AS max_delay
+FROM ({PREPARED_SQL}) AS p WHERE occurred_at IS NOT NULL GROUP BY route, date_trunc('hour', occurred_at)
+HAVING count(*) >= 5
+"""
+
+STREAM_MERGE_UPDATES_SQL = MERGE_REPORT_UPDATES_SQL
