@@ -130,10 +130,17 @@ def route_delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def distinct_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct routes per borough and school year (HyperLogLog)."""
+    """Estimated distinct routes per borough and school year.
+
+    A HyperLogLog sketch with 2^16 slots (about 0.4% relative error) is built
+    per task and merged after the shuffle, so memory per group is fixed
+    whatever the feed size.  The sketch keeps exact lists while a group is
+    small, so small groups come out exact.
+    """
     cleaned = cleaned_reports(spark, data_dir)
     return cleaned.groupBy("borough", "school_year").agg(
-        F.count(F.lit(1)).alias("incidents"), F.approx_count_distinct("route", 0.01).alias("approx_routes")
+        F.count(F.lit(1)).alias("incidents"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("route", 16)).alias("approx_routes"),
     )
 
 
