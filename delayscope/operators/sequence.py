@@ -5,7 +5,9 @@ route holding a third of all rows would then be a third of the job on one
 core.  These operators partition windows by the group *and* a bucket of the
 ordering (the calendar day by default), and repair each bucket's first row
 from a small per-bucket summary: one row per group and bucket, whose own
-window is short (a route has at most a few thousand days).
+window is short (a route has at most a few thousand days).  Rows sharing a
+time are combined first and that narrow table is checkpointed, so the
+branches of the repair read it instead of rescanning the source.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayscope.session import materialize
+
 
 def previous_row(
     df: DataFrame,
@@ -75,7 +79,9 @@ def minutes_between(later: Column, earlier: Column) -> Column:
 def incident_gaps(df: DataFrame, group: str, ts: str) -> DataFrame:
     """One row per distinct (group, time): rows at that time and minutes since
     the group's previous distinct time (NULL for the first)."""
-    times = df.groupBy(group, ts).agg(F.count(F.lit(1)).alias("incidents")).withColumn("_day", F.to_date(ts))
+    times = materialize(
+        df.groupBy(group, ts).agg(F.count(F.lit(1)).alias("incidents")).withColumn("_day", F.to_date(ts))
+    )
     prev = previous_row(times, [group], "_day", [ts], [ts])
     return prev.select(group, ts, "incidents", minutes_between(F.col(ts), F.col(f"_prev.{ts}")).alias("gap_minutes"))
 
@@ -84,7 +90,7 @@ def episodes(df: DataFrame, group: str, ts: str, value: str, gap_minutes: float)
     """Split each group's rows into episodes separated by more than
     ``gap_minutes`` without a row; rows, first and last time and mean
     ``value`` per episode.  Rows sharing a time are summed first."""
-    times = (
+    times = materialize(
         df.groupBy(group, ts)
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
         .withColumn("_day", F.to_date(ts))
@@ -106,7 +112,7 @@ def value_runs(df: DataFrame, group: str, ts: str, value: str) -> DataFrame:
     """Maximal runs of consecutive rows with the same ``value`` within each
     group, rows ordered by time then value: first and last time and rows per
     run."""
-    slots = (
+    slots = materialize(
         df.groupBy(group, ts, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", F.to_date(ts))
     )
     prev = previous_row(slots, [group], "_day", [ts, value], [value])

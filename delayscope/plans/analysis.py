@@ -11,18 +11,18 @@ from delayscope.functions.time import parse_event_time
 from delayscope.operators import sequence
 from delayscope.operators.graph import key_components
 from delayscope.operators.quantiles import approx_percentiles, exact_percentiles, percentile_columns
-from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
 from delayscope.plans.versions import CURRENT_REPORTS_SQL, current_reports
 from delayscope.session import ensure_checkpoint_dir, load_table
 
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_reports(spark, data_dir).where(F.col("occurred_at").isNotNull())
+    return incident_rows(spark, data_dir).where(F.col("occurred_at").isNotNull())
 
 
 def company_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalised company: incidents, mean delay, students, routes, share."""
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     per_company = cleaned.groupBy("company_norm").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.avg("delay_min").alias("average_delay"),
@@ -75,7 +75,7 @@ def reason_share_by_school_year(spark: SparkSession, data_dir: str) -> DataFrame
     """
     from pyspark.sql import Window
 
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     counts = cleaned.groupBy("school_year", "reason").agg(
         F.count(F.lit(1)).alias("incidents"), F.avg("delay_min").alias("average_delay")
     )
@@ -97,7 +97,7 @@ def delay_bucket_histogram(spark: SparkSession, data_dir: str, width: int = 5, b
     cumulative share.  The twenty buckets are a fixed axis joined to the counts."""
     from pyspark.sql import Window
 
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     counts = cleaned.groupBy((F.floor(F.col("delay_min") / width) * width).cast("int").alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -116,7 +116,7 @@ def delay_bucket_histogram(spark: SparkSession, data_dir: str, width: int = 5, b
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of delay minutes per route."""
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     per_p = exact_percentiles(cleaned, ["route"], "delay_min", [0.5, 0.9])
     wide = percentile_columns(per_p, ["route"], [0.5, 0.9], ["p50_delay", "p90_delay"])
     counts = cleaned.groupBy("route").agg(F.count(F.lit(1)).alias("incidents"))
@@ -125,7 +125,7 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delay minutes per route."""
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     return approx_percentiles(cleaned, ["route"], "delay_min", [0.5, 0.9], ["p50_delay", "p90_delay"], 1000)
 
 
@@ -137,7 +137,7 @@ def distinct_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     whatever the feed size.  The sketch keeps exact lists while a group is
     small, so small groups come out exact.
     """
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     return cleaned.groupBy("borough", "school_year").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.hll_sketch_estimate(F.hll_sketch_agg("route", 16)).alias("approx_routes"),
@@ -201,7 +201,7 @@ def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -
 
 def stratified_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible ten-percent sample of cleaned incidents per borough."""
-    cleaned = cleaned_reports(spark, data_dir).select("report_id", "borough", "delay_min")
+    cleaned = incident_rows(spark, data_dir).select("report_id", "borough", "delay_min")
     return stratified_sample(cleaned, "borough", 0.1, 42)
 
 
@@ -275,7 +275,7 @@ def route_borough_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes seen under more than one borough, with the dominant borough."""
     from pyspark.sql import Window
 
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     per_pair = cleaned.groupBy("route", F.lower(F.trim("borough")).alias("b")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("route")
     ranked = per_pair.select(

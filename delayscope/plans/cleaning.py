@@ -55,6 +55,15 @@ def cleaned_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
+def incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned incident rows without category codes.
+
+    Coding drops no row (every kept row has both labels), so jobs that do not
+    use the codes read these rows and skip the indexer's counting pass.
+    """
+    return prepare_incidents(load_table(spark, data_dir, "delay_reports"))
+
+
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned incident table: one row per surviving raw row, repeats kept."""
     return cleaned_reports(spark, data_dir)

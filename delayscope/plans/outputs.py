@@ -54,11 +54,12 @@ def write_cleaned_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def refresh_outputs(cleaned: DataFrame) -> dict[str, DataFrame]:
+def refresh_outputs(cleaned: DataFrame, trend: DataFrame | None = None, reports: DataFrame | None = None) -> dict[str, DataFrame]:
     """The thirteen report outputs computed from a cleaned table, in their
-    published column order and sort order."""
-    trend = trends.calendar_trend(cleaned)
-    reports = routes.route_reports(cleaned)
+    published column order and sort order.  ``trend`` and ``reports`` may be
+    passed in already computed (for example persisted)."""
+    trend = trends.calendar_trend(cleaned) if trend is None else trend
+    reports = routes.route_reports(cleaned) if reports is None else reports
     summaries = routes.route_summaries(reports)
     peaks = trends.trend_peak_rows(trend)
     return {
@@ -98,9 +99,17 @@ def refresh(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     cleaned, _ = clean_incidents(raw)
     cleaned.write.mode("overwrite").parquet(cleaned_path)
     stored = spark.read.parquet(cleaned_path)
-    outputs = refresh_outputs(stored)
-    for name, df in outputs.items():
-        write_csv(df, f"{out_dir}/{name}", single_file=True, mode="overwrite", ordered=True)
+    # Each of these aggregates feeds several outputs; they hold a few rows per
+    # route, day or hour, so they are kept in memory rather than recomputed.
+    trend = trends.calendar_trend(stored).persist()
+    reports = routes.route_reports(stored).persist()
+    try:
+        outputs = refresh_outputs(stored, trend, reports)
+        for name, df in outputs.items():
+            write_csv(df, f"{out_dir}/{name}", single_file=True, mode="overwrite", ordered=True)
+    finally:
+        trend.unpersist()
+        reports.unpersist()
     counts = [spark.read.parquet(cleaned_path).agg(F.lit("cleaned").alias("output_name"), F.count(F.lit(1)).alias("rows"))]
     for name in outputs:
         written = read_csv(spark, f"{out_dir}/{name}")

@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampType
 
 from delayscope.functions.time import time_text
 from delayscope.operators import profile
-from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
 from delayscope.schema import MEASURES, PROFILED_COLUMNS
 
 # An empty normalised company name is what a CSV round trip turns into NULL.
@@ -35,23 +35,23 @@ def profile_stats_of(cleaned: DataFrame) -> DataFrame:
 
 def profiling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, sample deviation and mode of delay minutes and students."""
-    return profile_stats_of(cleaned_reports(spark, data_dir))
+    return profile_stats_of(incident_rows(spark, data_dir))
 
 
 def text_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes of each profiled column compared as text."""
-    return profile.min_max(profiled_text(cleaned_reports(spark, data_dir)), PROFILED_COLUMNS)
+    return profile.min_max(profiled_text(incident_rows(spark, data_dir)), PROFILED_COLUMNS)
 
 
 def text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest and shortest reason and normalised company name."""
-    cleaned = profiled_typed(cleaned_reports(spark, data_dir))
+    cleaned = profiled_typed(incident_rows(spark, data_dir))
     return profile.length_bounds(cleaned, ["reason", "company_norm"])
 
 
 def text_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure ranges with extremes chosen as text, so they can be negative."""
-    bounds = profile.min_max(profiled_text(cleaned_reports(spark, data_dir)).select(*MEASURES), MEASURES)
+    bounds = profile.min_max(profiled_text(incident_rows(spark, data_dir)).select(*MEASURES), MEASURES)
     return bounds.select(
         "column_name",
         (F.col("max_text").try_cast("double") - F.col("min_text").try_cast("double")).alias("value_range"),
@@ -61,7 +61,7 @@ def text_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes of each profiled column in its own order, shown as text, with
     the range of the two measures."""
-    typed = profiled_typed(cleaned_reports(spark, data_dir))
+    typed = profiled_typed(incident_rows(spark, data_dir))
     bounds = profile.min_max(typed, PROFILED_COLUMNS, ("lo", "hi"), render=_typed_text)
     return _render_typed(bounds)
 
@@ -86,17 +86,17 @@ def _render_typed(bounds: DataFrame) -> DataFrame:
 
 def frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty most frequent values of each profiled column."""
-    return profile.value_frequencies(profiled_text(cleaned_reports(spark, data_dir)), PROFILED_COLUMNS, 20)
+    return profile.value_frequencies(profiled_text(incident_rows(spark, data_dir)), PROFILED_COLUMNS, 20)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct values per profiled column, NULL counted once."""
-    return profile.distinct_counts(profiled_text(cleaned_reports(spark, data_dir)), PROFILED_COLUMNS)
+    return profile.distinct_counts(profiled_text(incident_rows(spark, data_dir)), PROFILED_COLUMNS)
 
 
 def school_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned incidents per school year."""
-    return cleaned_reports(spark, data_dir).groupBy("school_year").agg(F.count(F.lit(1)).alias("count"))
+    return incident_rows(spark, data_dir).groupBy("school_year").agg(F.count(F.lit(1)).alias("count"))
 
 
 # DuckDB statements of what the jobs above return (see plans.cleaning).

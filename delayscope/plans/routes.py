@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.operators.aggregate import peak_rows, top_rows
-from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
 
 
 def route_reports(cleaned: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def route_reports(cleaned: DataFrame) -> DataFrame:
 
 def route_delay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay per route, route and hour, route and borough; incidents per route."""
-    return route_reports(cleaned_reports(spark, data_dir))
+    return route_reports(incident_rows(spark, data_dir))
 
 
 def report_slice(reports: DataFrame, name: str) -> DataFrame:
@@ -148,7 +148,7 @@ def route_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_modal_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which each route has most incidents, ties kept."""
-    cleaned = cleaned_reports(spark, data_dir).where(F.col("occurred_at").isNotNull())
+    cleaned = incident_rows(spark, data_dir).where(F.col("occurred_at").isNotNull())
     counts = cleaned.groupBy("route", F.hour("occurred_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("incidents")
     )
@@ -157,13 +157,13 @@ def route_modal_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per hour of day, NULL hour for rows without a time."""
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     return cleaned.groupBy(F.hour("occurred_at").alias("hour")).agg(F.count(F.lit(1)).alias("incidents"))
 
 
 def borough_weighted_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay per borough over incidents, each incident weighing the same."""
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     return cleaned.groupBy("borough").agg(
         F.count(F.lit(1)).alias("incidents"), F.avg("delay_min").alias("average_delay")
     )
@@ -176,7 +176,7 @@ def route_delay_association(spark: SparkSession, data_dir: str) -> DataFrame:
     total = sum(x^2) - n m^2 and between = sum_r s_r^2 / n_r - n m^2.  One
     aggregate per route and one global combine; no second pass over the rows.
     """
-    cleaned = cleaned_reports(spark, data_dir)
+    cleaned = incident_rows(spark, data_dir)
     per_route = cleaned.groupBy("route").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("delay_min").alias("s"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delayscope.operators.aggregate import peak_rows
 from delayscope.operators.columns import with_time_parts
-from delayscope.plans.cleaning import CLEANED_SQL, cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
 
 # Grouping sets of the three grains and the columns each leaves NULL.
 _GRAINS = {
@@ -47,7 +47,7 @@ def calendar_trend(cleaned: DataFrame, ts: str = "occurred_at", value: str = "de
 
 def calendar_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay per month, per day and per hour of day."""
-    return calendar_trend(cleaned_reports(spark, data_dir))
+    return calendar_trend(incident_rows(spark, data_dir))
 
 
 def trend_grain(trend: DataFrame, grain: str) -> DataFrame:

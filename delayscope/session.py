@@ -61,3 +61,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/delayscope/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a frame
+    that reads it back.  Used where a plan would otherwise recompute the same
+    input in several branches; it also cuts the lineage, so a lost executor
+    never forces a recomputation from the source."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
