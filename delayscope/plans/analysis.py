@@ -302,6 +302,61 @@ def delay_minutes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("delay_raw", delay_minutes_by_unit("delay_raw").alias("minutes"), "rows")
 
 
+def _breakdown_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breakdown reports among current reports, with bus identity (trimmed,
+    upper-cased, non-empty) and a parsed incident time."""
+    current = current_reports(spark, data_dir)
+    bus = F.upper(F.trim("bus_no"))
+    return current.where(F.col("breakdown_or_late") == "Breakdown").select(
+        bus.alias("bus_no"), parse_event_time("occurred_raw").alias("occurred_at")
+    ).where(F.col("occurred_at").isNotNull() & (F.col("bus_no") != ""))
+
+
+def bus_breakdown_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bus with two or more breakdown times: breakdowns, and the mean and
+    shortest gap in days between successive distinct breakdown times."""
+    gaps = sequence.incident_gaps(_breakdown_times(spark, data_dir), "bus_no", "occurred_at")
+    per_bus = gaps.groupBy("bus_no").agg(
+        F.sum("incidents").alias("breakdowns"),
+        F.count("gap_minutes").alias("_gaps"),
+        (F.avg("gap_minutes") / 1440.0).alias("mean_gap_days"),
+        (F.min("gap_minutes") / 1440.0).alias("min_gap_days"),
+        F.max("occurred_at").alias("last_at"),
+    )
+    return per_bus.where(F.col("_gaps") > 0).drop("_gaps")
+
+
+def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route: the least-squares slope of delay minutes against incident
+    month, in minutes per year, from one aggregate of sums per route.
+
+    Months are counted from January 2000 so the sums stay exact in doubles at
+    any row count; the slope is NULL when all of a route's incidents fall in
+    one month.
+    """
+    timed = _timed(spark, data_dir)
+    x = (F.year("occurred_at") - 2000) * 12 + F.month("occurred_at") - 1
+    per_route = timed.select("route", x.cast("double").alias("x"), F.col("delay_min").alias("y")).groupBy("route").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.min("x").alias("_first"),
+        F.max("x").alias("_last"),
+    )
+    n = F.col("incidents")
+    denominator = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator
+    return per_route.select(
+        "route",
+        "incidents",
+        F.when(denominator > 0, slope * 12.0).alias("slope_per_year"),
+        (F.col("sy") / n).alias("average_delay"),
+        F.make_date((F.col("_first") / 12).cast("int") + 2000, (F.col("_first") % 12).cast("int") + 1, F.lit(1)).alias("first_month"),
+        F.make_date((F.col("_last") / 12).cast("int") + 2000, (F.col("_last") % 12).cast("int") + 1, F.lit(1)).alias("last_month"),
+    )
+
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
 _TIMED_SQL = f"SELECT * FROM ({CLEANED_SQL}) AS cleaned WHERE occurred_at IS NOT NULL"
@@ -458,3 +513,31 @@ r AS (SELECT *, count(*) OVER (PARTITION BY route) AS boroughs, sum(n) OVER (PAR
 SELECT route, boroughs, b AS top_borough, n / incidents AS top_share, CAST(incidents AS BIGINT) AS incidents
 FROM r WHERE rk = 1 AND boroughs >= 2
 """
+
+BUS_BREAKDOWN_INTERVALS_SQL = rf"""
+WITH b AS (
+  SELECT upper(trim(bus_no)) AS bus_no,
+         CASE WHEN regexp_full_match(occurred_raw, '\d{{2}}/\d{{2}}/\d{{4}} (0[1-9]|1[0-2]):\d{{2}}:\d{{2}} [AaPp][Mm]')
+              THEN try_strptime(occurred_raw, '%m/%d/%Y %I:%M:%S %p') END AS occurred_at
+  FROM ({CURRENT_REPORTS_SQL}) AS cur WHERE breakdown_or_late = 'Breakdown'
+),
+t AS (SELECT bus_no, occurred_at, count(*) AS n FROM b WHERE occurred_at IS NOT NULL AND bus_no <> '' GROUP BY 1, 2),
+g AS (SELECT *, (epoch_us(occurred_at) - epoch_us(lag(occurred_at) OVER (PARTITION BY bus_no ORDER BY occurred_at))) / 60000000.0 AS gap
+      FROM t)
+SELECT bus_no, sum(n) AS breakdowns, avg(gap) / 1440.0 AS mean_gap_days, min(gap) / 1440.0 AS min_gap_days,
+       max(occurred_at) AS last_at
+FROM g GROUP BY bus_no HAVING count(gap) > 0
+"""
+
+ROUTE_DELAY_TREND_SQL = f"""
+WITH t AS (SELECT route, CAST((year(occurred_at) - 2000) * 12 + month(occurred_at) - 1 AS DOUBLE) AS x, delay_min AS y
+           FROM ({_TIMED_SQL}) AS timed),
+s AS (SELECT route, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * y) AS sxy, sum(x * x) AS sxx,
+             min(x) AS lo, max(x) AS hi FROM t GROUP BY route)
+SELECT route, n AS incidents,
+       CASE WHEN n * sxx - sx * sx > 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) * 12.0 END AS slope_per_year,
+       sy / n AS average_delay,
+       make_date(CAST(floor(lo / 12) AS INTEGER) + 2000, CAST(lo % 12 AS INTEGER) + 1, 1) AS first_month,
+       make_date(CAST(floor(hi / 12) AS INTEGER) + 2000, CAST(hi % 12 AS INTEGER) + 1, 1) AS last_month
+FROM s
+"""

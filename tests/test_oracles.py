@@ -69,6 +69,8 @@ CASES = {
     "stream_daily_borough_windows": (streaming.stream_daily_borough_windows, streaming.STREAM_DAILY_BOROUGH_WINDOWS_SQL),
     "stream_route_hour_alerts": (streaming.stream_route_hour_alerts, streaming.STREAM_ROUTE_HOUR_ALERTS_SQL),
     "stream_merge_updates": (streaming.stream_merge_updates, streaming.STREAM_MERGE_UPDATES_SQL),
+    "bus_breakdown_intervals": (analysis.bus_breakdown_intervals, analysis.BUS_BREAKDOWN_INTERVALS_SQL),
+    "route_delay_trend": (analysis.route_delay_trend, analysis.ROUTE_DELAY_TREND_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
