@@ -25,6 +25,11 @@ def _long_form(row: DataFrame, columns: Sequence[str], fields: dict[str, str]) -
     return row.select(F.inline(F.array(*structs)))
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` as a one-row frame (lazy, unlike ``DataFrame.count``)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def missing_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows with NULL, or NaN in a floating column, and whether any."""
     types = {f.name: f.dataType for f in df.schema.fields}

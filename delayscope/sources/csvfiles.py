@@ -4,7 +4,10 @@ report sink."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+_CORRUPT = "_malformed_line"
 
 
 def read_csv(
@@ -20,15 +23,26 @@ def read_csv(
     columns bind by position and fields that do not parse become NULL.
     ``malformed='drop'`` drops lines whose field count differs from the
     header's.  Doubled quotes inside quoted fields are read as one quote.
+
+    Spark's own drop mode judges a line only by the columns a query reads, so
+    ``count()`` and ``collect()`` could disagree.  Here every line is read
+    in full width with a column that keeps malformed lines, and those lines
+    are filtered out, so the result does not depend on the projection.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option(
-        "mode", "DROPMALFORMED" if malformed == "drop" else "PERMISSIVE"
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    if schema is None:
+        base = reader.option("inferSchema", infer).csv(path)
+        if malformed != "drop":
+            return base
+        schema = base.schema
+    if malformed != "drop":
+        return reader.schema(schema).csv(path)
+    full = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType(), True)])
+    lines = reader.schema(full).option("columnNameOfCorruptRecord", _CORRUPT).csv(path)
+    # The second condition always holds; it makes every column a reference of
+    # the filter, so no projection can narrow the parse.
+    every_column = F.length(F.concat_ws("\u0001", *[F.col(f.name).cast("string") for f in schema.fields])) >= 0
+    return lines.where(F.col(_CORRUPT).isNull() & every_column).drop(_CORRUPT)
 
 
 def write_csv(

@@ -47,3 +47,22 @@ def test_refresh_rerun_ends_the_same(spark, work_dir):
         if name != "cleaned":
             parts = [f for f in os.listdir(f"{work_dir}/{name}") if f.endswith(".csv")]
             assert len(parts) == 1, name
+
+
+def _write(path, text):
+    with open(path, "w") as f:
+        f.write(text)
+
+
+def test_reader_drops_malformed_lines_consistently(spark, work_dir):
+    from delayscope.sources.csvfiles import read_csv
+
+    # Made-up three-column file: two good lines, one short, one long.
+    _write(f"{work_dir}/a.csv", 'x,y,z\n1,"a,b",2.5\n2,c,3\n3,d\n4,e,5,6\n')
+    dropped = read_csv(spark, work_dir, infer=True, malformed="drop")
+    assert dropped.count() == 2
+    assert sorted(r["x"] for r in dropped.collect()) == [1, 2]
+    assert dropped.select("x").count() == 2
+    kept = read_csv(spark, work_dir)
+    assert kept.count() == 4 and kept.where("x = '3'").first()["z"] is None
+    assert dict(kept.dtypes)["x"] == "string"
