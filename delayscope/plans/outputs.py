@@ -3,6 +3,8 @@ and the daily refresh of every report."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -83,7 +85,7 @@ def refresh_outputs(cleaned: DataFrame, trend: DataFrame | None = None, reports:
     }
 
 
-def refresh(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+def refresh(spark: SparkSession, raw: DataFrame, out_dir: str, parallel_writes: int = 4) -> DataFrame:
     """Rebuild the cleaned table and every report under ``out_dir``.
 
     The cleaned table is written first (in parallel, as Parquet) and every
@@ -105,8 +107,14 @@ def refresh(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     reports = routes.route_reports(stored).persist()
     try:
         outputs = refresh_outputs(stored, trend, reports)
-        for name, df in outputs.items():
-            write_csv(df, f"{out_dir}/{name}", single_file=True, mode="overwrite", ordered=True)
+        # The reports are small, independent jobs: submitting them from a few
+        # threads lets the scheduler run them side by side.
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            writes = [
+                pool.submit(write_csv, df, f"{out_dir}/{name}", True, "overwrite", True) for name, df in outputs.items()
+            ]
+            for w in writes:
+                w.result()
     finally:
         trend.unpersist()
         reports.unpersist()
