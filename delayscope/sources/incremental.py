@@ -57,16 +57,20 @@ def load_new_files(
         types = {f.name: f.dataType.simpleString() for f in stored.schema.fields if f.name in FEED_COLUMNS}
     else:
         batch = 0
-    new_files = candidates.select("file_name").distinct()
-    file_count = new_files.count()
-    if file_count == 0:
-        return 0
-    rows = parse_feed(candidates, types=types)
-    if types is not None:
-        rows = apply_types(rows, types)
-    rows.write.mode("overwrite").parquet(f"{table_dir}/data/batch={batch}")
-    new_files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{table_dir}/manifest")
-    return file_count
+    # One name per new file: small, and used twice (count, then manifest).
+    new_files = candidates.select("file_name").distinct().persist()
+    try:
+        file_count = new_files.count()
+        if file_count == 0:
+            return 0
+        rows = parse_feed(candidates, types=types)
+        if types is not None:
+            rows = apply_types(rows, types)
+        rows.write.mode("overwrite").parquet(f"{table_dir}/data/batch={batch}")
+        new_files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(f"{table_dir}/manifest")
+        return file_count
+    finally:
+        new_files.unpersist()
 
 
 def loaded_table(spark: SparkSession, table_dir: str) -> DataFrame:
