@@ -45,10 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a shared folder before running jobs "
             "that write intermediate tables"
         )
-    root = tempfile.mkdtemp(prefix="delayscope-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="delayscope-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
