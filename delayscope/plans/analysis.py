@@ -29,15 +29,15 @@ def company_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("students").alias("students_total"),
         F.count_distinct("route").alias("routes"),
     )
-    total = cleaned.agg(F.count(F.lit(1)).alias("_all"))
-    # A one-row total joined to every company: a broadcast of one row.
-    return per_company.crossJoin(F.broadcast(total)).select(
+    # The table's row count is a scalar subquery, evaluated once.
+    total = cleaned.agg(F.count(F.lit(1))).scalar()
+    return per_company.select(
         "company_norm",
         "incidents",
         "average_delay",
         "students_total",
         "routes",
-        (F.col("incidents") / F.col("_all")).alias("share_of_incidents"),
+        (F.col("incidents") / total).alias("share_of_incidents"),
     )
 
 

@@ -75,10 +75,12 @@ def delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_errors(scored: DataFrame, train: DataFrame) -> DataFrame:
     """Held-out rows, RMSE of the predictions and of the training mean."""
-    mean = train.agg(F.avg(LABEL).alias("_mean"))
+    # The training mean is a scalar subquery, evaluated once and projected
+    # onto each row before the aggregate.
+    with_mean = scored.withColumn("_mean", train.agg(F.avg(LABEL)).scalar())
     err = F.col("prediction") - F.col(LABEL)
     base = F.col("_mean") - F.col(LABEL)
-    return scored.crossJoin(F.broadcast(mean)).agg(
+    return with_mean.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
@@ -128,8 +130,7 @@ def group_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _sides(spark, data_dir)
     keys = ["borough_idx", "reason_idx", "hour"]
     groups = train.groupBy(*keys).agg(F.avg(LABEL).alias("_group_mean"))
-    mean = train.agg(F.avg(LABEL).alias("_mean"))
-    scored = test.join(groups, keys, "left").crossJoin(F.broadcast(mean))
+    scored = test.join(groups, keys, "left").withColumn("_mean", train.agg(F.avg(LABEL)).scalar())
     g = F.col("_mean") - F.col(LABEL)
     h = F.coalesce(F.col("_group_mean"), F.col("_mean")) - F.col(LABEL)
     return scored.agg(
