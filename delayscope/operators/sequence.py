@@ -149,10 +149,21 @@ def trailing_days(df: DataFrame, group: str, ts: str, value: str, days: int) ->
 
 def max_in_span(df: DataFrame, group: str, ts: str, seconds: int) -> DataFrame:
     """Per group: the largest number of rows with time in ``[t, t + seconds)``
-    over the group's row times ``t``, with rows and first and last time."""
-    times = df.groupBy(group, ts).agg(F.count(F.lit(1)).alias("_n"))
-    frame = Window.partitionBy(group).orderBy(F.unix_seconds(ts)).rangeBetween(0, seconds - 1)
-    spans = times.withColumn("_in_span", F.sum("_n").over(frame))
+    over the group's row times ``t``, with rows and first and last time.
+
+    Times are cut into buckets ``seconds`` long.  A span starting in bucket
+    ``b`` can only reach rows of buckets ``b`` and ``b + 1``, so each bucket's
+    window sees its own rows plus a copy of the next bucket's, and a group's
+    history is spread over many tasks.  Spans are counted for own rows only.
+    """
+    secs = F.unix_seconds(ts)
+    times = df.groupBy(group, ts).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_b", F.floor(secs / F.lit(seconds))
+    )
+    own = times.withColumn("_own", F.lit(True))
+    ahead = times.withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
+    frame = Window.partitionBy(group, "_b").orderBy(secs).rangeBetween(0, seconds - 1)
+    spans = own.unionByName(ahead).withColumn("_in_span", F.sum("_n").over(frame)).where("_own")
     return spans.groupBy(group).agg(
         F.sum("_n").alias("rows"),
         F.max("_in_span").alias("max_in_span"),

@@ -150,3 +150,17 @@ def test_day_split_sequences_match_whole_route_windows(spark, seed):
     assert sorted(map(tuple, runs.select("route", "c", "first_at", "last_at", "incidents").collect())) == sorted(
         map(tuple, naive_runs.select("route", "c", "first_at", "last_at", "n").collect())
     )
+
+
+def test_span_counts_across_buckets(spark):
+    rng = random.Random(1)
+    rows, t = [], dt.datetime(2020, 1, 1)
+    for _ in range(2000):
+        t += dt.timedelta(seconds=rng.choice([0, 1, 3600, 86400, 86400 * 29, 86400 * 30 - 1, 86400 * 30, 86400 * 5]))
+        rows.append((rng.choice(["a", "b"]), t))
+    df = spark.createDataFrame(rows, "g string, t timestamp")
+    got = {r["g"]: (r["max_in_span"], r["rows"]) for r in sequence.max_in_span(df, "g", "t", 30 * 86400).collect()}
+    for g in ("a", "b"):
+        ts = sorted(x for k, x in rows if k == g)
+        best = max(sum(1 for u in ts if s <= u < s + dt.timedelta(days=30)) for s in ts)
+        assert got[g] == (best, len(ts))
