@@ -42,13 +42,19 @@ def merge_into_stored(spark: SparkSession, table_dir: str, corrections: DataFram
     and a lost executor cannot lose them.  Running the same merge again
     changes nothing.
     """
-    ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(table_dir)
-    merged = apply_corrections(stored, corrections).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_dir)
+    replace_table(spark, apply_corrections(stored, corrections), table_dir)
     return spark.read.parquet(table_dir)
 
 
+def replace_table(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
+    """Overwrite the table at ``table_dir`` with ``rows``, which may read that
+    same table: the rows are first checkpointed to the shared checkpoint
+    folder, so the overwrite never reads the files it replaces."""
+    ensure_checkpoint_dir(spark)
+    rows.checkpoint(eager=True).write.mode("overwrite").parquet(table_dir)
+
+
 def merge_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current reports with the correction feed applied as upsert and delete.
 

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from delayscope.functions.time import parse_event_time
 from delayscope.operators.versions import latest_versions
 from delayscope.plans.cleaning import PREPARED_SQL, clean_incidents, prepare_incidents
-from delayscope.plans.versions import MERGE_REPORT_UPDATES_SQL, merge_into_stored, store_current_reports
+from delayscope.operators.versions import apply_corrections
+from delayscope.plans.versions import MERGE_REPORT_UPDATES_SQL, replace_table, store_current_reports
 from delayscope.session import load_table, new_work_dir, use_feed_time_zone
 
 VERSION_KEY = ["report_id", "updated_at"]
@@ -137,14 +138,36 @@ def start_clean_reports(
 
 
 def start_merge_updates(
-    spark: SparkSession, corrections: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False
+    spark: SparkSession,
+    corrections: DataFrame,
+    table_dir: str,
+    base_dir: str,
+    log_dir: str,
+    checkpoint: str,
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Merge each batch of corrections into the current-reports table stored at
-    ``table_dir``.  Replaying a batch after a restart changes nothing, since
-    its corrections are then no longer later than the stored rows."""
+    """Merge each batch of corrections into the current-reports table stored
+    at ``table_dir``.
+
+    ``base_dir`` holds the current reports before any correction and is never
+    changed.  Each batch is first appended to a correction log under
+    ``log_dir`` (one folder per batch, replaced if the batch is replayed).
+    The reports the batch touches are then rebuilt from the base rows and all
+    of their logged corrections, and replace their rows in the table.  The
+    table therefore equals a batch merge of every correction seen so far,
+    whatever the batching or the order of arrival, and a replay after a
+    restart changes nothing.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_stored(spark, table_dir, batch)
+        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+        touched = batch.select("report_id").distinct()
+        logged = spark.read.parquet(log_dir).drop("batch").join(touched, "report_id", "left_semi")
+        base = spark.read.parquet(base_dir).join(touched, "report_id", "left_semi")
+        rebuilt = apply_corrections(base, logged)
+        stored = spark.read.parquet(table_dir)
+        merged = stored.join(touched, "report_id", "left_anti").unionByName(rebuilt)
+        replace_table(spark, merged, table_dir)
 
     writer = corrections.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -206,10 +229,20 @@ def stream_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correction feed merged as a stream into stored current reports."""
     work = new_work_dir(spark, "stream_merge")
-    table_dir = f"{work}/current_reports"
-    store_current_reports(spark, load_table(spark, data_dir, "delay_reports"), table_dir)
+    table_dir, base_dir = f"{work}/current_reports", f"{work}/base_reports"
+    raw = load_table(spark, data_dir, "delay_reports")
+    store_current_reports(spark, raw, base_dir)
+    store_current_reports(spark, raw, table_dir)
     run_until_caught_up(
-        start_merge_updates(spark, table_stream(spark, data_dir, "report_updates"), table_dir, f"{work}/checkpoint", True)
+        start_merge_updates(
+            spark,
+            table_stream(spark, data_dir, "report_updates"),
+            table_dir,
+            base_dir,
+            f"{work}/corrections",
+            f"{work}/checkpoint",
+            True,
+        )
     )
     return spark.read.parquet(table_dir)
 

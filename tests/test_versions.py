@@ -68,3 +68,26 @@ def test_current_reports_one_row_per_report(spark):
     df = versions.current_reports(spark, data_dir("odd"))
     raw = pd.read_parquet(f"{data_dir('odd')}/delay_reports.parquet")
     assert df.count() == raw.report_id.nunique() == df.select("report_id").distinct().count()
+
+
+def test_stream_merge_is_independent_of_arrival_order(spark, work_dir):
+    folder = data_dir("sf0.01")
+    raw = spark.read.parquet(f"{folder}/delay_reports.parquet")
+    updates = spark.read.parquet(f"{folder}/report_updates.parquet")
+    # The corrections arrive as four files in an order unrelated to their times.
+    parts = updates.randomSplit([1.0, 1.0, 1.0, 1.0], seed=11)
+    for i, part in enumerate(reversed(parts)):
+        part.coalesce(1).write.parquet(f"{work_dir}/arrivals/{i}")
+    stream = (
+        spark.readStream.schema(updates.schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{work_dir}/arrivals")
+    )
+    table, base = f"{work_dir}/current", f"{work_dir}/base"
+    versions.store_current_reports(spark, raw, base)
+    versions.store_current_reports(spark, raw, table)
+    streaming.run_until_caught_up(
+        streaming.start_merge_updates(spark, stream, table, base, f"{work_dir}/log", f"{work_dir}/ckpt", True)
+    )
+    _compare(spark.read.parquet(table), replay_merge(folder))
