@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def reference_delay_minutes(text: Column | str, digits: int = 2) -> Column:
-    """Delay minutes by the original cleaning rule.
+def first_two_digits_minutes(text: Column | str, digits: int = 2) -> Column:
+    """Delay minutes by the feed's standard cleaning rule.
 
     Every character that is not an ASCII digit is deleted and the first
     ``digits`` remaining characters are read as an integer; no digit gives
-    NULL.  Units and ranges are ignored on purpose, to reproduce the figures
-    the original reports were built on: ``16-30 Min`` gives 16, ``0-15 Min``
+    NULL.  Units and ranges are ignored, which keeps the published delay
+    figures comparable over the years: ``16-30 Min`` gives 16, ``0-15 Min``
     gives 1 and ``1 hour`` gives 1.  :func:`delay_minutes_by_unit` reads the
     text as real minutes instead.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.functions.delay import delay_minutes_by_unit, reference_delay_minutes
+from delayscope.functions.delay import delay_minutes_by_unit, first_two_digits_minutes
 from delayscope.functions.text import company_code, normalize_company
 from delayscope.functions.time import parse_event_time
 from delayscope.operators import sequence
@@ -262,7 +262,7 @@ def delay_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_replace(F.lower("delay_raw"), "[0-9]+", "9").alias("pattern"),
         "delay_raw",
         "_n",
-        reference_delay_minutes("delay_raw").isNotNull().alias("_parsed"),
+        first_two_digits_minutes("delay_raw").isNotNull().alias("_parsed"),
     )
     return shaped.groupBy("pattern").agg(
         F.sum("_n").alias("rows"),

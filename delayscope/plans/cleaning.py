@@ -8,7 +8,7 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.functions.delay import reference_delay_minutes
+from delayscope.functions.delay import first_two_digits_minutes
 from delayscope.functions.text import normalize_company
 from delayscope.functions.time import parse_event_time
 from delayscope.operators.categories import category_mapping, index_categories
@@ -22,7 +22,7 @@ def prepare_incidents(raw: DataFrame, keep: Sequence[str] = (REPORT_KEY,)) -> Da
 
     Keeps the eight required columns (plus ``keep``) in feed order, drops rows
     missing any of them, drops delay text equal to ``nan`` in any case, reads
-    ``delay_min`` by the original rule and drops rows where none could be read,
+    ``delay_min`` by the standard rule and drops rows where none could be read,
     parses ``occurred_at`` (bad text gives NULL and the row stays), adds
     ``company_norm`` and stores both measures as doubles.  All steps are
     narrow: Spark fuses them into one generated stage with the scan.
@@ -30,7 +30,7 @@ def prepare_incidents(raw: DataFrame, keep: Sequence[str] = (REPORT_KEY,)) -> Da
     df = keep_columns(raw, list(REQUIRED_COLUMNS) + list(keep))
     df = drop_incomplete(df, REQUIRED_COLUMNS)
     df = drop_sentinel(df, "delay_raw", ("nan",))
-    df = df.withColumn("delay_min", reference_delay_minutes("delay_raw"))
+    df = df.withColumn("delay_min", first_two_digits_minutes("delay_raw"))
     df = drop_incomplete(df, ["students", "delay_min"])
     df = df.withColumns(
         {
@@ -80,9 +80,9 @@ def _distinct_text(raw: DataFrame, column: str, out: str, expr) -> DataFrame:
 
 
 def delay_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct delay text with the minutes the original rule reads."""
+    """Each distinct delay text with the minutes the standard rule reads."""
     raw = load_table(spark, data_dir, "delay_reports")
-    return _distinct_text(raw, "delay_raw", "delay_min", reference_delay_minutes)
+    return _distinct_text(raw, "delay_raw", "delay_min", first_two_digits_minutes)
 
 
 def time_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def _stage_flags(raw: DataFrame) -> DataFrame:
     for c in REQUIRED_COLUMNS:
         complete = complete & F.col(c).isNotNull()
     not_nan = complete & (F.lower("delay_raw") != "nan")
-    parsed = not_nan & reference_delay_minutes("delay_raw").isNotNull()
+    parsed = not_nan & first_two_digits_minutes("delay_raw").isNotNull()
     unparsed_time = parsed & parse_event_time("occurred_raw").isNull()
     return raw.select(
         complete.alias("complete"),

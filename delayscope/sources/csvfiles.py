@@ -1,5 +1,5 @@
-"""CSV files on shared storage: the readers the original jobs used and the
-report sink."""
+"""CSV files on shared storage: readers for inferred, text-only and declared
+schemas, and the report sink."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from delayscope.functions.delay import delay_minutes_by_unit, reference_delay_minutes
+from delayscope.functions.delay import delay_minutes_by_unit, first_two_digits_minutes
 from delayscope.functions.text import company_code, normalize_company
 from delayscope.functions.time import parse_event_time
 
@@ -17,10 +17,10 @@ def apply(spark, expr, values, dtype="string"):
     return [r[0] for r in df.orderBy("i").select(expr(F.col("v"))).collect()]
 
 
-def test_reference_delay_ignores_units_and_ranges(spark):
+def test_first_two_digits_ignore_units_and_ranges(spark):
     values = ["15 MIN", "16-30 Min", "61-90 Min", "-5", "0-15 Min", "5-10 min", "120 min",
               "1 hour", "1/2 hr", "1hr 30min", "1.5 hrs", "late", "", None, "16–30 Min"]
-    assert apply(spark, reference_delay_minutes, values) == [15, 16, 61, 5, 1, 51, 12, 1, 12, 13, 15, None, None, None, 16]
+    assert apply(spark, first_two_digits_minutes, values) == [15, 16, 61, 5, 1, 51, 12, 1, 12, 13, 15, None, None, None, 16]
 
 
 def test_delay_by_unit_reads_real_minutes(spark):
