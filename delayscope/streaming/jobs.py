@@ -46,14 +46,21 @@ def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> S
     return writer.start(sink)
 
 
-def start_report_dedup(reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_report_dedup(
+    reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False, late_limit: str | None = None
+) -> StreamingQuery:
     """Emit each report version ``(report_id, updated_at)`` once.
 
     Seen versions live in the state store, so a copy is dropped however late
     it arrives; the file sink's log and the checkpoint make output exactly
     once across restarts.  The state holds one key per version; on a large
-    cluster use the RocksDB state store provider.
+    cluster use the RocksDB state store provider.  Where copies are known to
+    arrive within a bound, ``late_limit`` (for example ``"30 days"``) sets a
+    watermark on ``updated_at`` so old versions leave the state; rows older
+    than the watermark are then dropped.
     """
+    if late_limit:
+        reports = reports.withWatermark("updated_at", late_limit)
     return _append(reports.dropDuplicates(VERSION_KEY), sink, checkpoint, available_now)
 
 
@@ -92,18 +99,25 @@ def _update(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> S
     return writer.start()
 
 
+def _bounded(rows: DataFrame, late_limit: str | None) -> DataFrame:
+    return rows.withWatermark("occurred_at", late_limit) if late_limit else rows
+
+
 def cleaned_stream(reports: DataFrame) -> DataFrame:
     """Reports cleaned by the batch rules, row by row (no category codes)."""
     return prepare_incidents(reports)
 
 
-def start_daily_borough_windows(reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_daily_borough_windows(
+    reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False, late_limit: str | None = None
+) -> StreamingQuery:
     """Per borough and calendar day of the incident: incidents and mean delay.
 
-    No watermark: a report filed months late still updates its own day.  The
-    state holds one entry per borough and day, which stays small.
+    By default no watermark: a report filed months late still updates its own
+    day.  The state holds one entry per borough and day, which stays small;
+    ``late_limit`` bounds it further when filings have a known maximum lag.
     """
-    timed = cleaned_stream(reports).where(F.col("occurred_at").isNotNull())
+    timed = _bounded(cleaned_stream(reports).where(F.col("occurred_at").isNotNull()), late_limit)
     daily = timed.groupBy("borough", F.window("occurred_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("incidents"), F.avg("delay_min").alias("average_delay")
     )
@@ -114,11 +128,19 @@ def start_daily_borough_windows(reports: DataFrame, sink: str, checkpoint: str,
 
 
 def start_route_hour_alerts(
-    reports: DataFrame, sink: str, checkpoint: str, threshold: int = 5, available_now: bool = False
+    reports: DataFrame,
+    sink: str,
+    checkpoint: str,
+    threshold: int = 5,
+    available_now: bool = False,
+    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Alert per route and clock hour once it has ``threshold`` incidents;
-    later rows update the alert.  No watermark, so late reports count."""
-    timed = cleaned_stream(reports).where(F.col("occurred_at").isNotNull())
+    later rows update the alert.  By default no watermark, so late reports
+    count and the state keeps every route-hour seen; with a known maximum
+    filing lag, ``late_limit`` (for example ``"180 days"``) lets closed hours
+    leave the state."""
+    timed = _bounded(cleaned_stream(reports).where(F.col("occurred_at").isNotNull()), late_limit)
     hourly = timed.groupBy("route", F.window("occurred_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("incidents"), F.max("delay_min").alias("max_delay")
     )
