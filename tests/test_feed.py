@@ -6,9 +6,8 @@ import pandas as pd
 import pytest
 
 from delayscope.plans import feeds
-from delayscope.sources.feed import FEED_COLUMNS, FEED_HEADER
+from delayscope.sources.feed import FEED_COLUMNS, FEED_HEADER, RAW_TABLE_TYPES
 from delayscope.sources.incremental import load_new_files, loaded_table
-from delayscope.sources.feed import RAW_TABLE_TYPES
 from tests.conftest import data_dir
 
 NAME_OF = dict(zip(FEED_HEADER, FEED_COLUMNS))

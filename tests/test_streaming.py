@@ -47,3 +47,16 @@ def test_clean_stream_rows(spark):
 
     streamed = jobs.stream_clean_reports(spark, folder)
     assert sorted(streamed.collect()) == sorted(cleaned_reports(spark, folder).collect())
+
+
+def test_lateness_bound_keeps_rows_within_it(spark, work_dir):
+    folder = data_dir("sf0.001")
+    stream = jobs.table_stream(spark, folder, "delay_reports")
+    sink, ckpt = f"{work_dir}/sink", f"{work_dir}/ckpt"
+    jobs.run_until_caught_up(
+        jobs.start_route_hour_alerts(stream, sink, ckpt, threshold=1, available_now=True, late_limit="3650 days")
+    )
+    bounded = jobs.read_changelog(spark, sink, ["route", "window_start"])
+    sink2, ckpt2 = f"{work_dir}/sink2", f"{work_dir}/ckpt2"
+    jobs.run_until_caught_up(jobs.start_route_hour_alerts(stream, sink2, ckpt2, threshold=1, available_now=True))
+    assert sorted(bounded.collect()) == sorted(jobs.read_changelog(spark, sink2, ["route", "window_start"]).collect())
