@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.functions.delay import delay_minutes_by_unit, first_two_digits_minutes
@@ -73,8 +73,6 @@ def reason_share_by_school_year(spark: SparkSession, data_dir: str) -> DataFrame
     The year totals come from a window over the (school year, reason) counts,
     a few rows per year, not over incidents.
     """
-    from pyspark.sql import Window
-
     cleaned = incident_rows(spark, data_dir)
     counts = cleaned.groupBy("school_year", "reason").agg(
         F.count(F.lit(1)).alias("incidents"), F.avg("delay_min").alias("average_delay")
@@ -95,8 +93,6 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_bucket_histogram(spark: SparkSession, data_dir: str, width: int = 5, buckets: int = 20) -> DataFrame:
     """Incidents per five-minute delay bucket, empty buckets included, with the
     cumulative share.  The twenty buckets are a fixed axis joined to the counts."""
-    from pyspark.sql import Window
-
     cleaned = incident_rows(spark, data_dir)
     counts = cleaned.groupBy((F.floor(F.col("delay_min") / width) * width).cast("int").alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("n")
@@ -273,8 +269,6 @@ def delay_text_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_borough_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes seen under more than one borough, with the dominant borough."""
-    from pyspark.sql import Window
-
     cleaned = incident_rows(spark, data_dir)
     per_pair = cleaned.groupBy("route", F.lower(F.trim("borough")).alias("b")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("route")

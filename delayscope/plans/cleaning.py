@@ -13,6 +13,7 @@ from delayscope.functions.text import normalize_company
 from delayscope.functions.time import parse_event_time
 from delayscope.operators.categories import category_mapping, index_categories
 from delayscope.operators.columns import cast_columns, drop_incomplete, drop_sentinel, keep_columns
+from delayscope.operators.profile import missing_audit
 from delayscope.schema import CATEGORY_COLUMNS, REPORT_KEY, REQUIRED_COLUMNS
 from delayscope.session import load_table
 
@@ -161,13 +162,6 @@ def quarantine_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("report_id", "updated_at", issue_column().alias("issue"))
 
 
-def missing_values(cleaned_before_codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """NULL (and NaN, for double columns) counts per column in one aggregate."""
-    from delayscope.operators.profile import missing_audit
-
-    return missing_audit(cleaned_before_codes, columns)
-
-
 MISSING_AUDIT_COLUMNS = (
     "school_year",
     "route",
@@ -186,7 +180,7 @@ MISSING_AUDIT_COLUMNS = (
 def missing_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the cleaned table before coding."""
     prepared = prepare_incidents(load_table(spark, data_dir, "delay_reports"))
-    return missing_values(prepared, MISSING_AUDIT_COLUMNS)
+    return missing_audit(prepared, MISSING_AUDIT_COLUMNS)
 
 
 # DuckDB statements of what the jobs above return, over the stored tables

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import shutil
 
 from delayscope.streaming import jobs
 from tests.conftest import data_dir
