@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from delayscope.session import materialize
+
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal (a NULL group is a group)."""
@@ -45,11 +47,13 @@ def exact_percentiles(
     ``bucket_width`` is None, else ``floor(value / bucket_width)``), so a
     large group costs one row per distinct bucket.  Cumulative bucket counts
     locate the bucket holding each target rank; only rows of those buckets
-    are then counted by exact value.  Returns ``group, _p, percentile``.
+    are then counted by exact value.  Returns ``group, _p, percentile,
+    _total`` (the group's non-NULL rows).
     """
     rows = df.where(F.col(value).isNotNull()).select(*group, value)
     bucket = F.col(value) if bucket_width is None else F.floor(F.col(value) / F.lit(bucket_width))
-    hist = rows.groupBy(*group, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+    # One row per group and bucket, read by three branches: checkpointed once.
+    hist = materialize(rows.groupBy(*group, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_c")))
     upto = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = hist.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_before", F.col("_cum") - F.col("_c"))
     totals = hist.groupBy(*group).agg(F.sum("_c").alias("_total"))
@@ -58,9 +62,9 @@ def exact_percentiles(
         (F.col("_before") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))
     )
     if bucket_width is None:
-        return located.select(*group, "_p", F.col("_b").alias("percentile"))
+        return located.select(*group, "_p", F.col("_b").alias("percentile"), "_total")
     # Rank within the located bucket, counted over that bucket's rows only.
-    wanted = located.select(*group, "_b", "_p", (F.col("_k") - F.col("_before")).alias("_k_in"))
+    wanted = located.select(*group, "_b", "_p", (F.col("_k") - F.col("_before")).alias("_k_in"), "_total")
     in_bucket = _join_on(rows.withColumn("_b", bucket), wanted.select(*group, "_b").distinct(), [*group, "_b"], "left_semi")
     values = in_bucket.groupBy(*group, "_b", value).agg(F.count(F.lit(1)).alias("_c"))
     within = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,14 +72,17 @@ def exact_percentiles(
     picked = _join_on(ranked, wanted, [*group, "_b"], "inner").where(
         (F.col("_before") < F.col("_k_in")) & (F.col("_cum") >= F.col("_k_in"))
     )
-    return picked.select(*group, "_p", F.col(value).alias("percentile"))
+    return picked.select(*group, "_p", F.col(value).alias("percentile"), "_total")
 
 
 def percentile_columns(
-    per_p: DataFrame, group: Sequence[str], probs: Sequence[float], names: Sequence[str]
+    per_p: DataFrame, group: Sequence[str], probs: Sequence[float], names: Sequence[str], count: str | None = None
 ) -> DataFrame:
-    """Turn ``group, _p, percentile`` rows into one column per probability."""
+    """Turn ``group, _p, percentile`` rows into one column per probability,
+    with the group's row count as ``count`` if given."""
     aggs = [F.max(F.when(F.col("_p") == float(p), F.col("percentile"))).alias(n) for p, n in zip(probs, names)]
+    if count:
+        aggs = [F.max("_total").alias(count)] + aggs
     return per_p.groupBy(*group).agg(*aggs)
 
 

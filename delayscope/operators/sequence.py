@@ -180,7 +180,7 @@ def daily_spikes(df: DataFrame, group: str, ts: str, lookback: int, min_count: i
     counting 0; a day is judged only when all ``lookback`` days before it lie
     in that span.  The day series is built from per-day counts, so it is small.
     """
-    daily = df.groupBy(group, F.to_date(ts).alias("day")).agg(F.count(F.lit(1)).alias("incidents"))
+    daily = materialize(df.groupBy(group, F.to_date(ts).alias("day")).agg(F.count(F.lit(1)).alias("incidents")))
     spans = daily.groupBy(group).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
     calendar = spans.select(group, F.explode(F.sequence("_first", "_last")).alias("day"))
     series = calendar.join(daily, [group, "day"], "left").withColumn(

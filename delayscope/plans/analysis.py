@@ -13,7 +13,7 @@ from delayscope.operators.graph import key_components
 from delayscope.operators.quantiles import approx_percentiles, exact_percentiles, percentile_columns
 from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
 from delayscope.plans.versions import CURRENT_REPORTS_SQL, current_reports
-from delayscope.session import ensure_checkpoint_dir, load_table
+from delayscope.session import ensure_checkpoint_dir, load_table, materialize
 
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +114,8 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of delay minutes per route."""
     cleaned = incident_rows(spark, data_dir)
     per_p = exact_percentiles(cleaned, ["route"], "delay_min", [0.5, 0.9])
-    wide = percentile_columns(per_p, ["route"], [0.5, 0.9], ["p50_delay", "p90_delay"])
-    counts = cleaned.groupBy("route").agg(F.count(F.lit(1)).alias("incidents"))
-    return counts.join(wide, "route").select("route", "incidents", "p50_delay", "p90_delay")
+    wide = percentile_columns(per_p, ["route"], [0.5, 0.9], ["p50_delay", "p90_delay"], count="incidents")
+    return wide.select("route", "incidents", "p50_delay", "p90_delay")
 
 
 def route_delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +204,10 @@ def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company spellings grouped by shared normalised name or shared code."""
     ensure_checkpoint_dir(spark)
     raw = load_table(spark, data_dir, "delay_reports").where(F.col("company").isNotNull())
-    names = raw.groupBy("company").agg(F.count(F.lit(1)).alias("rows")).select(
-        "company", normalize_company("company").alias("company_norm"), company_code("company").alias("code"), "rows"
+    names = materialize(
+        raw.groupBy("company").agg(F.count(F.lit(1)).alias("rows")).select(
+            "company", normalize_company("company").alias("company_norm"), company_code("company").alias("code"), "rows"
+        )
     )
     keys = names.select(
         "company",
@@ -236,7 +237,7 @@ def report_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_reports(spark, data_dir)
     occurred = parse_event_time("occurred_raw")
     latency = (F.unix_micros("created_at") - F.unix_micros(occurred)) / F.lit(60_000_000.0)
-    rows = current.select("school_year", latency.alias("latency")).where(F.col("latency").isNotNull())
+    rows = materialize(current.select("school_year", latency.alias("latency")).where(F.col("latency").isNotNull()))
     per_p = exact_percentiles(rows, ["school_year"], "latency", [0.5, 0.95], bucket_width=1.0)
     wide = percentile_columns(per_p, ["school_year"], [0.5, 0.95], ["p50_latency", "p95_latency"])
     stats = rows.groupBy("school_year").agg(

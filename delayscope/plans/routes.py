@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from delayscope.operators.aggregate import peak_rows, top_rows
 from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
+from delayscope.session import materialize
 
 
 def route_reports(cleaned: DataFrame) -> DataFrame:
@@ -115,8 +116,10 @@ def route_summaries(reports: DataFrame) -> DataFrame:
 
 
 def route_delay_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Borough ranking by mean of route means, route-hour presence, busiest hours."""
-    return route_summaries(route_delay_reports(spark, data_dir))
+    """Borough ranking by mean of route means, route-hour presence, busiest
+    hours.  The route reports (a few rows per route) are checkpointed once and
+    read by all three summaries."""
+    return route_summaries(materialize(route_delay_reports(spark, data_dir)))
 
 
 def ordered_summary(summaries: DataFrame, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from delayscope.operators.aggregate import peak_rows
 from delayscope.operators.columns import with_time_parts
 from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
+from delayscope.session import materialize
 
 # Grouping sets of the three grains and the columns each leaves NULL.
 _GRAINS = {
@@ -66,8 +67,9 @@ def trend_peak_rows(trend: DataFrame) -> DataFrame:
 
 
 def trend_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Worst month per year and worst day per month by mean delay."""
-    return trend_peak_rows(calendar_trends(spark, data_dir))
+    """Worst month per year and worst day per month by mean delay.  The trend
+    table (a few rows per day) is checkpointed once and read by both grains."""
+    return trend_peak_rows(materialize(calendar_trends(spark, data_dir)))
 
 
 def monthly_change(trend: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def monthly_change(trend: DataFrame) -> DataFrame:
 
 def monthly_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and mean delay of each month against a year earlier."""
-    return monthly_change(calendar_trends(spark, data_dir))
+    return monthly_change(materialize(calendar_trends(spark, data_dir)))
 
 
 # DuckDB statements of what the jobs above return (see plans.cleaning).
