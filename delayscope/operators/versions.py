@@ -13,9 +13,10 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], version: str) -> Da
     list of columns).
 
     ``max_by`` over a struct of the row is an ordinary aggregate: each task
-    keeps one candidate per key before the shuffle, so re-sent copies and old
-    versions never cross the network.  Rows sharing key and version must be
-    identical (they are copies), so which of them wins does not matter.
+    keeps one candidate per key before the shuffle, so copies and old
+    versions met in the same task never cross the network.  Rows sharing key
+    and version must be identical (they are copies), so which of them wins
+    does not matter.
     """
     cols = df.columns
     keys = [key] if isinstance(key, str) else list(key)

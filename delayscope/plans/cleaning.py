@@ -16,6 +16,7 @@ from delayscope.operators.columns import cast_columns, drop_incomplete, drop_sen
 from delayscope.operators.profile import missing_audit
 from delayscope.schema import CATEGORY_COLUMNS, REPORT_KEY, REQUIRED_COLUMNS
 from delayscope.session import load_table
+from delayscope.sources.csvfiles import write_csv
 
 
 def prepare_incidents(raw: DataFrame, keep: Sequence[str] = (REPORT_KEY,)) -> DataFrame:
@@ -183,6 +184,25 @@ def missing_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_audit(prepared, MISSING_AUDIT_COLUMNS)
 
 
+def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """The cleaning job with its side outputs, under ``out_dir``:
+
+    * ``cleaned/`` -- the cleaned table (Parquet, written in parallel);
+    * ``missing_audit/`` -- missing values per column before coding;
+    * ``category_codes/`` -- the borough and reason code dictionaries.
+
+    The two small tables are single CSV files with a header.  Every output is
+    replaced whole, so the job can be rerun after a stop.  Returns the stored
+    cleaned table.
+    """
+    prepared = prepare_incidents(raw)
+    coded, _ = index_categories(prepared, CATEGORY_COLUMNS)
+    coded.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    stored = spark.read.parquet(f"{out_dir}/cleaned")
+    write_csv(missing_audit(stored.drop("borough_idx", "reason_idx"), MISSING_AUDIT_COLUMNS), f"{out_dir}/missing_audit", mode="overwrite")
+    write_csv(category_mapping(stored, CATEGORY_COLUMNS), f"{out_dir}/category_codes", mode="overwrite")
+    return stored
+
 # DuckDB statements of what the jobs above return, over the stored tables
 # registered as views under their names.  They are the jobs' tests.
 

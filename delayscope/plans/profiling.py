@@ -10,6 +10,7 @@ from pyspark.sql.types import TimestampType
 from delayscope.functions.time import time_text
 from delayscope.operators import profile
 from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
+from delayscope.sources.csvfiles import write_csv
 from delayscope.schema import MEASURES, PROFILED_COLUMNS
 
 # An empty normalised company name is what a CSV round trip turns into NULL.
@@ -99,6 +100,24 @@ def school_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_rows(spark, data_dir).groupBy("school_year").agg(F.count(F.lit(1)).alias("count"))
 
 
+def run_profiling(cleaned: DataFrame, out_dir: str) -> None:
+    """The profiling job: every profile of the cleaned table as one CSV file
+    with a header under ``out_dir`` (text extremes, typed extremes, length
+    bounds, top-20 frequencies, distinct counts and the one-row statistics
+    report).  Outputs are replaced whole."""
+    text = profiled_text(cleaned)
+    typed = profiled_typed(cleaned)
+    outputs = {
+        "column_min_max": profile.min_max(text, PROFILED_COLUMNS),
+        "typed_min_max": _render_typed(profile.min_max(typed, PROFILED_COLUMNS, ("lo", "hi"), render=_typed_text)),
+        "text_length_bounds": profile.length_bounds(typed, ["reason", "company_norm"]),
+        "value_frequencies": profile.value_frequencies(text, PROFILED_COLUMNS, 20),
+        "distinct_counts": profile.distinct_counts(text, PROFILED_COLUMNS),
+        "profiling_stats": profile_stats_of(cleaned),
+    }
+    for name, df in outputs.items():
+        write_csv(df, f"{out_dir}/{name}", mode="overwrite")
+
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
 # The profiled columns as the text the profile compares.

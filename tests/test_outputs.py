@@ -66,3 +66,22 @@ def test_reader_drops_malformed_lines_consistently(spark, work_dir):
     kept = read_csv(spark, work_dir)
     assert kept.count() == 4 and kept.where("x = '3'").first()["z"] is None
     assert dict(kept.dtypes)["x"] == "string"
+
+
+def test_cleaning_and_profiling_jobs_write_their_outputs(spark, work_dir):
+    from delayscope.plans import cleaning, profiling
+    from delayscope.sources.csvfiles import read_csv
+
+    folder = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/delay_reports.parquet")
+    stored = cleaning.run_cleaning(spark, raw, work_dir)
+    assert stored.count() == cleaning.clean_reports(spark, folder).count()
+    assert read_csv(spark, f"{work_dir}/missing_audit").count() == 11
+    codes = read_csv(spark, f"{work_dir}/category_codes")
+    assert codes.count() == cleaning.category_codes(spark, folder).count()
+    profiling.run_profiling(stored, f"{work_dir}/profile")
+    for name, rows in [("column_min_max", 8), ("typed_min_max", 8), ("text_length_bounds", 2), ("distinct_counts", 8), ("profiling_stats", 1)]:
+        assert read_csv(spark, f"{work_dir}/profile/{name}").count() == rows, name
+    # Rerunning replaces every output whole.
+    cleaning.run_cleaning(spark, raw, work_dir)
+    assert read_csv(spark, f"{work_dir}/missing_audit").count() == 11
