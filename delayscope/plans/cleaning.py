@@ -203,6 +203,19 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
     write_csv(category_mapping(stored, CATEGORY_COLUMNS), f"{out_dir}/category_codes", mode="overwrite")
     return stored
 
+def run_quarantine(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Validate every raw row and route it: rows that pass (an unparsable
+    incident time is kept, as cleaning keeps it) go through cleaning to
+    ``cleaned/``; the others go to ``quarantine/`` with the first check they
+    fail.  Both tables are replaced whole.  Returns the quarantine table."""
+    checked = raw.withColumn("issue", issue_column())
+    passing = checked.where(F.col("issue").isNull() | (F.col("issue") == "unparsed_time")).drop("issue")
+    cleaned, _ = clean_incidents(passing)
+    cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    failing = checked.where(F.col("issue").isNotNull() & (F.col("issue") != "unparsed_time"))
+    failing.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
 # DuckDB statements of what the jobs above return, over the stored tables
 # registered as views under their names.  They are the jobs' tests.
 

@@ -160,6 +160,29 @@ def delay_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(terms, schema)
 
 
+def run_model(spark: SparkSession, cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """The model job in one fit: cross-validate the grid on the training side,
+    refit the best setting, and store under ``out_dir`` the grid's mean RMSE
+    (``grid``), the held-out predictions (``predictions``), their RMSE beside
+    the training-mean RMSE (``rmse``) and the feature importances
+    (``importance``).  Outputs are replaced whole.  Returns the RMSE row."""
+    rows = with_side(feature_rows(cleaned))
+    train = rows.where(F.col("side") == "train").drop("side")
+    test = rows.where(F.col("side") == "test").drop("side")
+    best, results = rf.cross_validate(train)
+    _grid_frame(spark, results, "avg_rmse").write.mode("overwrite").parquet(f"{out_dir}/grid")
+    rf.score(best, test).select("report_id", *FEATURES, LABEL, "prediction").write.mode("overwrite").parquet(
+        f"{out_dir}/predictions"
+    )
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    prediction_errors(predictions, train).write.mode("overwrite").parquet(f"{out_dir}/rmse")
+    weights = best.featureImportances.toArray().tolist()
+    total = sum(weights) or 1.0
+    schema = StructType([StructField("feature", StringType()), StructField("importance", DoubleType())])
+    importance = spark.createDataFrame([(f, float(w) / total) for f, w in zip(FEATURES, weights)], schema)
+    importance.write.mode("overwrite").parquet(f"{out_dir}/importance")
+    return spark.read.parquet(f"{out_dir}/rmse")
+
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
 ASSEMBLE_FEATURES_SQL = f"""

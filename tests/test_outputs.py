@@ -85,3 +85,26 @@ def test_cleaning_and_profiling_jobs_write_their_outputs(spark, work_dir):
     # Rerunning replaces every output whole.
     cleaning.run_cleaning(spark, raw, work_dir)
     assert read_csv(spark, f"{work_dir}/missing_audit").count() == 11
+
+
+def test_quarantine_job_splits_rows(spark, work_dir):
+    from delayscope.plans import cleaning
+
+    folder = data_dir("odd")
+    raw = spark.read.parquet(f"{folder}/delay_reports.parquet")
+    quarantined = cleaning.run_quarantine(spark, raw, work_dir)
+    cleaned = spark.read.parquet(f"{work_dir}/cleaned")
+    assert cleaned.count() == cleaning.clean_reports(spark, folder).count()
+    assert quarantined.count() + cleaned.count() == raw.count()
+    assert quarantined.where("issue IS NULL OR issue = 'unparsed_time'").count() == 0
+
+
+def test_model_job_stores_all_outputs(spark, work_dir):
+    from delayscope.plans import cleaning, model
+
+    folder = data_dir("sf0.001")
+    row = model.run_model(spark, cleaning.cleaned_reports(spark, folder), work_dir).first()
+    assert row["rmse"] < row["baseline_rmse"]
+    assert spark.read.parquet(f"{work_dir}/grid").count() == 4
+    assert spark.read.parquet(f"{work_dir}/importance").count() == 4
+    assert spark.read.parquet(f"{work_dir}/predictions").count() == row["test_rows"]
