@@ -1,4 +1,5 @@
-"""Column expressions on hand-written cases, including odd text."""
+"""Column expressions on hand-written cases, including odd text.  Every
+delay text, time and company name below is made up for the test."""
 
 from __future__ import annotations
 

@@ -1,4 +1,5 @@
-"""Operators on small hand-built frames, odd rows included."""
+"""Operators on small hand-built frames, odd rows included.  All rows are made
+up for the test."""
 
 from __future__ import annotations
 
