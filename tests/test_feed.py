@@ -176,3 +176,43 @@ def test_incremental_feed_load_equals_snapshot(spark):
     loaded = feeds.incremental_feed_load(spark, data_dir("sf0.001"))
     snap = feeds.ingest_snapshot(spark, data_dir("sf0.001"))
     assert loaded.exceptAll(snap).count() == 0 and snap.exceptAll(loaded).count() == 0
+
+
+def _encode(fields):
+    out = []
+    for f in fields:
+        if f is None:
+            out.append("")
+        elif f == "" or any(c in f for c in ',"') or f != f.strip():
+            out.append('"' + f.replace('"', '""') + '"')
+        else:
+            out.append(f)
+    return ",".join(out)
+
+
+def test_tokenizer_round_trips_random_fields(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from delayscope.functions.csv import csv_fields
+
+    rng = random.Random(17)
+    alphabet = ['a', 'B', '7', ' ', ',', '"', "'", '(', ')', '-', '–', 'é']
+    rows, expected = [], []
+    for i in range(400):
+        fields = []
+        for _ in range(rng.randint(1, 8)):
+            kind = rng.random()
+            if kind < 0.15:
+                fields.append(None)
+            elif kind < 0.2:
+                fields.append("")
+            else:
+                fields.append("".join(rng.choice(alphabet) for _ in range(rng.randint(1, 6))))
+        rows.append((i, _encode(fields)))
+        expected.append(fields)
+    df = spark.createDataFrame(rows, "i int, line string").select("i", csv_fields(F.col("line")).alias("f"))
+    got = {r["i"]: r["f"] for r in df.collect()}
+    for i, fields in enumerate(expected):
+        assert got[i] == fields, (rows[i][1], got[i], fields)
