@@ -352,6 +352,28 @@ def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.make_date((F.col("_last") / 12).cast("int") + 2000, (F.col("_last") % 12).cast("int") + 1, F.lit(1)).alias("last_month"),
     )
 
+def company_route_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough, school year and normalised company: incidents, distinct
+    routes with incidents, and the company's share of the borough's distinct
+    routes that school year (a route served by two companies counts for
+    both).  Distinct routes come from (borough, year, company, route) and
+    (borough, year, route) groupings, never from gathered route lists."""
+    cleaned = incident_rows(spark, data_dir)
+    pairs = cleaned.groupBy("borough", "school_year", "company_norm", "route").agg(F.count(F.lit(1)).alias("_n"))
+    per_company = pairs.groupBy("borough", "school_year", "company_norm").agg(
+        F.sum("_n").alias("incidents"), F.count(F.lit(1)).alias("routes")
+    )
+    per_year = cleaned.groupBy("borough", "school_year").agg(F.count_distinct("route").alias("_all_routes"))
+    joined = per_company.join(per_year, ["borough", "school_year"])
+    return joined.select(
+        "borough",
+        "school_year",
+        "company_norm",
+        F.col("incidents").cast("bigint"),
+        "routes",
+        (F.col("routes") / F.col("_all_routes")).alias("route_share"),
+    )
+
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
 _TIMED_SQL = f"SELECT * FROM ({CLEANED_SQL}) AS cleaned WHERE occurred_at IS NOT NULL"
@@ -536,3 +558,12 @@ SELECT route, n AS incidents,
        make_date(CAST(floor(hi / 12) AS INTEGER) + 2000, CAST(hi % 12 AS INTEGER) + 1, 1) AS last_month
 FROM s
 """
+
+COMPANY_ROUTE_SHARE_BY_YEAR_SQL = f"""
+WITH c AS ({CLEANED_SQL})
+SELECT c.borough, c.school_year, c.company_norm, count(*) AS incidents, count(DISTINCT c.route) AS routes,
+       count(DISTINCT c.route) / max(y.all_routes) AS route_share
+FROM c JOIN (SELECT borough, school_year, count(DISTINCT route) AS all_routes FROM c GROUP BY 1, 2) y
+  ON c.borough = y.borough AND c.school_year = y.school_year
+GROUP BY c.borough, c.school_year, c.company_norm
+"""

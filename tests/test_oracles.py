@@ -71,6 +71,7 @@ CASES = {
     "stream_merge_updates": (streaming.stream_merge_updates, streaming.STREAM_MERGE_UPDATES_SQL),
     "bus_breakdown_intervals": (analysis.bus_breakdown_intervals, analysis.BUS_BREAKDOWN_INTERVALS_SQL),
     "route_delay_trend": (analysis.route_delay_trend, analysis.ROUTE_DELAY_TREND_SQL),
+    "company_route_share_by_year": (analysis.company_route_share_by_year, analysis.COMPANY_ROUTE_SHARE_BY_YEAR_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
