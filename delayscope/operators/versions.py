@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,16 +12,16 @@ def latest_versions(df: DataFrame, key: str | Sequence[str], version: str) -> Da
     """The row with the greatest ``version`` for each ``key`` (a column or a
     list of columns).
 
-    ``max_by`` over a struct of the row is an ordinary aggregate: each task
-    keeps one candidate per key before the shuffle, so copies and old
-    versions met in the same task never cross the network.  Rows sharing key
-    and version must be identical (they are copies), so which of them wins
-    does not matter.
+    A first-row filter over a window per key: Spark keeps only the first row
+    per key within each task before the shuffle, so copies and old versions
+    met in the same task never cross the network, and after the shuffle each
+    key's few rows are sorted once.  Rows sharing key and version must be
+    identical (they are copies), so which of them wins does not matter.
     """
-    cols = df.columns
     keys = [key] if isinstance(key, str) else list(key)
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-    return best.select([F.col(f"_row.{c}").alias(c) for c in cols])
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    ranked = df.withColumn("_version_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_version_rank") == 1).drop("_version_rank")
 
 
 def duplicate_audit(df: DataFrame, key: str, version: str) -> DataFrame:
