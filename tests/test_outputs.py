@@ -108,3 +108,11 @@ def test_model_job_stores_all_outputs(spark, work_dir):
     assert spark.read.parquet(f"{work_dir}/grid").count() == 4
     assert spark.read.parquet(f"{work_dir}/importance").count() == 4
     assert spark.read.parquet(f"{work_dir}/predictions").count() == row["test_rows"]
+
+
+def test_command_line_runs_a_job(spark, work_dir):
+    from delayscope.__main__ import main
+    from delayscope.sources.csvfiles import read_csv
+
+    main(["profile", data_dir("sf0.001"), f"{work_dir}/profile"])
+    assert read_csv(spark, f"{work_dir}/profile/profiling_stats").count() == 1
