@@ -134,3 +134,20 @@ def _minutes(text):
 def test_delay_minutes_by_unit_matches_rule(spark, scale):
     for r in analysis.delay_minutes_table(spark, data_dir(scale)).collect():
         assert r["minutes"] == _minutes(r["delay_raw"]), r["delay_raw"]
+
+
+def test_delay_minutes_by_unit_on_random_texts(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from delayscope.functions.delay import delay_minutes_by_unit
+
+    rng = random.Random(23)
+    pieces = ["1", "2", "15", "30", "0", "1.5", "1/2", "3/4", "45", " ", "  ", "-", "–", " - ", "min", "mins", "m",
+              "minutes", "h", "hr", "hrs", "hour", "hours", "late", "approx ", "MIN", "Hr", "x", "(", ")", "/", "."]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 6))) for _ in range(1500)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["m"] for r in df.select("i", delay_minutes_by_unit(F.col("t")).alias("m")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _minutes(t), repr(t)
