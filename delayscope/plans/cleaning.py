@@ -315,7 +315,7 @@ UNION ALL SELECT 6, 'encoded', count(*) FILTER (WHERE delay_parsed) FROM flags
 """
 
 QUARANTINE_SQL = r"""
-SELECT report_id, updated_at,
+SELECT report_id, timezone('UTC', updated_at) AS updated_at,
   CASE
     WHEN school_year IS NULL OR route IS NULL OR reason IS NULL OR occurred_raw IS NULL OR borough IS NULL
          OR company IS NULL OR delay_raw IS NULL OR students IS NULL THEN 'missing_field'

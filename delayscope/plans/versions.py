@@ -130,17 +130,24 @@ def notification_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
-CURRENT_REPORTS_SQL = """
+# Report times are instants; outputs show them as UTC wall-clock time, as a
+# UTC Spark session does, whatever DuckDB's own time zone.
+LATEST_VERSIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY updated_at DESC) AS rn FROM delay_reports
 ) WHERE rn = 1
 """
 
+CURRENT_REPORTS_SQL = f"""
+SELECT * REPLACE (timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at)
+FROM ({LATEST_VERSIONS_SQL}) AS latest
+"""
+
 DUPLICATE_REPORT_AUDIT_SQL = """
 WITH whole AS (SELECT report_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM delay_reports) GROUP BY report_id)
 SELECT r.report_id, count(*) AS rows, count(DISTINCT r.updated_at) AS versions,
        count(*) - max(w.distinct_rows) AS exact_copies,
-       min(r.updated_at) AS first_updated_at, max(r.updated_at) AS last_updated_at
+       timezone('UTC', min(r.updated_at)) AS first_updated_at, timezone('UTC', max(r.updated_at)) AS last_updated_at
 FROM delay_reports r JOIN whole w USING (report_id)
 GROUP BY r.report_id HAVING count(*) > 1
 """
@@ -148,7 +155,7 @@ GROUP BY r.report_id HAVING count(*) > 1
 # Corrections that take effect: later than the stored row, the first at each
 # time, and nothing after the report's first delete.
 MERGE_REPORT_UPDATES_SQL = f"""
-WITH cur AS ({CURRENT_REPORTS_SQL}),
+WITH cur AS ({LATEST_VERSIONS_SQL}),
 cand AS (
   SELECT u.* FROM report_updates u JOIN cur c ON u.report_id = c.report_id WHERE u.updated_at > c.updated_at
 ),
@@ -166,9 +173,10 @@ net AS (
   FROM firsts GROUP BY report_id
 )
 SELECT c.report_id, c.school_year, c.run_type, c.bus_no, c.route, coalesce(n.n_reason, c.reason) AS reason,
-       c.schools_serviced, c.occurred_raw, c.created_at, c.borough, c.company,
+       c.schools_serviced, c.occurred_raw, timezone('UTC', c.created_at) AS created_at, c.borough, c.company,
        coalesce(n.n_delay_raw, c.delay_raw) AS delay_raw, coalesce(n.n_students, c.students) AS students,
-       c.notified_schools, c.notified_parents, c.breakdown_or_late, coalesce(n.n_updated_at, c.updated_at) AS updated_at
+       c.notified_schools, c.notified_parents, c.breakdown_or_late,
+       timezone('UTC', coalesce(n.n_updated_at, c.updated_at)) AS updated_at
 FROM cur c LEFT JOIN net n USING (report_id)
 WHERE c.report_id NOT IN (SELECT report_id FROM deleted)
 """
@@ -177,10 +185,10 @@ SCHOOL_INCIDENT_COUNTS_SQL = f"""
 WITH s AS (
   SELECT unnest(list_distinct(list_filter(list_transform(string_split(schools_serviced, ','), lambda x: trim(x)), lambda x: x <> ''))) AS school,
          report_id, route, created_at
-  FROM ({CURRENT_REPORTS_SQL}) AS cur
+  FROM ({LATEST_VERSIONS_SQL}) AS cur
 )
-SELECT school, count(*) AS reports, count(DISTINCT route) AS routes, min(created_at) AS first_created,
-       max(created_at) AS last_created
+SELECT school, count(*) AS reports, count(DISTINCT route) AS routes, timezone('UTC', min(created_at)) AS first_created,
+       timezone('UTC', max(created_at)) AS last_created
 FROM s GROUP BY school
 """
 

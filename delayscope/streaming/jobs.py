@@ -272,10 +272,13 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of what the jobs return once the stream has caught up
 # (see plans.cleaning).
 
-STREAM_REPORT_DEDUP_SQL = "SELECT DISTINCT * FROM delay_reports"
+STREAM_REPORT_DEDUP_SQL = """
+SELECT DISTINCT * REPLACE (timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at)
+FROM delay_reports
+"""
 
 STREAM_LATE_ARRIVALS_SQL = r"""
-SELECT DISTINCT report_id, updated_at, occurred_at, created_at,
+SELECT DISTINCT report_id, timezone('UTC', updated_at) AS updated_at, occurred_at, timezone('UTC', created_at) AS created_at,
        (epoch_us(created_at) - epoch_us(occurred_at)) / 3600000000.0 AS lag_hours
 FROM (
   SELECT report_id, updated_at, created_at,

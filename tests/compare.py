@@ -13,9 +13,10 @@ TABLES = ("delay_reports", "report_updates", "feed_lines")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the tables of ``data_dir`` as views."""
+    """A DuckDB connection with the tables of ``data_dir`` as views.  Its time
+    zone is deliberately not UTC: the statements must not depend on it."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
