@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from delayscope.functions.time import parse_event_time
-from delayscope.operators.versions import latest_versions
+from delayscope.operators.versions import apply_corrections, latest_versions
 from delayscope.plans.cleaning import PREPARED_SQL, clean_incidents, prepare_incidents
-from delayscope.operators.versions import apply_corrections
 from delayscope.plans.versions import MERGE_REPORT_UPDATES_SQL, replace_table, store_current_reports
 from delayscope.session import load_table, new_work_dir, use_feed_time_zone
 
@@ -88,7 +87,9 @@ def _changelog(sink: str):
 
 
 def read_changelog(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The latest emitted row of every key in a changelog sink."""
+    """The latest emitted row of every key in a changelog sink.  The log keeps
+    every batch's changed rows; a long-running stream's readers can keep the
+    result of this function as a table and read only newer batches."""
     log = spark.read.parquet(sink)
     return latest_versions(log, keys, "batch").drop("batch")
 
