@@ -72,7 +72,13 @@ RAW_TABLE_TYPES = {c: {"report_id": "bigint", "students": "int"}.get(c, "string"
 def tokenized_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines with their fields and their file's header fields."""
     present = lines.where(F.col("line") != "")
-    headers = present.where(F.col("line_no") == 1).select("file_name", csv_fields("line").alias("_header"))
+    # One header per file even if a copy of line 1 was stored twice, so no
+    # data line is joined twice.
+    headers = (
+        present.where(F.col("line_no") == 1)
+        .dropDuplicates(["file_name"])
+        .select("file_name", csv_fields("line").alias("_header"))
+    )
     data = present.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "line", csv_fields("line").alias("_fields")
     )
