@@ -14,6 +14,7 @@ from delayscope.session import load_table
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows of the cleaned table with their side of the keyed split."""
     return with_side(feature_rows(cleaned_reports(spark, data_dir)))
 
 
@@ -29,6 +30,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, data_dir: str):
+    """Training and held-out feature rows."""
     rows = features_of(spark, data_dir)
     return rows.where(F.col("side") == "train").drop("side"), rows.where(F.col("side") == "test").drop("side")
 
@@ -41,6 +43,8 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grid_frame(spark: SparkSession, results, metric: str) -> DataFrame:
+    """The grid results (four small rows from the fits) as a frame, the lowest
+    score marked best."""
     best = min(results, key=lambda r: r.score)
     schema = StructType(
         [
@@ -54,6 +58,8 @@ def _grid_frame(spark: SparkSession, results, metric: str) -> DataFrame:
 
 
 def tuned_forest(spark: SparkSession, data_dir: str):
+    """The cross-validated forest refitted on the training side, and the grid
+    results."""
     train, _ = _sides(spark, data_dir)
     return rf.cross_validate(train)
 
@@ -68,9 +74,7 @@ def delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows scored by the cross-validated forest."""
     train, test = _sides(spark, data_dir)
     best, _ = rf.cross_validate(train)
-    return rf.score(best, test).select(
-        "report_id", *FEATURES, LABEL, "prediction"
-    )
+    return rf.score(best, test).select("report_id", *FEATURES, LABEL, "prediction")
 
 
 def prediction_errors(scored: DataFrame, train: DataFrame) -> DataFrame:
