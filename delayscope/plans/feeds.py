@@ -71,20 +71,23 @@ def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export files year by year into a fresh raw report table, as
-    they would arrive, and return the loaded table.
+    """Load the export files in three arrivals into a fresh raw report table
+    and return the loaded table.
 
-    Each yearly load is an independent run of the loader; files already
-    loaded are skipped, so the result equals the snapshot whatever the
-    batching.
+    The years the files cover are cut into three runs of whole years; each
+    run of the loader takes the files up to its last year that are not loaded
+    yet, and a final run takes whatever is left.  Files already loaded are
+    skipped, so the result equals the snapshot whatever the batching.
     """
     lines = load_table(spark, data_dir, "feed_lines")
     table_dir = new_work_dir(spark, "raw_reports")
-    year = F.substring(F.regexp_extract("file_name", r"(\d{8})", 1), 1, 4)
+    year = F.substring(F.regexp_extract("file_name", r"(\d{8})", 1), 1, 4).try_cast("int")
     span = lines.agg(F.min(year).alias("lo"), F.max(year).alias("hi")).first()
     if span["lo"] is not None:
-        for y in range(int(span["lo"]), int(span["hi"]) + 1):
-            load_new_files(spark, lines, table_dir, types=feed.RAW_TABLE_TYPES, upto_file=f"bus_delays_{y}1231_999")
-        # A final run picks up any file whose name does not follow the pattern.
-        load_new_files(spark, lines, table_dir, types=feed.RAW_TABLE_TYPES)
+        lo, hi = span["lo"], span["hi"]
+        cuts = sorted({lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3})
+        for last_year in cuts:
+            load_new_files(spark, lines, table_dir, types=feed.RAW_TABLE_TYPES, upto_file=f"bus_delays_{last_year}1231_999")
+    # A final run picks up the remaining files, whatever their names.
+    load_new_files(spark, lines, table_dir, types=feed.RAW_TABLE_TYPES)
     return loaded_table(spark, table_dir)

@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.sources.feed import FEED_COLUMNS, SOURCE_COLUMNS, apply_types, parse_feed
+from delayscope.sources.feed import FEED_COLUMNS, RAW_TABLE_TYPES, SOURCE_COLUMNS, apply_types, parse_feed
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -74,8 +74,12 @@ def load_new_files(
 
 
 def loaded_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The rows of every recorded load, in the raw report table's columns."""
+    """The rows of every recorded load, in the raw report table's columns;
+    empty, with the stored table's types, before the first load."""
     manifest = _manifest(spark, table_dir)
+    if manifest is None:
+        columns = [("file_name", "string"), ("line_no", "bigint")] + list(RAW_TABLE_TYPES.items())
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns))
     data = spark.read.parquet(f"{table_dir}/data")
-    committed = data.join(manifest.select("batch").distinct(), "batch", "left_semi") if manifest is not None else data.limit(0)
+    committed = data.join(manifest.select("batch").distinct(), "batch", "left_semi")
     return committed.select(*SOURCE_COLUMNS, *FEED_COLUMNS)

@@ -216,3 +216,9 @@ def test_tokenizer_round_trips_random_fields(spark):
     got = {r["i"]: r["f"] for r in df.collect()}
     for i, fields in enumerate(expected):
         assert got[i] == fields, (rows[i][1], got[i], fields)
+
+
+def test_loaded_table_is_empty_before_any_load(spark, work_dir):
+    empty = loaded_table(spark, f"{work_dir}/never_loaded")
+    assert empty.count() == 0
+    assert empty.columns == ["file_name", "line_no", *FEED_COLUMNS]
