@@ -108,9 +108,10 @@ def test_inferred_keeps_snapshot_types(spark):
     assert snap.join(kept, ["file_name", "line_no"], "left_anti").count() == 0
 
 
-def test_typed_binds_by_position(spark):
-    df = feeds.csv_typed(spark, data_dir("sf0.01"))
-    lines = pd.read_parquet(f"{data_dir('sf0.01')}/feed_lines.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_typed_binds_by_position(spark, scale):
+    df = feeds.csv_typed(spark, data_dir(scale))
+    lines = pd.read_parquet(f"{data_dir(scale)}/feed_lines.parquet")
     body = lines[(lines.line_no > 1) & (lines.line != "")]
     rows = {(r["file_name"], r["line_no"]): r for r in df.collect()}
     assert len(rows) == len(body)
@@ -136,8 +137,9 @@ def test_partial_schema_nulls_times(spark):
     assert df.where("report_id IS NOT NULL").count() > 0
 
 
-def test_header_check_counts(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_header_check_counts(spark, scale):
+    folder = data_dir(scale)
     df = feeds.feed_header_check(spark, folder)
     lines = pd.read_parquet(f"{folder}/feed_lines.parquet").sort_values(["file_name", "line_no"])
     got = {r["file_name"]: r for r in df.collect()}
