@@ -109,25 +109,39 @@ def cleaned_stream(reports: DataFrame) -> DataFrame:
     return prepare_incidents(reports)
 
 
-def start_daily_borough_windows(
-    reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False, late_limit: str | None = None
+def start_daily_windows(
+    reports: DataFrame,
+    key: str,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    late_limit: str | None = None,
 ) -> StreamingQuery:
-    """Per borough and calendar day of the incident: incidents and mean delay.
+    """Per value of ``key`` (a column of the cleaned rows) and calendar day of
+    the incident: incidents and mean delay.
 
     By default no watermark: a report filed months late still updates its own
-    day.  The state holds one entry per borough and day, which stays small;
-    ``late_limit`` bounds it further when filings have a known maximum lag.
+    day.  The state holds one entry per key and day; ``late_limit`` bounds it
+    when filings have a known maximum lag.
     """
     timed = _bounded(cleaned_stream(reports).where(F.col("occurred_at").isNotNull()), late_limit)
-    daily = timed.groupBy("borough", F.window("occurred_at", "1 day").alias("w")).agg(
+    daily = timed.groupBy(key, F.window("occurred_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("incidents"), F.avg("delay_min").alias("average_delay")
     )
     out = daily.select(
-        "borough", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "incidents", "average_delay"
+        key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "incidents", "average_delay"
     )
     return _update(out, sink, checkpoint, available_now)
 
 
+def start_daily_borough_windows(
+    reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False, late_limit: str | None = None
+) -> StreamingQuery:
+    """Per borough and calendar day of the incident: incidents and mean delay
+    (see :func:`start_daily_windows`)."""
+    return start_daily_windows(reports, "borough", sink, checkpoint, available_now, late_limit)
+
+
 def start_route_hour_alerts(
     reports: DataFrame,
     sink: str,
@@ -227,6 +241,17 @@ def stream_daily_borough_windows(spark: SparkSession, data_dir: str) -> DataFram
     return read_changelog(spark, f"{work}/sink", ["borough", "window_start"])
 
 
+def stream_company_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily incidents and mean delay per normalised company, from the stream."""
+    work = new_work_dir(spark, "stream_company_days")
+    run_until_caught_up(
+        start_daily_windows(
+            table_stream(spark, data_dir, "delay_reports"), "company_norm", f"{work}/sink", f"{work}/checkpoint", True
+        )
+    )
+    return read_changelog(spark, f"{work}/sink", ["company_norm", "window_start"])
+
+
 def stream_route_hour_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes and clock hours with five or more incidents, from the stream."""
     work = new_work_dir(spark, "stream_route_alerts")
@@ -303,3 +328,10 @@ HAVING count(*) >= 5
 """
 
 STREAM_MERGE_UPDATES_SQL = MERGE_REPORT_UPDATES_SQL
+
+STREAM_COMPANY_DAILY_COUNTS_SQL = f"""
+SELECT company_norm, date_trunc('day', occurred_at) AS window_start,
+       date_trunc('day', occurred_at) + INTERVAL 1 DAY AS window_end,
+       count(*) AS incidents, avg(delay_min) AS average_delay
+FROM ({PREPARED_SQL}) AS p WHERE occurred_at IS NOT NULL GROUP BY company_norm, date_trunc('day', occurred_at)
+"""

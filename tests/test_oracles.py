@@ -72,6 +72,7 @@ CASES = {
     "bus_breakdown_intervals": (analysis.bus_breakdown_intervals, analysis.BUS_BREAKDOWN_INTERVALS_SQL),
     "route_delay_trend": (analysis.route_delay_trend, analysis.ROUTE_DELAY_TREND_SQL),
     "company_route_share_by_year": (analysis.company_route_share_by_year, analysis.COMPANY_ROUTE_SHARE_BY_YEAR_SQL),
+    "stream_company_daily_counts": (streaming.stream_company_daily_counts, streaming.STREAM_COMPANY_DAILY_COUNTS_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
