@@ -323,15 +323,20 @@ def bus_breakdown_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route: the least-squares slope of delay minutes against incident
-    month, in minutes per year, from one aggregate of sums per route.
-
-    Months are counted from January 2000 so the sums stay exact in doubles at
-    any row count; the slope is NULL when all of a route's incidents fall in
-    one month.
+    month, in minutes per year, and its standard error.
+
+    The line comes from one aggregate of sums per route (months counted from
+    January 2000, so the sums stay small).  The residual sum of squares is
+    then summed over the rows against each route's line, rather than derived
+    from the sums, so a perfect fit has a standard error of exactly zero;
+    the per-route table is checkpointed and joined back.  The slope is NULL
+    when all of a route's incidents fall in one month, and its standard error
+    also needs three or more incidents.
     """
     timed = _timed(spark, data_dir)
     x = (F.year("occurred_at") - 2000) * 12 + F.month("occurred_at") - 1
-    per_route = timed.select("route", x.cast("double").alias("x"), F.col("delay_min").alias("y")).groupBy("route").agg(
+    points = timed.select("route", x.cast("double").alias("x"), F.col("delay_min").alias("y"))
+    per_route = points.groupBy("route").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
@@ -342,16 +347,32 @@ def route_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n = F.col("incidents")
     denominator = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator
-    return per_route.select(
+    slope = F.when(denominator > 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator)
+    lines = materialize(
+        per_route.withColumn("_b", slope).withColumn("_a", (F.col("sy") - F.col("_b") * F.col("sx")) / n)
+    )
+    residual = F.col("y") - F.col("_a") - F.col("_b") * F.col("x")
+    sse = (
+        points.join(lines.where((n > 2) & F.col("_b").isNotNull()).select("route", "_a", "_b"), "route")
+        .groupBy("route")
+        .agg(F.sum(residual * residual).alias("_sse"))
+    )
+    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    return lines.join(sse, "route", "left").select(
         "route",
         "incidents",
-        F.when(denominator > 0, slope * 12.0).alias("slope_per_year"),
+        (F.col("_b") * 12.0).alias("slope_per_year"),
+        (F.sqrt(F.col("_sse") / (n - 2) / sxx_c) * 12.0).alias("slope_std_error"),
         (F.col("sy") / n).alias("average_delay"),
-        F.make_date((F.col("_first") / 12).cast("int") + 2000, (F.col("_first") % 12).cast("int") + 1, F.lit(1)).alias("first_month"),
-        F.make_date((F.col("_last") / 12).cast("int") + 2000, (F.col("_last") % 12).cast("int") + 1, F.lit(1)).alias("last_month"),
+        F.make_date((F.col("_first") / 12).cast("int") + 2000, (F.col("_first") % 12).cast("int") + 1, F.lit(1)).alias(
+            "first_month"
+        ),
+        F.make_date((F.col("_last") / 12).cast("int") + 2000, (F.col("_last") % 12).cast("int") + 1, F.lit(1)).alias(
+            "last_month"
+        ),
     )
 
+
 def company_route_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borough, school year and normalised company: incidents, distinct
     routes with incidents, and the company's share of the borough's distinct
@@ -550,13 +571,21 @@ ROUTE_DELAY_TREND_SQL = f"""
 WITH t AS (SELECT route, CAST((year(occurred_at) - 2000) * 12 + month(occurred_at) - 1 AS DOUBLE) AS x, delay_min AS y
            FROM ({_TIMED_SQL}) AS timed),
 s AS (SELECT route, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * y) AS sxy, sum(x * x) AS sxx,
-             min(x) AS lo, max(x) AS hi FROM t GROUP BY route)
+             min(x) AS lo, max(x) AS hi FROM t GROUP BY route),
+f AS (SELECT route, x, y, count(*) OVER (PARTITION BY route) AS n,
+             regr_slope(y, x) OVER (PARTITION BY route) AS b,
+             regr_intercept(y, x) OVER (PARTITION BY route) AS a,
+             var_pop(x) OVER (PARTITION BY route) * count(*) OVER (PARTITION BY route) AS sxx_c
+      FROM t),
+e AS (SELECT route, sqrt(sum((y - a - b * x) * (y - a - b * x)) / (max(n) - 2) / max(sxx_c)) * 12.0 AS se
+      FROM f WHERE n > 2 AND sxx_c > 0 GROUP BY route)
 SELECT route, n AS incidents,
        CASE WHEN n * sxx - sx * sx > 0 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) * 12.0 END AS slope_per_year,
+       e.se AS slope_std_error,
        sy / n AS average_delay,
        make_date(CAST(floor(lo / 12) AS INTEGER) + 2000, CAST(lo % 12 AS INTEGER) + 1, 1) AS first_month,
        make_date(CAST(floor(hi / 12) AS INTEGER) + 2000, CAST(hi % 12 AS INTEGER) + 1, 1) AS last_month
-FROM s
+FROM s LEFT JOIN e USING (route)
 """
 
 COMPANY_ROUTE_SHARE_BY_YEAR_SQL = f"""
