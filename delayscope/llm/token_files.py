@@ -9,8 +9,10 @@ and a checksum guards the ids.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -119,12 +121,18 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        #: Ids that end a word; empty if the vocabulary doesn't mark them.
+        self.word_ends = np.zeros(self.tokenizer.get_vocab_size() if suffix else 0, dtype=bool)
+        if suffix:
+            self.word_ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[int, bytes] = {}
         self.most_words = most_words
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each run of texts: its first row, the ids, and the bounds of
-        every text's ids."""
+        """For each run of texts: its first row, the ids (as ``self.type``),
+        and the bounds of every text's ids."""
         for first, data, offsets in text_blocks(texts):
             if b"<|" not in data.tobytes():  # special tokens are written in lower case only
                 data = LOWER[data]
@@ -136,13 +144,33 @@ class WordTokenizer:
             missing = [i for i, piece in enumerate(pieces) if piece is None]
             raw = data.tobytes()
             strings = [raw[starts[at[i]] : ends[at[i]]].decode() for i in missing]
-            for i, encoding in zip(missing, self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                pieces[i] = self.known[int(hashes[i])] = np.array(encoding.ids, dtype=np.uint32).tobytes()
-            sizes = np.array([len(p) for p in pieces], dtype=np.int64) // 4
-            flat, begin = np.frombuffer(b"".join(pieces), dtype=np.uint32), np.r_[0, np.cumsum(sizes)]
-            lengths = sizes[word]
-            upto = np.r_[0, np.cumsum(lengths)]
-            yield first, flat[np.repeat(begin[word] - upto[:-1], lengths) + np.arange(upto[-1])], upto[bounds]
+            for i, piece in zip(missing, self._encode_words(strings)):
+                pieces[i] = self.known[int(hashes[i])] = piece
+            sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // self.type.itemsize
+            ids = np.frombuffer(b"".join(map(pieces.__getitem__, word.tolist())), dtype=self.type)
+            yield first, ids, np.r_[0, np.cumsum(sizes[word])][bounds]
+
+
+    def _encode_words(self, words: list[str], together: int = 500) -> list[bytes]:
+        """Ids of each word.  Words of plain letters are one piece each, so many
+        are encoded as one text and cut where a word ends."""
+        pieces: list[bytes] = [b""] * len(words)
+        plain = [i for i, w in enumerate(words) if w.isascii() and w.isalpha() and w.islower()] if len(self.word_ends) else []
+        runs = [plain[i : i + together] for i in range(0, len(plain), together)]
+        for run, encoding in zip(runs, self._encode([" ".join(map(words.__getitem__, run)) for run in runs])):
+            ids = np.array(encoding.ids, dtype=self.type)
+            cuts = (np.flatnonzero(self.word_ends[ids]) + 1) * self.type.itemsize
+            raw = ids.tobytes()
+            for i, a, b in zip(run, [0, *cuts[:-1].tolist()], cuts.tolist(), strict=True):
+                pieces[i] = raw[a:b]
+        done = set(plain)
+        others = [i for i in range(len(words)) if i not in done]
+        for i, encoding in zip(others, self._encode([words[i] for i in others])):
+            pieces[i] = array(self.type.char, encoding.ids).tobytes()
+        return pieces
+
+    def _encode(self, texts: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 def _closing_marks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -164,27 +192,34 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def id_type(tokenizer_path: str) -> np.dtype:
+    """16-bit integers if the vocabulary fits them, else 32-bit ones."""
+    return _tokenizer(tokenizer_path).type
+
+
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id, ids``: little-endian 32-bit ids of each whole text and the end
-    id; 16-bit if the vocabulary allows is left to compression on disk."""
+    """``doc_id, ids``: the ids of each whole text and the end id, as
+    little-endian integers of ``id_type(tokenizer_path)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for first, ids, bounds in _tokenizer(tokenizer_path).encode(batch.column("text")):
-                rows = [np.append(ids[a:b], np.uint32(end_id)).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+                raw, size = ids.tobytes(), ids.itemsize
+                end = np.array(end_id, dtype=ids.dtype).tobytes()
+                rows = [raw[size * a : size * b] + end for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([doc_ids.slice(first, len(rows)), pa.array(rows, pa.binary())], names=["doc_id", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def id_counts(tokens: DataFrame) -> np.ndarray:
+def id_counts(tokens: DataFrame, kind: np.dtype) -> np.ndarray:
     """How often every id occurs in ``tokens (ids)``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype=np.uint32))
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), dtype=kind))
             if len(found) > len(counts):
                 counts, found = found, counts
             counts[: len(found)] += found
@@ -210,7 +245,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     spark = documents.sparkSession
     tokenize(documents, tokenizer_path, end_id).write.option("compression", "zstd").parquet(f"{folder}/ids")
     tokens = spark.read.parquet(f"{folder}/ids")
-    counts = id_counts(tokens)
+    kind = id_type(tokenizer_path)
+    counts = id_counts(tokens, kind)
     spark.createDataFrame(pa.table({"n": counts})).coalesce(1).write.parquet(f"{folder}/counts")
     table = spark.sparkContext.broadcast(FrequencyTable.from_counts(counts))
 
@@ -221,9 +257,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
         held = 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), dtype=np.uint32)
+            ids = np.frombuffer(b"".join(texts), dtype=kind).astype(np.uint32)
             stream, checkpoints = encode_block(ids, table.value)
-            lengths = np.array([len(t) // 4 for t in texts], dtype=np.int64)
+            lengths = np.array([len(t) // kind.itemsize for t in texts], dtype=np.int64)
             row = [part, done, np.array(doc_ids, dtype=np.int64).tobytes(), lengths.tobytes(), len(ids), stream, checkpoints, zlib.crc32(ids.tobytes())]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _BLOCK_TYPES)], names=_BLOCK_NAMES)
 
@@ -231,7 +267,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // kind.itemsize
                 if held >= BLOCK_TOKENS:
                     yield block()
                     done, held = done + held, 0
