@@ -64,28 +64,56 @@ def anchored_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tup
     return at, size, text[first], span_hashes(sums, anchor, anchor + ANCHOR_BYTES), whole
 
 
+def earliest_of_equals(keys: np.ndarray, doc_id: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each segment is the first with its key by document and place."""
+    place = np.arange(len(keys))
+    if (np.diff(doc_id) < 0).any():
+        place[np.lexsort((at, doc_id))] = np.arange(len(keys))
+    order = np.argsort(keys)
+    runs = np.flatnonzero(np.r_[True, keys[order[1:]] != keys[order[:-1]]])
+    first = np.zeros(len(keys), dtype=bool)
+    first[place.argsort()[np.minimum.reduceat(place[order], runs)]] = True
+    return first
+
+
 _SEGMENT = "anchor long, whole long, doc_id long, at int, size int"
 
 
 def _segments(documents: DataFrame, length: int) -> DataFrame:
+    """All segments of the texts.  ``group`` is what has to meet in one task:
+    the anchor, or anything at all for a segment that an equal one precedes
+    within the same few texts (``again``) and that is therefore a repeat."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column("doc_id").to_numpy()
             for first, data, offsets in text_blocks(batch.column("text")):
                 at, size, text, anchor, whole = anchored_segments(data, offsets, length)
-                columns = [anchor.view(np.int64), whole.view(np.int64), doc_ids[first + text], (at - offsets[text]).astype(np.int32), size.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "whole", "doc_id", "at", "size"])
+                if not len(at):
+                    continue
+                doc_id, at = doc_ids[first + text], at - offsets[text]
+                again = ~earliest_of_equals(anchor * np.uint64(31) + whole, doc_id, at)
+                group = np.where(again, whole + (doc_id * 31 + at).astype(np.uint64), anchor)
+                columns = [anchor.view(np.int64), whole.view(np.int64), doc_id, at.astype(np.int32), size.astype(np.int32), again, group.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "whole", "doc_id", "at", "size", "again", "group"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, _SEGMENT)
+    return documents.select("doc_id", "text").mapInArrow(run, f"{_SEGMENT}, again boolean, group long")
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From segments sorted by anchor, whole and place: all but the first of
-    equal segments are repeats; first ones are open if their anchor has others.
+    """From segments sorted by anchor, whole and place, known repeats before
+    the others: all but the first of equal segments are repeats; first ones are
+    open if their anchor has others.
     Keeps one row, not a group: a first one is passed on as open once another
     segment with its anchor follows."""
     last: tuple | None = None  # anchor, whole and row of the latest first occurrence, and whether it went out
     for batch in batches:
+        known = int(np.count_nonzero(batch.column("again").to_numpy(zero_copy_only=False)))
+        batch = batch.select(["anchor", "whole", "doc_id", "at", "size"])
+        if known:
+            repeats = batch.slice(0, known)
+            yield pa.RecordBatch.from_arrays([*repeats.columns, pa.array(np.zeros(known, dtype=bool))], names=[*repeats.schema.names, "open"])
+            batch = batch.slice(known)
         if not len(batch):
             continue
         anchor, whole = batch.column("anchor").to_numpy(), batch.column("whole").to_numpy()
@@ -170,7 +198,7 @@ def repeated_strings(documents: DataFrame, length: int = 100, crowd: int = 20_00
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"strings must have {ANCHOR_BYTES} bytes or more")
-    sorted_segments = _segments(documents, length).repartition("anchor").sortWithinPartitions("anchor", "whole", "doc_id", "at")
+    sorted_segments = _segments(documents, length).repartition("group").sortWithinPartitions(F.desc("again"), "anchor", "whole", "doc_id", "at").drop("group")
     settled = materialize(sorted_segments.mapInArrow(_settle, f"{_SEGMENT}, open boolean"))
     undecided = settled.where("open").select("anchor", "doc_id", "at", "size")
     crowded = undecided.groupBy("anchor").count().where(F.col("count") > crowd).select(F.col("anchor").alias("_anchor"))
