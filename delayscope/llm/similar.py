@@ -11,6 +11,7 @@ reach the bound never meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ BAND = 1.5
 #: Documents whose overlaps one matrix product counts.
 BLOCK = 256
 
+#: Members of a part whose agreement is counted in one piece.
+CROWD = 2048
+
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distinct shingle hashes of each run of texts, ascending within a text,
@@ -54,73 +58,130 @@ def _set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes * np.uint64(0x9E3779B97F4A7C15))
 
 
-def part_keys(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of each set, and the set each belongs to.
+@dataclass(frozen=True)
+class Division:
+    """Sets of one run of texts dealt into parts, at one size level.
 
-    Two sets whose intersection is ``percent`` of their union or more have a
-    key in common.  A set of the larger one's size band differs from it in at
-    most ``most`` shingles; there are more parts than that.  Parts without
-    shingles are left out unless so many are empty that the sets might agree
-    in none but those.
+    ``sets`` are the sets divided, with their ``level`` and number of
+    ``parts``; ``owner, part, key`` describe each part that has shingles.
     """
+
+    sets: np.ndarray
+    level: np.ndarray
+    parts: np.ndarray
+    owner: np.ndarray
+    part: np.ndarray
+    key: np.ndarray
+
+
+def _may_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles that are in one of two linked sets only, at most, for the sum
+    of their sizes."""
+    return np.floor(sizes * (100 - percent) / (100 + percent) + 1e-9).astype(np.int64)
+
+
+def _part_key(level: np.ndarray, part: np.ndarray, sums: np.ndarray | int = 0) -> np.ndarray:
+    tag = part.astype(np.uint64) * np.uint64(0x9FB21C65) + level.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return mix(mix(tag) + np.asarray(sums, dtype=np.uint64))
+
+
+def divide(values: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[Division]:
+    """Deal each set's shingles into parts by hash.  Linked sets are divided
+    alike at the level of the larger one, so a set near the end of its level is
+    divided at the next one too.  There are more parts than shingles in which
+    two linked sets of a level differ."""
     sizes = np.diff(bounds)
-    share = (100 - percent) / (100 + percent)
-    keys, owners = [], []
     band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
     upper = np.ceil(BAND ** (band + 1) + 1e-6)
     for level, chosen in ((band, sizes > 0), (band + 1, (sizes > 0) & (sizes * 100 >= (upper - 1) * percent))):
-        largest = np.ceil(BAND ** (level + 1) + 1e-6)
-        most = np.floor(2 * largest * share).astype(np.int64)
+        most = _may_differ(2 * np.ceil(BAND ** (level + 1) + 1e-6), percent)
         parts = np.where(most > 0, most + 1 + most * 15 // 100, 1)
-        rows = np.flatnonzero(chosen)
         owner = np.repeat(np.arange(len(sizes)), np.where(chosen, sizes, 0))
-        inside = np.repeat(chosen, sizes)
-        used = values[inside]
+        used = values[np.repeat(chosen, sizes)]
         part = ((used >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]) if len(used) else np.zeros(0, dtype=np.int64)
-        if not len(new):
-            continue
-        sums = np.add.reduceat(mix(used ^ np.uint64(0xA24BAED4)), new)
-        tag = part[new].astype(np.uint64) * np.uint64(0x9FB21C65) + level[owner[new]].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        keys.append(mix(sums + mix(tag)))
-        owners.append(owner[new])
-        filled = np.bincount(owner[new], minlength=len(sizes))
-        for row in rows[(parts - filled >= parts - most)[rows]]:
-            a = np.searchsorted(owner[new], row)
-            empty = np.setdiff1d(np.arange(parts[row]), part[new][a : a + filled[row]]).astype(np.uint64)
-            keys.append(mix(mix(empty * np.uint64(0x9FB21C65) + level[row : row + 1].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))))
-            owners.append(np.full(len(empty), row))
-    if not keys:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-def _described(documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id, n_shingles, node``: equal sets are one node."""
+        if len(used):
+            new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
+            owner, part, sums = owner[new], part[new], np.add.reduceat(mix(used ^ np.uint64(0xA24BAED4)), new)
+            rows = np.flatnonzero(chosen)
+            yield Division(rows, level[rows], parts[rows], owner, part, _part_key(level[owner], part, sums))
+
+
+def part_keys(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the parts of each set, the set each belongs to and its level.
+
+    Two sets whose intersection is ``percent`` of their union or more have a
+    key in common.  Parts without shingles are left out unless so many are
+    empty that linked sets might agree in none but those.
+    """
+    keys, owners, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    level_of = np.zeros(len(bounds) - 1, dtype=np.int64)
+    for d in divide(values, bounds, percent):
+        level_of[d.sets] = d.level
+        keys.append(d.key)
+        owners.append(d.owner)
+        levels.append(level_of[d.owner])
+        empty = d.parts - np.bincount(d.owner, minlength=len(bounds) - 1)[d.sets]
+        agree = d.parts - _may_differ(2 * np.ceil(BAND ** (d.level + 1) + 1e-6), percent)
+        for i in np.flatnonzero(empty >= agree):
+            missing = np.setdiff1d(np.arange(d.parts[i]), d.part[d.owner == d.sets[i]])
+            level = np.full(len(missing), d.level[i])
+            keys.append(_part_key(level, missing))
+            owners.append(np.full(len(missing), d.sets[i]))
+            levels.append(level)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(levels)
+
+
+def _profiles(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[list[dict]]:
+    """For each set and level one byte of every part's key, to count parts in
+    which sets agree."""
+    found: list[list[dict]] = [[] for _ in range(len(bounds) - 1)]
+    for d in divide(values, bounds, percent):
+        begin = np.zeros(len(bounds), dtype=np.int64)
+        begin[d.sets] = np.cumsum(d.parts) - d.parts
+        flat = np.zeros(int(d.parts.sum()), dtype=np.uint8)
+        flat[begin[d.owner] + d.part] = d.key.astype(np.uint8)
+        raw = flat.tobytes()
+        for row, level, a, n in zip(d.sets.tolist(), d.level.tolist(), begin[d.sets].tolist(), d.parts.tolist()):
+            found[row].append({"level": level, "parts": raw[a : a + n]})
+    return found
+
+
+_PROFILES = pa.list_(pa.struct([("level", pa.int32()), ("parts", pa.binary())]))
+
+
+def _described(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, node, profiles``: equal sets are one node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, values, bounds in shingle_sets(batch.column("text"), length):
-                columns = [batch.column("doc_id").slice(first, len(bounds) - 1), pa.array(np.diff(bounds)), pa.array(_set_keys(values, bounds).view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node"])
+                columns = [
+                    batch.column("doc_id").slice(first, len(bounds) - 1),
+                    pa.array(np.diff(bounds)),
+                    pa.array(_set_keys(values, bounds).view(np.int64)),
+                    pa.array(_profiles(values, bounds, percent), _PROFILES),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "profiles"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, profiles array<struct<level:int,parts:binary>>")
 
 
 def _part_members(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """``part, node`` of every set, sent once for equal sets among a few texts."""
+    """``part, level, node`` of every set, sent once for equal sets among a few
+    texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, values, bounds in shingle_sets(batch.column("text"), length):
                 nodes = _set_keys(values, bounds)
-                parts, owner = part_keys(values, bounds, percent)
+                parts, owner, level = part_keys(values, bounds, percent)
                 once = np.zeros(len(nodes), dtype=bool)
                 once[np.unique(nodes, return_index=True)[1]] = True
                 sent = once[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(parts[sent].view(np.int64)), pa.array(nodes[owner[sent]].view(np.int64))], names=["part", "node"])
+                columns = parts[sent].view(np.int64), level[sent].astype(np.int32), nodes[owner[sent]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "level", "node"])
 
-    return documents.select("text").mapInArrow(run, "part long, node long")
+    return documents.select("text").mapInArrow(run, "part long, level int, node long")
 
 
 def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +192,7 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if not len(batch):
             continue
-        parts, nodes = batch.column("part").to_numpy(), batch.column("node").to_numpy()
+        parts, levels, nodes = (batch.column(c).to_numpy() for c in ("part", "level", "node"))
         new = np.r_[parts[0] != part, parts[1:] != parts[:-1]]
         fresh = new | np.r_[nodes[0] != before, nodes[1:] != nodes[:-1]]
         heads = np.flatnonzero(new)
@@ -143,8 +204,9 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if len(member) and group[0] == 0 and shown:
             first[0] = False
         told = member[first]
-        columns = np.r_[parts[member], parts[told]], np.r_[pivots[member], pivots[told]], np.r_[nodes[member], pivots[told]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "pivot", "node"])
+        rows = np.r_[member, told]
+        columns = parts[rows], levels[rows], pivots[rows], np.r_[nodes[member], pivots[told]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "level", "pivot", "node"])
         last = int(np.cumsum(new)[-1])
         shown = bool((group == last).any()) or (last == 0 and shown)
         part, pivot, before = parts[-1], pivots[-1], nodes[-1]
@@ -197,9 +259,39 @@ def _block_links(batches: Iterator[pa.RecordBatch], length: int, percent: int) -
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
-def _links(blocks: DataFrame, owners: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links found by comparing, in each of ``blocks (block, node)``, all texts.
-    ``owners`` names a document for each node."""
+def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Unconnected pairs of a part's members that agree in as many parts as
+    linked sets of their sizes must."""
+    for rows, cuts in whole_groups(batches, ["cell"]):
+        a, b = [], []
+        side, node, component, size = (rows.column(c).to_numpy() for c in ("own", "node", "component", "n_shingles"))
+        profile = rows.column("parts").combine_chunks()
+        for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            here = slice(begin, end)
+            wanted = (node[here, None] < node[None, here]) & (component[here, None] != component[None, here])
+            if side[here].min() != side[here].max():
+                wanted = (side[here, None] < side[None, here]) & (component[here, None] != component[None, here])
+            if not wanted.any():
+                continue
+            parts = np.frombuffer(b"".join(profile.slice(begin, end - begin).to_pylist()), dtype=np.uint8).reshape(end - begin, -1)
+            agree = np.zeros(wanted.shape, dtype=np.int32)
+            for column in np.ascontiguousarray(parts.T):
+                agree += column[:, None] == column[None, :]
+            wanted &= agree >= parts.shape[1] - _may_differ(size[here, None] + size[None, here], percent)
+            i, j = np.nonzero(wanted)
+            a.append(node[here][i])
+            b.append(node[here][j])
+        if a:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["pivot", "node"])
+
+
+def _links(pairs: DataFrame, owners: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links among ``pairs (pivot, node)``, found by comparing each pivot's
+    nodes with it and each other in blocks.  ``owners`` names a document for
+    each node."""
+    sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("cuts"))
+    cut = pairs.join(sizes, "pivot").select(F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.col("cuts"))).alias("block"), "node", "pivot")
+    blocks = cut.select("block", "node").union(cut.select("block", F.col("pivot").alias("node"))).distinct()
     by_text = blocks.join(owners, "node").groupBy("doc_id", "node").agg(F.collect_list("block").alias("blocks"))
     texts = documents.select("doc_id", "text").join(by_text, "doc_id").select(F.explode("blocks").alias("block"), "node", "text")
     return texts.repartition("block").sortWithinPartitions("block").mapInArrow(lambda b: _block_links(b, length, percent), "a long, b long")
@@ -214,32 +306,31 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     fewer words is one shingle; NULL texts and texts without words have none
     and link with nothing.
 
-    First every set is compared, in blocks, with sets that share most parts
-    with it; that connects groups of copies without looking at all their
-    pairs.  Then every pair that shares a part and is still unconnected is
-    compared, so no link between classes is missed.
+    First every set is compared, in blocks, with the sets that share most
+    parts with it; that connects groups of copies without looking at all their
+    pairs.  Then every pair that shares a part, is still unconnected and agrees
+    in enough parts is compared, so no link between classes is missed.
     """
-    described = materialize(_described(documents, length))
+    described = materialize(_described(documents, length, percent))
     owners = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = _part_members(documents, length, percent).repartition("part").sortWithinPartitions("part", "node")
-    shared = materialize(members.mapInArrow(_shared_parts, "part long, pivot long, node long"))
-
+    shared = materialize(members.mapInArrow(_shared_parts, "part long, level int, pivot long, node long"))
     stars = shared.where("node != pivot").groupBy("pivot", "node").count()
     nearest = materialize(stars.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
-    sizes = nearest.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("cuts"))
-    cut = nearest.join(sizes, "pivot").select(F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.col("cuts"))).alias("block"), "node", "pivot")
-    blocks = cut.select("block", "node").union(cut.select("block", F.col("pivot").alias("node"))).distinct()
-    links = materialize(_links(blocks, owners, documents, length, percent))
-
-    classes = link_components(links)
-    placed = shared.join(classes, "node", "left").select("part", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("part")
-    open_ = materialize(placed.join(mixed, "part"))
-    other = open_.select("part", F.col("node").alias("b"), F.col("component").alias("b_component"))
-    pairs = open_.join(other, "part").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("b_component"))).select(F.col("node").alias("a"), "b").distinct()
-    rest = pairs.withColumn("block", F.xxhash64("a", "b"))
-    rest_blocks = rest.select("block", F.explode(F.array("a", "b")).alias("node"))
-    every = materialize(links.union(_links(rest_blocks, owners, documents, length, percent)))
+    links = materialize(_links(nearest, owners, documents, length, percent))
+
+    placed = shared.join(link_components(links), "node", "left").select("part", "level", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")).where("low != high")
+    profiles = described.dropDuplicates(["node"]).select("node", "n_shingles", F.inline("profiles"))
+    cells = (
+        placed.join(mixed.select("part", "cuts"), "part")
+        .join(profiles, ["node", "level"])
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "own", "node", "component", "n_shingles", "parts")
+    )
+    close = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long").distinct()
+    every = materialize(links.union(_links(materialize(close), owners, documents, length, percent)))
 
     named = described.join(link_components(every), "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
