@@ -133,10 +133,17 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each run of texts: its first row, the ids (as ``self.type``),
         and the bounds of every text's ids."""
+        for first, ids, bounds, _ in self.encode_words(texts):
+            yield first, ids, bounds[0]
+
+    def encode_words(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]]:
+        """As ``encode``, with the bounds of texts in ids and in words, and of
+        every white-space word in ids."""
         for first, data, offsets in text_blocks(texts):
             if b"<|" not in data.tobytes():  # special tokens are written in lower case only
                 data = LOWER[data]
-            starts, ends, bounds = word_spans(data, offsets, own=_closing_marks(data, offsets))
+            marks = _closing_marks(data, offsets)
+            starts, ends, bounds = word_spans(data, offsets, own=marks)
             hashes, at, word = np.unique(span_hashes(byte_sums(data), starts, ends), return_index=True, return_inverse=True)
             if len(self.known) > self.most_words:
                 self.known.clear()
@@ -148,7 +155,9 @@ class WordTokenizer:
                 pieces[i] = self.known[int(hashes[i])] = piece
             sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)) // self.type.itemsize
             ids = np.frombuffer(b"".join(map(pieces.__getitem__, word.tolist())), dtype=self.type)
-            yield first, ids, np.r_[0, np.cumsum(sizes[word])][bounds]
+            upto = np.r_[0, np.cumsum(sizes[word])]
+            begins = np.r_[~marks[starts], True]
+            yield first, ids, (upto[bounds], np.r_[0, np.cumsum(begins)][bounds]), upto[begins]
 
 
     def _encode_words(self, words: list[str], together: int = 500) -> list[bytes]:
@@ -188,13 +197,14 @@ def _closing_marks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
+def tokenizer_at(path: str) -> WordTokenizer:
+    """The tokenizer of a file, kept with the words it knows."""
     return WordTokenizer(path)
 
 
 def id_type(tokenizer_path: str) -> np.dtype:
     """16-bit integers if the vocabulary fits them, else 32-bit ones."""
-    return _tokenizer(tokenizer_path).type
+    return tokenizer_at(tokenizer_path).type
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -204,7 +214,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            for first, ids, bounds in _tokenizer(tokenizer_path).encode(batch.column("text")):
+            for first, ids, bounds in tokenizer_at(tokenizer_path).encode(batch.column("text")):
                 raw, size = ids.tobytes(), ids.itemsize
                 end = np.array(end_id, dtype=ids.dtype).tobytes()
                 rows = [raw[size * a : size * b] + end for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
