@@ -72,6 +72,9 @@ class Division:
     owner: np.ndarray
     part: np.ndarray
     key: np.ndarray
+    quarter_owner: np.ndarray
+    quarter: np.ndarray
+    mark: np.ndarray
 
 
 def _may_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -98,28 +101,32 @@ def divide(values: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[Div
         parts = np.where(most > 0, most + 1 + most * 15 // 100, 1)
         owner = np.repeat(np.arange(len(sizes)), np.where(chosen, sizes, 0))
         used = values[np.repeat(chosen, sizes)]
-        part = ((used >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        if len(used):
-            new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
-            owner, part, sums = owner[new], part[new], np.add.reduceat(mix(used ^ np.uint64(0xA24BAED4)), new)
-            rows = np.flatnonzero(chosen)
-            yield Division(rows, level[rows], parts[rows], owner, part, _part_key(level[owner], part, sums))
+        if not len(used):
+            continue
+        quarter = ((used >> np.uint64(32)) * (4 * parts[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        hashes, part = mix(used ^ np.uint64(0xA24BAED4)), quarter // 4
+        fine = np.flatnonzero(np.r_[True, (quarter[1:] != quarter[:-1]) | (owner[1:] != owner[:-1])])
+        marks = (np.add.reduceat(hashes, fine) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
+        new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
+        rows, key = np.flatnonzero(chosen), _part_key(level[owner[new]], part[new], np.add.reduceat(hashes, new))
+        yield Division(rows, level[rows], parts[rows], owner[new], part[new], key, owner[fine], quarter[fine], marks)
 
 
 def part_keys(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the parts of each set, the set each belongs to and its level.
+    """Keys of the parts of each set, the set each belongs to, and the part's
+    place: its level times 2^20 and its number.
 
     Two sets whose intersection is ``percent`` of their union or more have a
     key in common.  Parts without shingles are left out unless so many are
     empty that linked sets might agree in none but those.
     """
-    keys, owners, levels = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    keys, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     level_of = np.zeros(len(bounds) - 1, dtype=np.int64)
     for d in divide(values, bounds, percent):
         level_of[d.sets] = d.level
         keys.append(d.key)
         owners.append(d.owner)
-        levels.append(level_of[d.owner])
+        places.append((level_of[d.owner] << 20) + d.part)
         empty = d.parts - np.bincount(d.owner, minlength=len(bounds) - 1)[d.sets]
         agree = d.parts - _may_differ(2 * np.ceil(BAND ** (d.level + 1) + 1e-6), percent)
         for i in np.flatnonzero(empty >= agree):
@@ -127,21 +134,21 @@ def part_keys(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
             level = np.full(len(missing), d.level[i])
             keys.append(_part_key(level, missing))
             owners.append(np.full(len(missing), d.sets[i]))
-            levels.append(level)
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(levels)
+            places.append((level << 20) + missing)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
 
 
 def _profiles(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[list[dict]]:
-    """For each set and level one byte of every part's key, to count parts in
-    which sets agree."""
+    """For each set and level one byte for every quarter of a part, 0 if it has
+    no shingles, to count quarters in which sets agree."""
     found: list[list[dict]] = [[] for _ in range(len(bounds) - 1)]
     for d in divide(values, bounds, percent):
         begin = np.zeros(len(bounds), dtype=np.int64)
-        begin[d.sets] = np.cumsum(d.parts) - d.parts
-        flat = np.zeros(int(d.parts.sum()), dtype=np.uint8)
-        flat[begin[d.owner] + d.part] = d.key.astype(np.uint8)
+        begin[d.sets] = 4 * (np.cumsum(d.parts) - d.parts)
+        flat = np.zeros(4 * int(d.parts.sum()), dtype=np.uint8)
+        flat[begin[d.quarter_owner] + d.quarter] = d.mark
         raw = flat.tobytes()
-        for row, level, a, n in zip(d.sets.tolist(), d.level.tolist(), begin[d.sets].tolist(), d.parts.tolist()):
+        for row, level, a, n in zip(d.sets.tolist(), d.level.tolist(), begin[d.sets].tolist(), (4 * d.parts).tolist()):
             found[row].append({"level": level, "parts": raw[a : a + n]})
     return found
 
@@ -167,21 +174,21 @@ def _described(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _part_members(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """``part, level, node`` of every set, sent once for equal sets among a few
+    """``part, place, node`` of every set, sent once for equal sets among a few
     texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, values, bounds in shingle_sets(batch.column("text"), length):
                 nodes = _set_keys(values, bounds)
-                parts, owner, level = part_keys(values, bounds, percent)
+                parts, owner, place = part_keys(values, bounds, percent)
                 once = np.zeros(len(nodes), dtype=bool)
                 once[np.unique(nodes, return_index=True)[1]] = True
                 sent = once[owner]
-                columns = parts[sent].view(np.int64), level[sent].astype(np.int32), nodes[owner[sent]].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "level", "node"])
+                columns = parts[sent].view(np.int64), place[sent].astype(np.int32), nodes[owner[sent]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "place", "node"])
 
-    return documents.select("text").mapInArrow(run, "part long, level int, node long")
+    return documents.select("text").mapInArrow(run, "part long, place int, node long")
 
 
 def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +199,7 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if not len(batch):
             continue
-        parts, levels, nodes = (batch.column(c).to_numpy() for c in ("part", "level", "node"))
+        parts, places, nodes = (batch.column(c).to_numpy() for c in ("part", "place", "node"))
         new = np.r_[parts[0] != part, parts[1:] != parts[:-1]]
         fresh = new | np.r_[nodes[0] != before, nodes[1:] != nodes[:-1]]
         heads = np.flatnonzero(new)
@@ -205,8 +212,8 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             first[0] = False
         told = member[first]
         rows = np.r_[member, told]
-        columns = parts[rows], levels[rows], pivots[rows], np.r_[nodes[member], pivots[told]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "level", "pivot", "node"])
+        columns = parts[rows], places[rows], pivots[rows], np.r_[nodes[member], pivots[told]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "place", "pivot", "node"])
         last = int(np.cumsum(new)[-1])
         shown = bool((group == last).any()) or (last == 0 and shown)
         part, pivot, before = parts[-1], pivots[-1], nodes[-1]
@@ -259,30 +266,42 @@ def _block_links(batches: Iterator[pa.RecordBatch], length: int, percent: int) -
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
 
+def _pairs_within(bounds: np.ndarray, together: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows within each group, some at a time."""
+    later = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(bounds[-1]) - 1
+    upto = np.r_[0, np.cumsum(later)]
+    row = 0
+    while row < len(later):
+        end = max(row + 1, int(np.searchsorted(upto, upto[row] + together, side="right")) - 1)
+        first = np.repeat(np.arange(row, end), later[row:end])
+        yield first, first + 1 + np.arange(len(first)) - (upto[first] - upto[row])
+        row = end
+
+
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Unconnected pairs of a part's members that agree in as many parts as
-    linked sets of their sizes must."""
-    for rows, cuts in whole_groups(batches, ["cell"]):
-        a, b = [], []
-        side, node, component, size = (rows.column(c).to_numpy() for c in ("own", "node", "component", "n_shingles"))
-        profile = rows.column("parts").combine_chunks()
-        for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            here = slice(begin, end)
-            wanted = (node[here, None] < node[None, here]) & (component[here, None] != component[None, here])
-            if side[here].min() != side[here].max():
-                wanted = (side[here, None] < side[None, here]) & (component[here, None] != component[None, here])
-            if not wanted.any():
-                continue
-            parts = np.frombuffer(b"".join(profile.slice(begin, end - begin).to_pylist()), dtype=np.uint8).reshape(end - begin, -1)
-            agree = np.zeros(wanted.shape, dtype=np.int32)
-            for column in np.ascontiguousarray(parts.T):
-                agree += column[:, None] == column[None, :]
-            wanted &= agree >= parts.shape[1] - _may_differ(size[here, None] + size[None, here], percent)
-            i, j = np.nonzero(wanted)
-            a.append(node[here][i])
-            b.append(node[here][j])
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["pivot", "node"])
+    """Unconnected pairs of a part's members that agree in as many quarters of
+    parts as linked sets of their sizes must.  A pair that shares several parts
+    is told by the first of them."""
+    for rows, cuts in whole_groups(batches, ["level", "cell"]):
+        level = rows.column("level").to_numpy()
+        runs = np.flatnonzero(np.r_[True, level[1:] != level[:-1], True])
+        for begin, end in zip(runs[:-1].tolist(), runs[1:].tolist()):
+            here = rows.slice(begin, end - begin)
+            own, across, number, node, component, size = (here.column(c).to_numpy() for c in ("own", "across", "number", "node", "component", "n_shingles"))
+            quarters = np.frombuffer(b"".join(here.column("parts").to_pylist()), dtype=np.uint8).reshape(len(here), -1)
+            parts = quarters.view(np.uint32)
+            for i, j in _pairs_within(cuts[(cuts >= begin) & (cuts <= end)] - begin):
+                wanted = (component[i] != component[j]) & (~across[i] | (own[i] != own[j]))
+                i, j = i[wanted], j[wanted]
+                for k in range(0, len(i), 4096):
+                    a, b = i[k : k + 4096], j[k : k + 4096]
+                    agree = (parts[a] == parts[b]) & (parts[a] != 0)
+                    told = (agree.argmax(axis=1) == number[a]) | ~agree.any(axis=1)
+                    a, b = a[told], b[told]
+                    same = np.count_nonzero(quarters[a] == quarters[b], axis=1)
+                    close = same >= quarters.shape[1] - _may_differ(size[a] + size[b], percent)
+                    if close.any():
+                        yield pa.RecordBatch.from_arrays([pa.array(node[a[close]]), pa.array(node[b[close]])], names=["pivot", "node"])
 
 
 def _links(pairs: DataFrame, owners: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -314,12 +333,14 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     described = materialize(_described(documents, length, percent))
     owners = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = _part_members(documents, length, percent).repartition("part").sortWithinPartitions("part", "node")
-    shared = materialize(members.mapInArrow(_shared_parts, "part long, level int, pivot long, node long"))
+    shared = materialize(members.mapInArrow(_shared_parts, "part long, place int, pivot long, node long"))
     stars = shared.where("node != pivot").groupBy("pivot", "node").count()
     nearest = materialize(stars.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
     links = materialize(_links(nearest, owners, documents, length, percent))
 
-    placed = shared.join(link_components(links), "node", "left").select("part", "level", "node", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(link_components(links), "node", "left").select(
+        "part", F.shiftright("place", 20).alias("level"), F.col("place").bitwiseAND((1 << 20) - 1).alias("number"), "node", F.coalesce("component", "node").alias("component")
+    )
     mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")).where("low != high")
     profiles = described.dropDuplicates(["node"]).select("node", "n_shingles", F.inline("profiles"))
     cells = (
@@ -327,9 +348,9 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
         .join(profiles, ["node", "level"])
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "own", "node", "component", "n_shingles", "parts")
+        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "level", "number", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "parts")
     )
-    close = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long").distinct()
+    close = cells.repartition("cell").sortWithinPartitions("level", "cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long").distinct()
     every = materialize(links.union(_links(materialize(close), owners, documents, length, percent)))
 
     named = described.join(link_components(every), "node", "left").withColumn("component", F.coalesce("component", "node"))
