@@ -25,7 +25,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 def escape(text: Column) -> Column:
     """Make text free of control strings: ``<|`` becomes ``<\\|``, and one that
     already holds backslashes gets one more, so ``unescape`` restores any text."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: str) -> str:
