@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field: a double-quoted run (inner quotes doubled) or any text without a
-# comma, starting at the line start or right after a separator.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# comma, starting at the line start or right after a separator.  The quoted run
+# never gives back what it matched, so a field of any length needs no stack.
+_FIELD = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def raw_fields(line: Column | str) -> Column:

@@ -187,11 +187,13 @@ def daily_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
     """Keep each row with probability ``fraction`` within its stratum.
 
-    One Bernoulli draw per row from a seeded generator: no stratum sizes are
-    gathered and every stratum is sampled at the same rate.  The draw depends
-    on the input's partitioning, which a given input and configuration fix.
+    Every stratum has the same rate, so one draw per row does.  The draw is a
+    hash of the row's values, its number among equal rows and the seed: the
+    same rows are kept however the input is stored or split.
     """
-    return df.where(F.rand(seed) < F.lit(fraction))
+    copy = F.row_number().over(Window.partitionBy(*df.columns).orderBy(F.lit(1)))
+    uniform = F.pmod(F.xxhash64(*df.columns, "_copy", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    return df.withColumn("_copy", copy).where(uniform < fraction).drop("_copy")
 
 
 def stratified_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:

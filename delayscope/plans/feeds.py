@@ -35,17 +35,13 @@ PARTIAL_SCHEMA = (
 
 def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All export files parsed into the raw report table; malformed lines are
-    dropped and column types are inferred from the data."""
+    dropped, report numbers and student counts are numbers."""
     return feed.parse_feed(load_table(spark, data_dir, "feed_lines"))
 
 
 def csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As the snapshot, but malformed lines are kept, padded or cut; types are
-    inferred from the well-formed lines."""
-    lines = load_table(spark, data_dir, "feed_lines")
-    tokens = feed.tokenized_lines(lines)
-    types = feed.infer_types(feed.bind_by_name(tokens.where(feed.well_formed(tokens))), feed.INFERRED_COLUMNS)
-    return feed.parse_feed(lines, keep_malformed=True, types=types)
+    """As the snapshot, but malformed lines are kept, padded or cut."""
+    return feed.parse_feed(load_table(spark, data_dir, "feed_lines"), keep_malformed=True)
 
 
 def csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:

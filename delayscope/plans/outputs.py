@@ -23,7 +23,7 @@ def csv_round_trip(spark: SparkSession, cleaned: DataFrame, folder: str) -> Data
     the same column names and types.  Fails if the folder exists."""
     write_csv(cleaned, folder, single_file=True, mode="errorifexists")
     schema = StructType([f for f in cleaned.schema.fields])
-    return read_csv(spark, folder, schema=schema)
+    return read_csv(spark, folder, schema=schema, line_breaks=True)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +38,12 @@ def write_partitioned(df: DataFrame, path: str, ts: str = "occurred_at") -> None
     Dynamic partition overwrite replaces exactly the partitions the input
     touches, so a rerun, or a restart after a stop, rewrites those partitions
     whole and leaves the others as they were.  Rows without a time share the
-    NULL partition.  Rows are clustered by partition first so that each task
-    writes few files.
+    NULL partition.  Rows are clustered by partition first, so that each task
+    writes few files, and a large month is split over several tasks.
     """
     parts = df.withColumns({"year": F.year(ts), "month": F.month(ts)})
     (
-        parts.repartition("year", "month")
+        parts.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.text import normalize_company
 from delayscope.operators.versions import apply_corrections, duplicate_audit, latest_versions
-from delayscope.session import ensure_checkpoint_dir, load_table, new_work_dir
+from delayscope.session import load_table, new_work_dir
 
 
 def current_reports_of(raw: DataFrame) -> DataFrame:
@@ -29,31 +29,41 @@ def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_current_reports(spark: SparkSession, raw: DataFrame, table_dir: str) -> str:
-    """Write the current-reports table to ``table_dir`` (replacing it)."""
-    current_reports_of(raw).write.mode("overwrite").parquet(table_dir)
+    """Store the current reports as the newest version of ``table_dir``."""
+    replace_table(spark, current_reports_of(raw), table_dir)
     return table_dir
 
 
 def merge_into_stored(spark: SparkSession, table_dir: str, corrections: DataFrame) -> DataFrame:
     """Merge ``corrections`` into the current-reports table stored at
-    ``table_dir`` and replace it.
+    ``table_dir``.  Running the same merge again changes nothing, also after a
+    stop at any point."""
+    replace_table(spark, apply_corrections(read_stored(spark, table_dir), corrections), table_dir)
+    return read_stored(spark, table_dir)
+
+
+def _newest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Number of the newest version that was written to its end."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/version=*/_SUCCESS")
+    files = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in files), default=None)
 
-    The merged rows are checkpointed to the shared checkpoint folder before the
-    table is overwritten, so the overwrite never reads the files it replaces
-    and a lost executor cannot lose them.  Running the same merge again
-    changes nothing.
-    """
-    stored = spark.read.parquet(table_dir)
-    replace_table(spark, apply_corrections(stored, corrections), table_dir)
-    return spark.read.parquet(table_dir)
+
+def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest complete version of a table kept by :func:`replace_table`."""
+    return spark.read.parquet(f"{table_dir}/version={_newest_version(spark, table_dir)}")
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
-    """Overwrite the table at ``table_dir`` with ``rows``, which may read that
-    same table: the rows are first checkpointed to the shared checkpoint
-    folder, so the overwrite never reads the files it replaces."""
-    ensure_checkpoint_dir(spark)
-    rows.checkpoint(eager=True).write.mode("overwrite").parquet(table_dir)
+    """Make ``rows``, which may read the table itself, its new content.
+
+    They are written beside the version in use and count once their folder is
+    complete, so a stop at any point leaves the old version whole and the next
+    write starts over.  Older versions stay until they are cleared away.
+    """
+    newest = _newest_version(spark, table_dir)
+    rows.write.mode("overwrite").parquet(f"{table_dir}/version={0 if newest is None else newest + 1}")
 
 
 def merge_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +78,6 @@ def merge_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into_stored(spark, table_dir, corrections)
 
 
-def merged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merge result computed lazily, without storing anything."""
-    current = current_reports(spark, data_dir)
-    return apply_corrections(current, load_table(spark, data_dir, "report_updates"))
-
-
 def school_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per school named in the comma-separated school lists.
 

@@ -16,6 +16,7 @@ def read_csv(
     schema: StructType | None = None,
     infer: bool = False,
     malformed: str = "permissive",
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header line.
 
@@ -23,13 +24,15 @@ def read_csv(
     columns bind by position and fields that do not parse become NULL.
     ``malformed='drop'`` drops lines whose field count differs from the
     header's.  Doubled quotes inside quoted fields are read as one quote.
+    ``line_breaks`` allows them inside quoted fields; a file is then read by
+    one task.
 
     Spark's own drop mode judges a line only by the columns a query reads, so
     ``count()`` and ``collect()`` could disagree.  Here every line is read
     in full width with a column that keeps malformed lines, and those lines
     are filtered out, so the result does not depend on the projection.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", line_breaks)
     if schema is None:
         base = reader.option("inferSchema", infer).csv(path)
         if malformed != "drop":

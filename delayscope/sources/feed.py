@@ -62,7 +62,7 @@ SOURCE_COLUMNS = ("file_name", "line_no")
 # Columns whose type is inferred from the data: the report number and the
 # student count.  Descriptive fields (bus numbers, school codes, names) stay
 # text even when every value looks numeric, so codes keep their spelling.
-INFERRED_COLUMNS = ("report_id", "students")
+NUMBER_TYPES = {"report_id": "bigint", "students": "int"}
 
 # Column types of the stored raw report table: the report number and the
 # student count are whole numbers, everything else text as typed.
@@ -106,34 +106,6 @@ def bind_by_position(tokens: DataFrame, names: Sequence[str]) -> DataFrame:
     return tokens.select(*SOURCE_COLUMNS, *[F.get("_fields", i).alias(n) for i, n in enumerate(names)])
 
 
-# Narrowest first: a column takes the first type every non-NULL value fits.
-_INFERENCE_ORDER = ("int", "bigint", "double", "boolean")
-
-
-def _fits(column: Column, type_name: str) -> Column:
-    if type_name == "boolean":
-        return F.lower(F.trim(column)).isin("true", "false")
-    return column.try_cast(type_name).isNotNull()
-
-
-def infer_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The narrowest of int, bigint, double, boolean and string that holds
-    every non-NULL value of each text column, from one aggregate over the
-    whole input (an eager pass, like a CSV reader's schema inference).  A
-    column without values stays string."""
-    aggs = []
-    for c in columns:
-        aggs.append(F.count(c).alias(f"{c}__n"))
-        for t in _INFERENCE_ORDER:
-            aggs.append(F.count_if(F.col(c).isNotNull() & _fits(F.col(c), t)).alias(f"{c}__{t}"))
-    row = df.agg(*aggs).first()
-    inferred = {}
-    for c in columns:
-        n = row[f"{c}__n"]
-        inferred[c] = next((t for t in _INFERENCE_ORDER if n > 0 and row[f"{c}__{t}"] == n), "string")
-    return inferred
-
-
 def apply_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Retype text columns; values that do not fit become NULL."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if t != "string"})
@@ -144,14 +116,14 @@ def parse_feed(lines: DataFrame, keep_malformed: bool = False, types: Mapping[st
 
     Malformed lines (field count unlike the header's) are dropped unless
     ``keep_malformed``; kept ones are padded with NULL or cut.  Unless
-    ``types`` is given, the types of :data:`INFERRED_COLUMNS` are inferred from
-    the well-formed lines and the other columns stay text.
+    ``types`` is given, columns get :data:`NUMBER_TYPES` and the others stay
+    text, so the table's types never depend on one week's values.
     """
     tokens = tokenized_lines(lines)
     good = tokens.where(well_formed(tokens))
     bound = bind_by_name(tokens if keep_malformed else good)
     if types is None:
-        types = infer_types(bind_by_name(good), INFERRED_COLUMNS)
+        types = NUMBER_TYPES
     return apply_types(bound, types)
 
 

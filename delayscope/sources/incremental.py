@@ -32,7 +32,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     path = f"{table_dir}/manifest"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    if not _exists(spark, path):
+        return None
+    # Declared, because a first load that stopped early leaves no file to infer from.
+    loaded = spark.read.schema("file_name string, batch int").parquet(path)
+    return loaded if loaded.limit(1).count() else None
 
 
 def load_new_files(
@@ -45,8 +49,8 @@ def load_new_files(
     """Load every file of ``lines`` (up to ``upto_file`` in name order) that is
     not loaded yet.  Returns the number of files loaded by this call.
 
-    The first load infers column types from its rows unless ``types`` is
-    given; later loads take the types of the stored table.
+    The first load has the feed's standard types unless ``types`` is given;
+    later loads take the types of the stored table.
     """
     manifest = _manifest(spark, table_dir)
     candidates = lines if upto_file is None else lines.where(F.col("file_name") <= upto_file)
@@ -81,5 +85,5 @@ def loaded_table(spark: SparkSession, table_dir: str) -> DataFrame:
         columns = [("file_name", "string"), ("line_no", "bigint")] + list(RAW_TABLE_TYPES.items())
         return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in columns))
     data = spark.read.parquet(f"{table_dir}/data")
-    committed = data.join(manifest.select("batch").distinct(), "batch", "left_semi")
+    committed = data.join(manifest, ["batch", "file_name"], "left_semi")
     return committed.select(*SOURCE_COLUMNS, *FEED_COLUMNS)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from delayscope.functions.time import parse_event_time
 from delayscope.operators.versions import apply_corrections, latest_versions
 from delayscope.plans.cleaning import PREPARED_SQL, clean_incidents, prepare_incidents
-from delayscope.plans.versions import MERGE_REPORT_UPDATES_SQL, replace_table, store_current_reports
-from delayscope.session import load_table, new_work_dir, use_feed_time_zone
+from delayscope.plans.versions import MERGE_REPORT_UPDATES_SQL, read_stored, replace_table, store_current_reports
+from delayscope.session import is_folder, load_table, new_work_dir, use_feed_time_zone
 
 VERSION_KEY = ["report_id", "updated_at"]
 
@@ -20,16 +20,18 @@ VERSION_KEY = ["report_id", "updated_at"]
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` read as a stream.
 
-    The stream watches ``data_dir`` for files named ``<name>*.parquet``, so
-    files added beside the table arrive as new batches.  The schema is read
-    once from the stored file.
+    A table stored as a folder is streamed file by file, and files added to it
+    arrive as new batches; a table stored as one file is that file alone.  The
+    schema is read once from what is stored.
     """
     use_feed_time_zone(spark)
     path = os.path.join(data_dir, f"{name}.parquet")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -45,21 +47,14 @@ def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> S
     return writer.start(sink)
 
 
-def start_report_dedup(
-    reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False, late_limit: str | None = None
-) -> StreamingQuery:
+def start_report_dedup(reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Emit each report version ``(report_id, updated_at)`` once.
 
     Seen versions live in the state store, so a copy is dropped however late
     it arrives; the file sink's log and the checkpoint make output exactly
     once across restarts.  The state holds one key per version; on a large
-    cluster use the RocksDB state store provider.  Where copies are known to
-    arrive within a bound, ``late_limit`` (for example ``"30 days"``) sets a
-    watermark on ``updated_at`` so old versions leave the state; rows older
-    than the watermark are then dropped.
+    cluster use the RocksDB state store provider.
     """
-    if late_limit:
-        reports = reports.withWatermark("updated_at", late_limit)
     return _append(reports.dropDuplicates(VERSION_KEY), sink, checkpoint, available_now)
 
 
@@ -100,10 +95,6 @@ def _update(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> S
     return writer.start()
 
 
-def _bounded(rows: DataFrame, late_limit: str | None) -> DataFrame:
-    return rows.withWatermark("occurred_at", late_limit) if late_limit else rows
-
-
 def cleaned_stream(reports: DataFrame) -> DataFrame:
     """Reports cleaned by the batch rules, row by row (no category codes)."""
     return prepare_incidents(reports)
@@ -115,16 +106,14 @@ def start_daily_windows(
     sink: str,
     checkpoint: str,
     available_now: bool = False,
-    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Per value of ``key`` (a column of the cleaned rows) and calendar day of
     the incident: incidents and mean delay.
 
-    By default no watermark: a report filed months late still updates its own
-    day.  The state holds one entry per key and day; ``late_limit`` bounds it
-    when filings have a known maximum lag.
+    There is no watermark: a report filed months late still updates its own
+    day.  The state holds one entry per key and day.
     """
-    timed = _bounded(cleaned_stream(reports).where(F.col("occurred_at").isNotNull()), late_limit)
+    timed = cleaned_stream(reports).where(F.col("occurred_at").isNotNull())
     daily = timed.groupBy(key, F.window("occurred_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("incidents"), F.avg("delay_min").alias("average_delay")
     )
@@ -134,12 +123,10 @@ def start_daily_windows(
     return _update(out, sink, checkpoint, available_now)
 
 
-def start_daily_borough_windows(
-    reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False, late_limit: str | None = None
-) -> StreamingQuery:
+def start_daily_borough_windows(reports: DataFrame, sink: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Per borough and calendar day of the incident: incidents and mean delay
     (see :func:`start_daily_windows`)."""
-    return start_daily_windows(reports, "borough", sink, checkpoint, available_now, late_limit)
+    return start_daily_windows(reports, "borough", sink, checkpoint, available_now)
 
 
 def start_route_hour_alerts(
@@ -148,14 +135,11 @@ def start_route_hour_alerts(
     checkpoint: str,
     threshold: int = 5,
     available_now: bool = False,
-    late_limit: str | None = None,
 ) -> StreamingQuery:
     """Alert per route and clock hour once it has ``threshold`` incidents;
-    later rows update the alert.  By default no watermark, so late reports
-    count and the state keeps every route-hour seen; with a known maximum
-    filing lag, ``late_limit`` (for example ``"180 days"``) lets closed hours
-    leave the state."""
-    timed = _bounded(cleaned_stream(reports).where(F.col("occurred_at").isNotNull()), late_limit)
+    later rows update the alert.  There is no watermark, so late reports count
+    and the state keeps every route-hour seen."""
+    timed = cleaned_stream(reports).where(F.col("occurred_at").isNotNull())
     hourly = timed.groupBy("route", F.window("occurred_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("incidents"), F.max("delay_min").alias("max_delay")
     )
@@ -200,9 +184,9 @@ def start_merge_updates(
         batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
         touched = batch.select("report_id").distinct()
         logged = spark.read.parquet(log_dir).drop("batch").join(touched, "report_id", "left_semi")
-        base = spark.read.parquet(base_dir).join(touched, "report_id", "left_semi")
+        base = read_stored(spark, base_dir).join(touched, "report_id", "left_semi")
         rebuilt = apply_corrections(base, logged)
-        stored = spark.read.parquet(table_dir)
+        stored = read_stored(spark, table_dir)
         merged = stored.join(touched, "report_id", "left_anti").unionByName(rebuilt)
         replace_table(spark, merged, table_dir)
 
@@ -292,7 +276,7 @@ def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
             True,
         )
     )
-    return spark.read.parquet(table_dir)
+    return read_stored(spark, table_dir)
 
 
 # DuckDB statements of what the jobs return once the stream has caught up

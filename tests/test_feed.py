@@ -77,7 +77,9 @@ def check_rows(df, expected):
     for key, want in expected.items():
         row = got[key]
         for c in FEED_COLUMNS:
-            assert _as_text(row[c]) == want[c] or (want[c] is not None and row[c] is None), (key, c, row[c], want[c])
+            number = {"report_id": 63, "students": 31}.get(c)
+            fits = want[c] is None or number is None or (want[c].strip().lstrip("+-").isdigit() and abs(int(want[c])) < 2**number)
+            assert _as_text(row[c]) == (want[c] if fits else None), (key, c, row[c], want[c])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -224,3 +226,18 @@ def test_loaded_table_is_empty_before_any_load(spark, work_dir):
     empty = loaded_table(spark, f"{work_dir}/never_loaded")
     assert empty.count() == 0
     assert empty.columns == ["file_name", "line_no", *FEED_COLUMNS]
+
+
+def test_long_quoted_fields_and_fixed_types(spark):
+    from delayscope.functions.csv import csv_fields
+    from delayscope.sources.feed import FEED_HEADER, parse_feed
+
+    # Made-up lines: one very long field, small report numbers, a bad count.
+    long = "a, b" * 7_500 + '""' * 20_000
+    fields = spark.createDataFrame([(f'1,"{long}",2',)], "line string").select(csv_fields("line")).first()[0]
+    assert fields == ["1", long.replace('""', '"'), "2"]
+    values = {"Busbreakdown_ID": "7", "Number_Of_Students_On_The_Bus": "n/a"}
+    lines = [("f", 1, ",".join(FEED_HEADER)), ("f", 2, ",".join(values.get(h, "x") for h in FEED_HEADER))]
+    parsed = parse_feed(spark.createDataFrame(lines, "file_name string, line_no long, line string"))
+    assert dict(parsed.dtypes)["report_id"] == "bigint" and dict(parsed.dtypes)["students"] == "int"
+    assert parsed.select("report_id", "students").first() == (7, None)

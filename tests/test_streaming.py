@@ -48,14 +48,12 @@ def test_clean_stream_rows(spark):
     assert sorted(streamed.collect()) == sorted(cleaned_reports(spark, folder).collect())
 
 
-def test_lateness_bound_keeps_rows_within_it(spark, work_dir):
+def test_folder_tables_give_the_same_rows(spark, work_dir):
     folder = data_dir("sf0.001")
-    stream = jobs.table_stream(spark, folder, "delay_reports")
-    sink, ckpt = f"{work_dir}/sink", f"{work_dir}/ckpt"
-    jobs.run_until_caught_up(
-        jobs.start_route_hour_alerts(stream, sink, ckpt, threshold=1, available_now=True, late_limit="3650 days")
-    )
-    bounded = jobs.read_changelog(spark, sink, ["route", "window_start"])
-    sink2, ckpt2 = f"{work_dir}/sink2", f"{work_dir}/ckpt2"
-    jobs.run_until_caught_up(jobs.start_route_hour_alerts(stream, sink2, ckpt2, threshold=1, available_now=True))
-    assert sorted(bounded.collect()) == sorted(jobs.read_changelog(spark, sink2, ["route", "window_start"]).collect())
+    for name in ("delay_reports", "report_updates"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{work_dir}/{name}.parquet")
+    # A neighbour whose name begins alike is another table.
+    spark.read.parquet(f"{folder}/delay_reports.parquet").write.parquet(f"{work_dir}/delay_reports_old.parquet")
+    for job in (jobs.stream_report_dedup, jobs.stream_daily_borough_windows, jobs.stream_merge_updates, jobs.stream_late_arrivals):
+        single, split = job(spark, folder), job(spark, work_dir)
+        assert single.exceptAll(split).count() == 0 and split.exceptAll(single).count() == 0, job.__name__

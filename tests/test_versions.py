@@ -90,4 +90,14 @@ def test_stream_merge_is_independent_of_arrival_order(spark, work_dir):
     streaming.run_until_caught_up(
         streaming.start_merge_updates(spark, stream, table, base, f"{work_dir}/log", f"{work_dir}/ckpt", True)
     )
-    _compare(spark.read.parquet(table), replay_merge(folder))
+    _compare(versions.read_stored(spark, table), replay_merge(folder))
+
+
+def test_unfinished_version_is_ignored(spark, work_dir):
+    table = f"{work_dir}/table"
+    versions.replace_table(spark, spark.range(3), table)
+    # A write that stopped half-way leaves files without the success marker.
+    spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=1")
+    assert versions.read_stored(spark, table).count() == 3
+    versions.replace_table(spark, versions.read_stored(spark, table).union(spark.range(1)), table)
+    assert versions.read_stored(spark, table).count() == 4
