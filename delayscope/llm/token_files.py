@@ -28,9 +28,9 @@ from delayscope.session import load_table, new_work_dir
 
 #: Frequencies add up to 2^SCALE; lane states stay in [2^31, 2^63).
 SCALE = 20
-LANES = 1024
+LANES = 4096
 BLOCK_TOKENS = 1 << 20
-CHECKPOINT_STEPS = 256
+CHECKPOINT_STEPS = 128
 
 
 @dataclass(frozen=True)
