@@ -11,7 +11,7 @@ from delayscope.functions.time import parse_event_time
 from delayscope.operators import sequence
 from delayscope.operators.graph import key_components
 from delayscope.operators.quantiles import approx_percentiles, exact_percentiles, percentile_columns
-from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
+from delayscope.plans.cleaning import CLEANED_SQL, PREPARED_SQL, incident_rows, prepare_incidents
 from delayscope.plans.versions import CURRENT_REPORTS_SQL, current_reports
 from delayscope.session import ensure_checkpoint_dir, load_table, materialize
 
@@ -397,6 +397,59 @@ def company_route_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame
         (F.col("routes") / F.col("_all_routes")).alias("route_share"),
     )
 
+def reason_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delay reason, the least-squares drift of its delay in minutes per
+    school year.
+
+    The line through all incidents is the line through the yearly means, each
+    weighted by its incidents, so one aggregate gives it."""
+    rows = incident_rows(spark, data_dir).where(F.col("school_year").rlike(r"\A *[0-9]{4}-[0-9]{4} *\z"))
+    rows = rows.withColumn("_year", F.substring(F.trim("school_year"), 1, 4).cast("int"))
+    trend = rows.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_distinct("_year").alias("school_years"),
+        F.avg("delay_min").alias("average_delay"),
+        F.regr_slope("delay_min", "_year").alias("delay_drift"),
+    )
+    return trend.withColumn("delay_drift", F.when(F.col("school_years") > 1, F.col("delay_drift")))
+
+
+def simultaneous_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough and day, the most buses delayed at one time.
+
+    Each current report adds one bus when it starts (or at midnight, if it
+    lasts from the day before) and takes it away when it ends.  Changes are
+    summed per moment first, so a day of a busy borough holds at most one row
+    per second."""
+    incidents = prepare_incidents(current_reports(spark, data_dir)).where("occurred_at IS NOT NULL AND delay_min > 0")
+    span = incidents.select(
+        F.upper(F.trim("borough")).alias("borough"),
+        F.col("occurred_at").alias("start"),
+        F.timestamp_seconds(F.unix_timestamp("occurred_at") + F.col("delay_min") * 60).alias("end"),
+    )
+    last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 SECOND"))
+    days = span.withColumn("day", F.explode(F.sequence(F.to_date("start"), last_day)))
+    begins = F.to_date("start") == F.col("day")
+    changes = days.select(
+        "borough",
+        "day",
+        F.inline(
+            F.array(
+                F.struct(F.greatest("start", F.col("day").cast("timestamp")).alias("at"), F.lit(1).alias("change"), begins.cast("int").alias("starts")),
+                F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("starts")),
+            )
+        ),
+    )
+    moments = changes.groupBy("borough", "day", "at").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    so_far = Window.partitionBy("borough", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    under_way = moments.withColumn("buses", F.sum("change").over(so_far)).where(F.col("starts") > 0)
+    return under_way.groupBy("borough", "day").agg(
+        F.sum("starts").alias("incidents"),
+        F.max("buses").alias("most_at_once"),
+        F.min_by("at", F.struct(-F.col("buses"), F.col("at"))).alias("reached_at"),
+    )
+
+
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
 _TIMED_SQL = f"SELECT * FROM ({CLEANED_SQL}) AS cleaned WHERE occurred_at IS NOT NULL"
@@ -598,3 +651,35 @@ FROM c JOIN (SELECT borough, school_year, count(DISTINCT route) AS all_routes FR
   ON c.borough = y.borough AND c.school_year = y.school_year
 GROUP BY c.borough, c.school_year, c.company_norm
 """
+
+# The line through the yearly means, weighted by their incidents.
+REASON_DELAY_TREND_SQL = f"""
+WITH yearly AS (
+  SELECT reason, CAST(left(trim(school_year), 4) AS INTEGER) AS y, count(*) AS n, avg(delay_min) AS m
+  FROM ({CLEANED_SQL}) AS cleaned WHERE regexp_full_match(school_year, ' *[0-9]{{4}}-[0-9]{{4}} *') GROUP BY ALL
+),
+centred AS (
+  SELECT *, y - sum(n * y) OVER w / sum(n) OVER w AS dy, m - sum(n * m) OVER w / sum(n) OVER w AS dm
+  FROM yearly WINDOW w AS (PARTITION BY reason)
+)
+SELECT reason, CAST(sum(n) AS BIGINT) AS incidents, count(*) AS school_years, sum(n * m) / sum(n) AS average_delay,
+       CASE WHEN count(*) > 1 THEN sum(n * dy * dm) / sum(n * dy * dy) END AS delay_drift
+FROM centred GROUP BY reason
+"""
+
+# Buses under way at each moment when an incident starts.
+SIMULTANEOUS_DELAYS_SQL = f"""
+WITH incidents AS (
+  SELECT upper(trim(borough)) AS borough, occurred_at AS s, occurred_at + to_seconds(60 * delay_min) AS e
+  FROM (WITH delay_reports AS ({CURRENT_REPORTS_SQL}) {PREPARED_SQL}) AS p
+  WHERE occurred_at IS NOT NULL AND delay_min > 0
+),
+starts AS (SELECT borough, s, count(*) AS n FROM incidents GROUP BY ALL),
+moments AS (
+  SELECT m.borough, m.s, m.n, count(*) AS buses
+  FROM starts m JOIN incidents i ON i.borough = m.borough AND i.s <= m.s AND i.e > m.s GROUP BY ALL
+)
+SELECT borough, CAST(s AS DATE) AS day, CAST(sum(n) AS BIGINT) AS incidents, max(buses) AS most_at_once,
+       arg_min(s, (-buses, s)) AS reached_at
+FROM moments GROUP BY ALL
+"""

@@ -17,6 +17,7 @@ from delayscope.operators.profile import missing_audit
 from delayscope.schema import CATEGORY_COLUMNS, REPORT_KEY, REQUIRED_COLUMNS
 from delayscope.session import load_table
 from delayscope.sources.csvfiles import write_csv
+from delayscope.sources.feed import NUMBER_TYPES, apply_types, bind_by_name, read_export_files, well_formed
 
 
 def prepare_incidents(raw: DataFrame, keep: Sequence[str] = (REPORT_KEY,)) -> DataFrame:
@@ -203,6 +204,15 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
     write_csv(category_mapping(stored, CATEGORY_COLUMNS), f"{out_dir}/category_codes", mode="overwrite")
     return stored
 
+
+def clean_export_files(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """Clean the CSV export files under ``export_dir``, each read under its own
+    header, and store the outputs of :func:`run_cleaning` under ``out_dir``."""
+    tokens = read_export_files(spark, export_dir)
+    reports = apply_types(bind_by_name(tokens.where(well_formed(tokens))), NUMBER_TYPES)
+    return run_cleaning(spark, reports.select(REPORT_KEY, *REQUIRED_COLUMNS), out_dir)
+
+
 def run_quarantine(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Validate every raw row and route it: rows that pass (an unparsable
     incident time is kept, as cleaning keeps it) go through cleaning to

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from delayscope.functions.delay import first_two_digits_minutes
+from delayscope.functions.time import parse_event_time
 from delayscope.ml import forest as rf
 from delayscope.ml.features import FEATURES, LABEL, assemble, feature_rows, with_side
+from delayscope.operators.categories import category_mapping
 from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports
-from delayscope.session import load_table
+from delayscope.plans.feeds import ingest_snapshot
+from delayscope.schema import CATEGORY_COLUMNS
+from delayscope.session import load_table, new_work_dir
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +192,44 @@ def run_model(spark: SparkSession, cleaned: DataFrame, out_dir: str) -> DataFram
     importance.write.mode("overwrite").parquet(f"{out_dir}/importance")
     return spark.read.parquet(f"{out_dir}/rmse")
 
+
+def store_delay_model(cleaned: DataFrame, model_dir: str) -> None:
+    """Fit the tuned forest on the training side of ``cleaned`` and store it
+    (``forest``) with the category codes it was trained on (``codes``)."""
+    rows = with_side(feature_rows(cleaned))
+    best, _ = rf.cross_validate(rows.where(F.col("side") == "train").drop("side"))
+    best.write().overwrite().save(f"{model_dir}/forest")
+    category_mapping(cleaned, CATEGORY_COLUMNS).write.mode("overwrite").parquet(f"{model_dir}/codes")
+
+
+def predict_delays(spark: SparkSession, reports: DataFrame, model_dir: str) -> DataFrame:
+    """Reports with the delay that the model stored at ``model_dir`` predicts.
+
+    A report needs a known borough and reason, a readable incident time and a
+    student count; the others are left out.  No stated delay is needed."""
+    codes = spark.read.parquet(f"{model_dir}/codes")
+    rows = reports.withColumns(
+        {
+            "hour": F.hour(parse_event_time("occurred_raw")),
+            "students": F.col("students").cast("double"),
+            LABEL: first_two_digits_minutes("delay_raw").cast("double"),
+        }
+    ).where("hour IS NOT NULL AND students IS NOT NULL")
+    for column in CATEGORY_COLUMNS:
+        known = codes.where(F.col("column_name") == column)
+        rows = rows.join(known.select(F.col("label").alias(column), F.col("code").alias(f"{column}_idx")), column)
+    return rf.score(RandomForestRegressionModel.load(f"{model_dir}/forest"), rows)
+
+
+def score_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delay model of the report feed, load it again and predict the
+    delay of every usable report of the weekly exports."""
+    model_dir = new_work_dir(spark, "delay_model")
+    store_delay_model(cleaned_reports(spark, data_dir), model_dir)
+    scored = predict_delays(spark, ingest_snapshot(spark, data_dir), model_dir)
+    return scored.select("file_name", "line_no", "report_id", *FEATURES, LABEL, "prediction")
+
+
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
 ASSEMBLE_FEATURES_SQL = f"""

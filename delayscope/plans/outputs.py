@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from delayscope.functions.time import parse_iso_time
 from delayscope.plans import profiling, routes, trends
 from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports
 from delayscope.plans.profiling import PROFILE_REPORTS_SQL
@@ -32,6 +33,16 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_round_trip(spark, cleaned_reports(spark, data_dir), folder)
 
 
+def csv_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct incident time text of the cleaned CSV file with the time it
+    names, its hour and its rows."""
+    folder = new_work_dir(spark, "cleaned_csv")
+    write_csv(cleaned_reports(spark, data_dir), folder)
+    texts = read_csv(spark, folder, line_breaks=True).groupBy(F.col("occurred_at").alias("occurred_text"))
+    times = texts.agg(F.count(F.lit(1)).alias("rows")).withColumn("occurred_at", parse_iso_time("occurred_text"))
+    return times.select("occurred_text", "occurred_at", F.hour("occurred_at").alias("hour"), "rows")
+
+
 def write_partitioned(df: DataFrame, path: str, ts: str = "occurred_at") -> None:
     """Store ``df`` partitioned by year and month of ``ts``.
 
@@ -153,6 +164,12 @@ SELECT report_id,
 FROM ({CLEANED_SQL}) AS cleaned
 """
 
+CSV_EVENT_TIMES_SQL = f"""
+SELECT strftime(occurred_at, '%Y-%m-%dT%H:%M:%S.%gZ') AS occurred_text, occurred_at,
+       CAST(hour(occurred_at) AS INTEGER) AS hour, count(*) AS rows
+FROM ({CLEANED_SQL}) AS cleaned GROUP BY occurred_at
+"""
+
 
 def _daily_refresh_sql() -> str:
     parts = [

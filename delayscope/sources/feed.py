@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.functions.csv import csv_fields
+from delayscope.session import new_work_dir
 
 # Header names of the export, in order; files before September 2019 lack the
 # last one.
@@ -85,6 +86,34 @@ def tokenized_lines(lines: DataFrame) -> DataFrame:
     return data.join(headers, "file_name", "inner")
 
 
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The data lines of all CSV files under ``folder`` with their fields and
+    their file's header fields, as :func:`tokenized_lines` gives them.
+
+    A file's header is its first line: the first row that Spark reads from the
+    split at offset 0.  The headers, one row per file, are stored, so the
+    planner knows their size when it joins them to the lines.  A line equal to
+    its file's header is not data.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+        F.col("value").alias("line"),
+    )
+    first = lines.where(F.col("_offset") == 0).withColumn("_place", F.monotonically_increasing_id())
+    headers = first.groupBy("file_name").agg(F.min_by("line", "_place").alias("_header_line"))
+    stored = f"{new_work_dir(spark, 'export_headers')}/table"
+    headers.where(F.col("_header_line") != "").write.parquet(stored)
+    data = lines.join(spark.read.parquet(stored), "file_name").where((F.col("line") != "") & (F.col("line") != F.col("_header_line")))
+    return data.select(
+        "file_name",
+        F.lit(None).cast("bigint").alias("line_no"),
+        "line",
+        csv_fields("line").alias("_fields"),
+        csv_fields("_header_line").alias("_header"),
+    )
+
+
 def well_formed(tokens: DataFrame) -> Column:
     """True when a line has as many fields as its file's header."""
     return F.size("_fields") == F.size("_header")

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("delay_reports", "report_updates", "feed_lines")
+TABLES = ("delay_reports", "report_updates", "feed_lines", "route_register")
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

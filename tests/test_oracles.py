@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from delayscope.plans import analysis, cleaning, model, outputs, profiling, routes, trends, versions
+from delayscope.plans import analysis, cleaning, history, layouts, model, outputs, profiling, routes, trends, versions
 from delayscope.streaming import jobs as streaming
 from tests.compare import assert_same_rows, duckdb_over
 from tests.conftest import data_dir
@@ -73,6 +73,12 @@ CASES = {
     "route_delay_trend": (analysis.route_delay_trend, analysis.ROUTE_DELAY_TREND_SQL),
     "company_route_share_by_year": (analysis.company_route_share_by_year, analysis.COMPANY_ROUTE_SHARE_BY_YEAR_SQL),
     "stream_company_daily_counts": (streaming.stream_company_daily_counts, streaming.STREAM_COMPANY_DAILY_COUNTS_SQL),
+    "reason_delay_trend": (analysis.reason_delay_trend, analysis.REASON_DELAY_TREND_SQL),
+    "simultaneous_delays": (analysis.simultaneous_delays, analysis.SIMULTANEOUS_DELAYS_SQL),
+    "depot_delay_profile": (layouts.depot_delay_profile, layouts.DEPOT_DELAY_PROFILE_SQL),
+    "route_delay_per_mile": (layouts.route_delay_per_mile, layouts.ROUTE_DELAY_PER_MILE_SQL),
+    "restated_monthly_delay": (history.restated_monthly_delay, history.RESTATED_MONTHLY_DELAY_SQL),
+    "csv_event_times": (outputs.csv_event_times, outputs.CSV_EVENT_TIMES_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]
