@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from delayscope.session import materialize
+from delayscope.session import materialize, new_work_dir
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -36,6 +36,15 @@ def link_components(links: DataFrame) -> DataFrame:
         labels = labels.select("node", "component")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the shared work folder and read back.  Large
+    tables take less room this way than as a checkpoint, which isn't compressed,
+    and later steps read only the columns they use."""
+    table = f"{new_work_dir(rows.sparkSession, 'rows')}/table"
+    rows.write.parquet(table)
+    return rows.sparkSession.read.parquet(table)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup a partition that is sorted by ``keys`` (integers, never NULL):
     yields tables holding only complete groups, with the bounds of the groups.

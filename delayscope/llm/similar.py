@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from delayscope.llm.links import link_components, whole_groups
+from delayscope.llm.links import link_components, stored, whole_groups
 from delayscope.llm.spans import LOWER, byte_sums, mix, shingles, span_hashes, text_blocks, word_spans
 from delayscope.session import load_table, materialize
 
@@ -311,7 +311,9 @@ def _links(pairs: DataFrame, owners: DataFrame, documents: DataFrame, length: in
     sizes = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("cuts"))
     cut = pairs.join(sizes, "pivot").select(F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.col("cuts"))).alias("block"), "node", "pivot")
     blocks = cut.select("block", "node").union(cut.select("block", F.col("pivot").alias("node"))).distinct()
-    by_text = blocks.join(owners, "node").groupBy("doc_id", "node").agg(F.collect_list("block").alias("blocks"))
+    # Stored, so that Spark knows its size: where few texts take part it is
+    # broadcast and the others are never shuffled.
+    by_text = stored(blocks.join(owners, "node").groupBy("doc_id", "node").agg(F.collect_list("block").alias("blocks")))
     texts = documents.select("doc_id", "text").join(by_text, "doc_id").select(F.explode("blocks").alias("block"), "node", "text")
     return texts.repartition("block").sortWithinPartitions("block").mapInArrow(lambda b: _block_links(b, length, percent), "a long, b long")
 
@@ -330,10 +332,10 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     pairs.  Then every pair that shares a part, is still unconnected and agrees
     in enough parts is compared, so no link between classes is missed.
     """
-    described = materialize(_described(documents, length, percent))
+    described = stored(_described(documents, length, percent))
     owners = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     members = _part_members(documents, length, percent).repartition("part").sortWithinPartitions("part", "node")
-    shared = materialize(members.mapInArrow(_shared_parts, "part long, place int, pivot long, node long"))
+    shared = stored(members.mapInArrow(_shared_parts, "part long, place int, pivot long, node long"))
     stars = shared.where("node != pivot").groupBy("pivot", "node").count()
     nearest = materialize(stars.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
     links = materialize(_links(nearest, owners, documents, length, percent))
