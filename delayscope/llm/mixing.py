@@ -3,12 +3,14 @@
 The corpus has a token count for every cell of source, language and topic.
 The cells are raked: scaled to each target share in turn until all hold, which
 is the nearest mix to the corpus that meets the targets.  Documents are then
-sampled with their cell's probability.
+sampled with their cell's probability; small cells that the targets would lift
+beyond what they hold are kept whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,25 +47,71 @@ def with_topics(documents: DataFrame) -> DataFrame:
     return counted.withColumn("topic", F.concat(F.lit("topic"), F.col("topic").cast("string")))
 
 
-def rake(cells: np.ndarray, members: Sequence[np.ndarray], targets: Sequence[np.ndarray], rounds: int = 200, tolerance: float = 1e-9) -> np.ndarray:
+def _reachable(target: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+    """Shares in proportion to ``target`` that no value's capacity falls short
+    of: what some values can't fill goes to the others."""
+    wanted, full = target / (target.sum() or 1.0), np.zeros(len(target), dtype=bool)
+    while (more := (wanted > capacity) & ~full).any():
+        full |= more
+        others = target[~full].sum()
+        wanted = np.where(full, capacity, target * max(1 - capacity[full].sum(), 0.0) / (others or 1.0))
+    return wanted
+
+
+def rake(cells: np.ndarray, members: Sequence[np.ndarray], targets: Sequence[np.ndarray], rounds: int = 200, tolerance: float = 1e-9, most: np.ndarray | None = None) -> np.ndarray:
     """Scale the token counts ``cells`` until, for every margin, the cells of
     each value have their target share.  ``members[m][i]`` is the value of
-    cell ``i`` in margin ``m``.  Values without tokens lose their share to the
-    others; targets that contradict each other are met as nearly as the last
-    rounds allow."""
-    fitted = cells / cells.sum()
+    cell ``i`` in margin ``m``; ``most`` bounds the share of each cell.  Values
+    without enough tokens lose their share to the others.  Targets that
+    contradict each other are met as nearly as they can be before further
+    rounds only shift the error, which would empty cells."""
+    free, before = cells / cells.sum(), np.inf
+    most = np.full(len(cells), np.inf) if most is None else most
+    wants = [_reachable(np.where(np.bincount(v, weights=cells, minlength=len(t)) > 0, t, 0.0), np.bincount(v, weights=most, minlength=len(t))) for v, t in zip(members, targets)]
     for _ in range(rounds):
-        worst = 0.0
-        for value, target in zip(members, targets):
-            held = np.bincount(value, weights=fitted, minlength=len(target))
-            wanted = np.where(held > 0, target, 0.0)
-            wanted = wanted / wanted.sum() if wanted.sum() else held
-            factor = np.divide(wanted, held, out=np.zeros_like(held), where=held > 0)
-            worst = max(worst, float(np.abs(wanted - held).max()))
-            fitted = fitted * factor[value]
-        if worst < tolerance:
+        gap = 0.0
+        for value, wanted in zip(members, wants):
+            held = np.bincount(value, weights=np.minimum(free, most), minlength=len(wanted))
+            gap += float(np.abs(wanted - held).sum())
+            free = free * np.divide(wanted, held, out=np.zeros_like(held), where=held > 0)[value]
+        if gap < tolerance or gap > 0.99 * before:
             break
-    return fitted
+        before = gap
+    return np.minimum(free, most)
+
+
+#: Share of the tokens, in the most lifted cells, that never sets the scale.
+RARE = 0.01
+
+
+def mix_scale(weight: np.ndarray, tokens: np.ndarray, least: float) -> float:
+    """Factor from raked weights to probabilities, which are cut at 1.
+
+    It is as small as keeps every cell below 1 but the rare ones, so that a
+    tiny value can't thin out the whole corpus, and large enough to keep the
+    share ``least`` of all tokens that have a weight."""
+    order = np.argsort(-weight, kind="stable")
+    order = order[weight[order] > 0]
+    w, t = weight[order], tokens[order]
+    whole, part = np.cumsum(t), np.cumsum((w * t)[::-1])[::-1]
+    scale = 1 / w[np.searchsorted(whole, RARE * whole[-1])]
+    kept = whole - t + part / w  # if cells up to each one reach probability 1
+    first = min(int(np.searchsorted(kept, least * whole[-1])), len(w) - 1)
+    return max(scale, (least * whole[-1] - whole[first] + t[first]) / part[first])
+
+
+def keep_probabilities(tokens: np.ndarray, members: Sequence[np.ndarray], targets: Sequence[np.ndarray], least: float) -> np.ndarray:
+    """Probability for each cell that brings the token shares to the targets.
+    Small cells that would need more than they have are kept whole, and the
+    others are raked again around them."""
+    fitted = rake(tokens, members, targets)
+    if not fitted.any():
+        return fitted
+    scaled = fitted / tokens * mix_scale(fitted / tokens, tokens, least)
+    size = float((np.minimum(scaled, 1.0) * tokens).sum())
+    if scaled.max() > 1:
+        fitted = rake(fitted, members, targets, most=np.where(fitted > 0, tokens / size, 0.0))
+    return np.minimum(fitted * size / tokens, 1.0)
 
 
 def _named(column: str, values: Sequence[str]) -> Column:
@@ -88,16 +136,17 @@ def tempered_targets(documents: DataFrame, columns: Sequence[str], power: float,
     return found
 
 
-def mixing_weights(documents: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+def mixing_weights(documents: DataFrame, targets: Mapping[str, Mapping[str, float]], least: float = 0.5) -> DataFrame:
     """Raked cells of ``documents`` (with ``tokens``): one row for each
-    combination of the targets' values, with the ``keep`` probability that
-    brings the token shares to the targets while keeping as much as possible.
+    combination of the targets' values, with its ``cell_tokens`` and the
+    ``keep`` probability that brings the token shares to the targets while
+    keeping the share ``least`` of the tokens or more.
     There are at most as many cells as combinations of named values."""
     names = list(targets)
     named = [_named(c, [v for v in targets[c] if v != REST]).alias(f"_{c}") for c in names]
     cells = documents.groupBy(*named).agg(F.sum("tokens").cast("double").alias("tokens")).collect()
     spark = documents.sparkSession
-    schema = ", ".join([*(f"`_{c}` string" for c in names), "keep double"])
+    schema = ", ".join([*(f"`_{c}` string" for c in names), "cell_tokens double, keep double"])
     cells = sorted((c for c in cells if c["tokens"]), key=lambda c: tuple(c[:-1]))
     if not cells:
         return spark.createDataFrame([], schema)
@@ -106,22 +155,34 @@ def mixing_weights(documents: DataFrame, targets: Mapping[str, Mapping[str, floa
         values = {v: n for n, v in enumerate(dict.fromkeys([*targets[column], REST]))}
         members.append(np.array([values[c[i]] for c in cells]))
         shares.append(np.array([targets[column].get(v, 0.0) for v in values]))
-    tokens = np.array([c["tokens"] for c in cells])
-    weight = rake(tokens, members, shares) / tokens
-    keep = weight / weight.max()
-    return spark.createDataFrame([(*c[:-1], float(k)) for c, k in zip(cells, keep)], schema)
+    keep = keep_probabilities(np.array([c["tokens"] for c in cells]), members, shares, least)
+    return spark.createDataFrame([(*c, float(k)) for c, k in zip(cells, keep)], schema)
+
+
+def target_gaps(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """What the mix of ``cells`` (from ``mixing_weights``) leaves open:
+    ``column, value, target`` and the ``expected`` share of tokens."""
+    spark, found = cells.sparkSession, []
+    total = cells.agg(F.sum(F.col("keep") * F.col("cell_tokens"))).first()[0] or 1.0
+    for column, shares in targets.items():
+        wanted = spark.createDataFrame([(column, v, float(s)) for v, s in shares.items()], "column string, value string, target double")
+        held = cells.groupBy(F.col(f"_{column}").alias("value")).agg((F.sum(F.col("keep") * F.col("cell_tokens")) / total).alias("expected"))
+        found.append(wanted.join(held, "value", "left").select("column", "value", "target", F.coalesce("expected", F.lit(0.0)).alias("expected")))
+    return reduce(DataFrame.union, found)
 
 
-def sample_mix(documents: DataFrame, targets: Mapping[str, Mapping[str, float]], key: str = "doc_id", seed: int = 0) -> DataFrame:
+def sample_mix(documents: DataFrame, targets: Mapping[str, Mapping[str, float]], key: str = "doc_id", seed: int = 0, least: float = 0.5) -> DataFrame:
     """Sample ``documents`` (with ``tokens`` and the targets' columns) so that
-    expected token shares are the targets; adds ``keep_probability``.
+    expected token shares come as near to the targets as a mix can that keeps
+    the share ``least`` of the tokens; adds ``keep_probability``.
+    ``target_gaps`` tells what is left open.
 
     A value without a target of its own, NULL included, belongs to the rest,
     which is dropped if the targets give it no share.  Texts without words
     weigh nothing and are always kept.  The draw depends on the key and the
     seed only, so a rerun keeps the same documents.
     """
-    cells = mixing_weights(documents, targets)
+    cells = mixing_weights(documents, targets, least).drop("cell_tokens")
     on = [_named(c, [v for v in targets[c] if v != REST]) == cells[f"_{c}"] for c in targets]
     uniform = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed), F.lit("mix")), 11).cast("double") / float(1 << 53)
     chance = F.when(F.col("tokens") == 0, F.lit(1.0)).otherwise(F.coalesce("keep", F.lit(0.0)))

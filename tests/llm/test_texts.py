@@ -174,6 +174,16 @@ def test_mix_keeps_clashing_columns_and_nulls(spark, empty):
     assert 0.35 < share < 0.65 and set(mixed.tokens) == {3}
 
 
+def test_tiny_source_does_not_thin_out_the_mix(spark):
+    made = [(i, f"s{i % 10}", 100) for i in range(2000)] + [(2000, "tiny", 1)]
+    docs = spark.createDataFrame(made, "doc_id long, source string, tokens long")
+    targets = mixing.tempered_targets(docs, ["source"], 0.8)
+    mixed = mixing.sample_mix(docs, targets).toPandas()
+    assert len(mixed) > 1900 and "tiny" in set(mixed.source)
+    gaps = mixing.target_gaps(mixing.mixing_weights(docs, targets), targets).toPandas().set_index("value")
+    assert gaps.expected["tiny"] < gaps.target["tiny"] and np.allclose(gaps.expected.drop("tiny"), 0.1, atol=1e-3)
+
+
 def test_quality_keeps_texts_like_the_good_ones(spark):
     rng = np.random.default_rng(1)
     texts = [" ".join(rng.choice(["tree", "river", "stone", "cloud"] if i % 4 else ["buy", "now", "tree", "win"], 60)) for i in range(800)]
