@@ -141,6 +141,18 @@ def test_scores_cover_every_document(table, rows, empty):
     assert language_model.score_documents(empty, TOKENIZER).count() == 0
 
 
+@needs_tokenizer
+def test_attention_learns_from_every_training_document(spark, monkeypatch):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('made up text ', id) AS text")
+    train, stored, seen = language_model.train_attention, language_model.stored, []
+    monkeypatch.setattr(language_model, "train_attention", lambda texts, *a, **b: seen.append(texts.count()) or train(texts, *a, **b))
+    monkeypatch.setattr(language_model, "stored", lambda rows: seen.append(stored(rows)) or seen[-1])
+    language_model.score_documents(docs, TOKENIZER)
+    wanted = sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in range(6000))
+    assert seen[0] == wanted
+    assert sum(r["count"] for r in seen[1].where("slice IN (0, 1, 2, 3)").groupBy("slice").count().collect()) == wanted
+
+
 def test_shards_are_exact_and_repeatable(table, rows, empty):
     found = shards.shuffle_into_shards(table, shards=7, rows_per_block=20).toPandas()
     assert sorted(found.doc_id) == sorted(d for d, _ in rows)
