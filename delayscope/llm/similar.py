@@ -280,24 +280,20 @@ def _pairs_within(bounds: np.ndarray, together: int = 100_000) -> Iterator[tuple
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Unconnected pairs of a part's members that agree in as many quarters of
-    parts as linked sets of their sizes must.  A pair that shares several parts
-    is told by the first of them."""
+    parts as linked sets of their sizes must.  Every part that a pair shares
+    tells it, so equal marks of unequal parts can't hide it."""
     for rows, cuts in whole_groups(batches, ["level", "cell"]):
         level = rows.column("level").to_numpy()
         runs = np.flatnonzero(np.r_[True, level[1:] != level[:-1], True])
         for begin, end in zip(runs[:-1].tolist(), runs[1:].tolist()):
             here = rows.slice(begin, end - begin)
-            own, across, number, node, component, size = (here.column(c).to_numpy() for c in ("own", "across", "number", "node", "component", "n_shingles"))
+            own, across, node, component, size = (here.column(c).to_numpy() for c in ("own", "across", "node", "component", "n_shingles"))
             quarters = np.frombuffer(b"".join(here.column("parts").to_pylist()), dtype=np.uint8).reshape(len(here), -1)
-            parts = quarters.view(np.uint32)
             for i, j in _pairs_within(cuts[(cuts >= begin) & (cuts <= end)] - begin):
                 wanted = (component[i] != component[j]) & (~across[i] | (own[i] != own[j]))
                 i, j = i[wanted], j[wanted]
                 for k in range(0, len(i), 4096):
                     a, b = i[k : k + 4096], j[k : k + 4096]
-                    agree = (parts[a] == parts[b]) & (parts[a] != 0)
-                    told = (agree.argmax(axis=1) == number[a]) | ~agree.any(axis=1)
-                    a, b = a[told], b[told]
                     same = np.count_nonzero(quarters[a] == quarters[b], axis=1)
                     close = same >= quarters.shape[1] - _may_differ(size[a] + size[b], percent)
                     if close.any():
@@ -341,7 +337,7 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     links = materialize(_links(nearest, owners, documents, length, percent))
 
     placed = shared.join(link_components(links), "node", "left").select(
-        "part", F.shiftright("place", 20).alias("level"), F.col("place").bitwiseAND((1 << 20) - 1).alias("number"), "node", F.coalesce("component", "node").alias("component")
+        "part", F.shiftright("place", 20).alias("level"), "node", F.coalesce("component", "node").alias("component")
     )
     mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")).where("low != high")
     profiles = described.dropDuplicates(["node"]).select("node", "n_shingles", F.inline("profiles"))
@@ -350,7 +346,7 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
         .join(profiles, ["node", "level"])
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "level", "number", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "parts")
+        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "level", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "parts")
     )
     close = cells.repartition("cell").sortWithinPartitions("level", "cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long").distinct()
     every = materialize(links.union(_links(materialize(close), owners, documents, length, percent)))

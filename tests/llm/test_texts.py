@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from delayscope.llm import decontaminate, language_model, mixing, quality, repeats, shards, similar, suffixes, token_files
@@ -81,6 +82,15 @@ def test_similar_documents(table, rows, empty, percent, length):
     assert similar.similar_documents(empty).count() == 0
 
 
+def test_equal_marks_of_unequal_parts_hide_no_pair():
+    """The two sets meet in their second part only; the marks of the first are
+    equal by chance."""
+    marks = bytes([1, 2, 3, 4, 5, 6, 7, 8])
+    cell = {"level": [3, 3], "cell": [9, 9], "number": [1, 1], "own": [0, 0], "across": [False, False], "node": [10, 20], "component": [10, 20], "n_shingles": [40, 40], "parts": [marks, marks]}
+    found = [b.to_pydict() for b in similar._close_pairs(iter([pa.RecordBatch.from_pydict(cell)]), 85)]
+    assert found == [{"pivot": [10], "node": [20]}]
+
+
 def test_benchmark_overlap(spark, table, rows, empty):
     items = [(1, rows[30][1]), (2, "a b"), (3, "a b"), (4, None), (5, ""), (6, "zz " * 12)]
 
