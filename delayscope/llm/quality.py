@@ -2,8 +2,9 @@
 
 Two generative models of hashed n-grams, one of texts known to be good and
 one of all texts, give each document the log ratio of its probabilities.  The
-documents are then drawn without replacement in proportion to that importance:
-Gumbel noise is added to the log weights and the largest are taken.
+documents with the largest are kept.  Gumbel noise on the log weights can turn
+that cut into a draw without replacement; at the standard temperature it
+decides only between nearly equal documents.
 """
 
 from __future__ import annotations
@@ -19,32 +20,38 @@ from pyspark.sql import functions as F
 from delayscope.llm.spans import add_text_columns, byte_sums, shingles, span_hashes, text_blocks, word_spans
 from delayscope.session import load_table, materialize
 
-#: Hash buckets of the n-gram models.
-BUCKETS = 1 << 18
+#: Hash buckets of the n-gram models: the first half holds single words, the
+#: second pairs of words.
+BUCKETS = 1 << 19
 
 
 #: A feature has to depart from its expected count by so many standard
 #: deviations to weigh at all; the rest is noise of rare words.
 SIGNIFICANT = 3.0
 
+#: The same for pairs, of which so many are rare that more depart by chance.
+SIGNIFICANT_PAIR = 5.0
+
 _MARKS = np.zeros(256, dtype=bool)
 _MARKS[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 
 
 def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Buckets of the features of each run of texts, and the bounds of every
-    text's.  Features are words, runs of punctuation, and, for pairs that
-    repeat one word, one feature whatever the word."""
+    text's.  Features are words, runs of punctuation and pairs of neighbours
+    among them; pairs that repeat one word are one feature whatever the word."""
+    half = np.uint64(BUCKETS // 2)
     for first, data, offsets in text_blocks(texts):
         marks = _MARKS[data]
         own = np.r_[False, marks[1:] != marks[:-1]] if len(data) else marks
         starts, ends, bounds = word_spans(data, offsets, own=own)
         words = span_hashes(byte_sums(data), starts, ends)
-        repeats = np.r_[False, words[1:] == words[:-1]] if len(words) else np.zeros(0, dtype=bool)
-        repeats[bounds[:-1][bounds[:-1] < len(words)]] = False
-        both = np.stack([words, np.full_like(words, 1)], axis=1).reshape(-1)
-        used = np.stack([np.ones_like(repeats), repeats], axis=1).reshape(-1)
-        yield first, (both[used] % np.uint64(BUCKETS)).astype(np.int64), np.r_[0, np.cumsum(used)][bounds * 2]
+        pairs, paired = np.zeros_like(words), np.ones(len(words), dtype=bool)
+        pairs[1:] = np.where(words[1:] == words[:-1], np.uint64(1), shingles(words, 2))
+        paired[bounds[:-1][bounds[:-1] < len(words)]] = False
+        both = np.stack([words % half, pairs % half + half], axis=1).reshape(-1)
+        used = np.stack([np.ones_like(paired), paired], axis=1).reshape(-1)
+        yield first, both[used].astype(np.int64), np.r_[0, np.cumsum(used)][bounds * 2]
 
 
 @dataclass(frozen=True)
@@ -119,7 +126,8 @@ def fit_importance(documents: DataFrame, labels: DataFrame, examples: int = 20_0
         return ImportanceModel(np.zeros(BUCKETS), 1.0)
     expected = target.sum() * (every / every.sum())
     ratio = np.log((target + 2.0) / (expected + 2.0))
-    ratio[np.abs(target - expected) < SIGNIFICANT * np.sqrt(expected + 1)] = 0.0
+    limits = np.repeat([SIGNIFICANT, SIGNIFICANT_PAIR], BUCKETS // 2)
+    ratio[np.abs(target - expected) < limits * np.sqrt(expected + 1)] = 0.0
     return ImportanceModel(ratio, 1.0 if share is None else float(share))
 
 
@@ -167,7 +175,8 @@ def select_documents(documents: DataFrame, model: ImportanceModel, share: float
     as many as the share of good texts among those judged).  Priority is log
     importance plus ``temperature`` times Gumbel noise, so keeping the largest
     draws documents without replacement in proportion to importance to the
-    power ``1 / temperature``.  NULL and empty texts have importance 1 and
+    power ``1 / temperature``.  The default is so low that the selection is in
+    effect a cut at one importance.  NULL and empty texts have importance 1 and
     compete like any other; documents tied at the border are all kept.  Columns of these names are replaced.
     """
     scored = _priorities(documents, model, temperature, seed)

@@ -214,3 +214,13 @@ def test_quality_keeps_texts_like_the_good_ones(spark):
     kept = {r["doc_id"] for r in quality.select_documents(docs, quality.fit_importance(docs, labels)).where("kept").collect()}
     good = {i for i in range(800) if i % 4}
     assert len(good & kept) > 0.97 * len(good) and len(kept - good) < 20
+
+
+def test_quality_tells_phrases_of_the_same_words_apart(spark):
+    rng = np.random.default_rng(2)
+    good, bad = ["act now", "free tree", "buy river"], ["now act", "tree buy", "river free"]
+    texts = [" ".join(rng.choice(good if i % 2 else bad, 40)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(0, 600, 3)], "doc_id long, quality int, toxic int")
+    kept = [r["doc_id"] for r in quality.select_documents(docs, quality.fit_importance(docs, labels)).where("kept").collect()]
+    assert len(kept) > 250 and np.mean(np.array(kept) % 2) > 0.95
