@@ -14,13 +14,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from delayscope.llm.spans import add_text_columns, byte_sums, span_hashes, text_blocks, word_spans
-from delayscope.session import load_table
+from delayscope.session import load_table, materialize
 
-#: Values that have no target of their own are raked together under this name.
+#: NULL and values that have no target are raked together under this name.
 REST = "(rest)"
 
 
@@ -114,64 +114,111 @@ def keep_probabilities(tokens: np.ndarray, members: Sequence[np.ndarray], target
     return np.minimum(fitted * size / tokens, 1.0)
 
 
-def _named(column: str, values: Sequence[str]) -> Column:
-    return F.when(F.col(column).isin(list(values)), F.col(column)).otherwise(F.lit(REST))
-
-
-def tempered_targets(documents: DataFrame, columns: Sequence[str], power: float, most_values: int = 200) -> dict[str, dict[str, float]]:
-    """Target shares for each column: its values' token shares to the power
-    ``power``, below 1 to lift small values.  The ``most_values`` largest
-    values get targets of their own, the others share one."""
-    found = {}
+def tempered_targets(documents: DataFrame, columns: Sequence[str], power: float) -> dict[str, DataFrame]:
+    """Target shares ``value, share`` for each column: the token share of every
+    value to the power ``power``, below 1 to lift small values.  NULL is a value
+    too, named ``REST``."""
+    cells, found = materialize(documents.groupBy(*columns).agg(F.sum("tokens").alias("tokens"))), {}
     for column in columns:
-        sizes = documents.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").alias("tokens"))
-        named = sizes.where(F.col("value").isNotNull() & (F.col("tokens") > 0)).orderBy(F.desc("tokens"), "value").limit(most_values).collect()
-        every = sizes.agg(F.sum("tokens")).first()[0] or 0
-        shares = {r["value"]: r["tokens"] ** power for r in named}
-        rest = every - sum(r["tokens"] for r in named)
-        if rest > 0:
-            shares[REST] = float(rest) ** power
-        total = sum(shares.values())
-        found[column] = {value: share / total for value, share in shares.items()}
+        sizes = cells.groupBy(F.coalesce(column, F.lit(REST)).alias("value")).agg(F.sum("tokens").cast("double").alias("tokens")).where("tokens > 0")
+        total = sizes.agg(F.sum(F.pow("tokens", F.lit(power)))).first()[0] or 1.0
+        found[column] = sizes.select("value", (F.pow("tokens", F.lit(power)) / total).alias("share"))
     return found
 
 
-def mixing_weights(documents: DataFrame, targets: Mapping[str, Mapping[str, float]], least: float = 0.5) -> DataFrame:
+def _cells(documents: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+    """Tokens of each combination of the targets' columns (``_0``, ``_1``, ...)
+    with the value whose target it counts for (``value0``) and that target
+    (``share0``)."""
+    cells = documents.groupBy(*(F.col(c).alias(f"_{i}") for i, c in enumerate(targets))).agg(F.sum("tokens").cast("double").alias("cell_tokens")).where("cell_tokens > 0")
+    for i, target in enumerate(targets.values()):
+        rest = target.where(F.col("value") == REST).first()
+        named = target.select(F.col("value").alias(f"value{i}"), F.col("share").alias(f"share{i}"))
+        cells = cells.join(named, F.coalesce(f"_{i}", F.lit(REST)) == F.col(f"value{i}"), "left")
+        cells = cells.fillna({f"value{i}": REST, f"share{i}": float(rest["share"]) if rest else 0.0})
+    return materialize(cells)
+
+
+def _rake_table(cells: DataFrame, margins: int, rounds: int = 200, tolerance: float = 1e-4) -> DataFrame:
+    """``rake`` for any number of cells, by grouped sums and joins: scales
+    ``free`` with ``most`` as its bound."""
+    held, wants, before = F.sum(F.least("free", "most")), [], np.inf
+    for i in range(margins):
+        values = materialize(cells.groupBy(f"value{i}").agg(F.first(f"share{i}").alias("target"), F.sum("most").alias("capacity")))
+        level, last = 1 / (values.agg(F.sum("target")).first()[0] or 1.0), 0.0
+        while level > last:
+            full = F.col("target") * level > F.col("capacity")
+            filled, others = values.agg(F.sum(F.when(full, F.col("capacity")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("target")))).first()
+            last, level = level, max(1 - filled, 0.0) / others if others else level
+        wants.append(materialize(values.select(f"value{i}", F.least(F.col("target") * last, "capacity").alias("wanted"))))
+    for _ in range(rounds):
+        gap = 0.0
+        for i, wanted in enumerate(wants):
+            sums = materialize(cells.groupBy(f"value{i}").agg(held.alias("held")).join(wanted, f"value{i}"))
+            gap += sums.agg(F.sum(F.abs(F.col("wanted") - F.col("held")))).first()[0]
+            factors = sums.select(f"value{i}", F.when(F.col("held") > 0, F.col("wanted") / F.col("held")).otherwise(0.0).alias("factor"))
+            cells = materialize(cells.join(factors, f"value{i}").withColumn("free", F.col("free") * F.col("factor")).drop("factor"))
+        if gap < tolerance or gap > 0.99 * before:
+            break
+        before = gap
+    return cells.withColumn("free", F.least("free", "most"))
+
+
+def _keep_table(cells: DataFrame, margins: int, least: float) -> DataFrame:
+    """``keep_probabilities`` for any number of cells, as column ``keep``."""
+    total = cells.agg(F.sum("cell_tokens")).first()[0]
+    fitted = materialize(_rake_table(cells.withColumns({"free": F.col("cell_tokens") / total, "most": F.lit(float("inf"))}), margins))
+    weight = F.col("free") / F.col("cell_tokens")
+    # Cells of nearly equal weight are one step of the scale.
+    steps = fitted.where("free > 0").groupBy(F.round(F.log2(weight) * 64).alias("step")).agg(F.sum("cell_tokens").alias("tokens"), F.sum("free").alias("free")).collect()
+    if not steps:
+        return fitted.withColumn("keep", F.lit(0.0))
+    tokens = np.array([r["tokens"] for r in steps])
+    scale = float(mix_scale(np.array([r["free"] for r in steps]) / tokens, tokens, least))
+    size = fitted.agg(F.sum(F.least(weight * scale, F.lit(1.0)) * F.col("cell_tokens"))).first()[0]
+    bounded = fitted.withColumn("most", F.when(F.col("free") > 0, F.col("cell_tokens") / size).otherwise(0.0))
+    return _rake_table(bounded, margins).withColumn("keep", F.least(weight * size, F.lit(1.0)))
+
+
+#: Up to so many cells are raked in memory, which saves many small Spark jobs.
+FEW_CELLS = 100_000
+
+
+def mixing_weights(documents: DataFrame, targets: Mapping[str, DataFrame], least: float = 0.5, few: int = FEW_CELLS) -> DataFrame:
     """Raked cells of ``documents`` (with ``tokens``): one row for each
-    combination of the targets' values, with its ``cell_tokens`` and the
-    ``keep`` probability that brings the token shares to the targets while
-    keeping the share ``least`` of the tokens or more.
-    There are at most as many cells as combinations of named values."""
-    names = list(targets)
-    named = [_named(c, [v for v in targets[c] if v != REST]).alias(f"_{c}") for c in names]
-    cells = documents.groupBy(*named).agg(F.sum("tokens").cast("double").alias("tokens")).collect()
-    spark = documents.sparkSession
-    schema = ", ".join([*(f"`_{c}` string" for c in names), "cell_tokens double, keep double"])
-    cells = sorted((c for c in cells if c["tokens"]), key=lambda c: tuple(c[:-1]))
-    if not cells:
-        return spark.createDataFrame([], schema)
+    combination of the columns' values (``_0``, ``_1``, ... in the targets'
+    order), with its ``cell_tokens`` and the ``keep`` probability that brings
+    the token shares to the targets while keeping the share ``least`` of the
+    tokens or more.  More than ``few`` cells are raked as a table."""
+    cells, margins = _cells(documents, targets), range(len(targets))
+    names = [*(f"_{i}" for i in margins), *(f"value{i}" for i in margins), "cell_tokens", "keep"]
+    if cells.count() > few:
+        return materialize(_keep_table(cells, len(targets), least).select(names))
+    rows = sorted(cells.collect(), key=lambda r: tuple(str(r[f"_{i}"]) for i in margins))
+    schema = ", ".join(f"{n} {'double' if n in ('cell_tokens', 'keep') else 'string'}" for n in names)
+    if not rows:
+        return documents.sparkSession.createDataFrame([], schema)
     members, shares = [], []
-    for i, column in enumerate(names):
-        values = {v: n for n, v in enumerate(dict.fromkeys([*targets[column], REST]))}
-        members.append(np.array([values[c[i]] for c in cells]))
-        shares.append(np.array([targets[column].get(v, 0.0) for v in values]))
-    keep = keep_probabilities(np.array([c["tokens"] for c in cells]), members, shares, least)
-    return spark.createDataFrame([(*c, float(k)) for c, k in zip(cells, keep)], schema)
+    for i in margins:
+        _, first, member = np.unique([r[f"value{i}"] for r in rows], return_index=True, return_inverse=True)
+        members.append(member)
+        shares.append(np.array([r[f"share{i}"] for r in rows])[first])
+    keep = keep_probabilities(np.array([r["cell_tokens"] for r in rows]), members, shares, least)
+    return documents.sparkSession.createDataFrame([(*(r[n] for n in names[:-1]), float(k)) for r, k in zip(rows, keep)], schema)
 
 
-def target_gaps(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+def target_gaps(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """What the mix of ``cells`` (from ``mixing_weights``) leaves open:
     ``column, value, target`` and the ``expected`` share of tokens."""
-    spark, found = cells.sparkSession, []
-    total = cells.agg(F.sum(F.col("keep") * F.col("cell_tokens"))).first()[0] or 1.0
-    for column, shares in targets.items():
-        wanted = spark.createDataFrame([(column, v, float(s)) for v, s in shares.items()], "column string, value string, target double")
-        held = cells.groupBy(F.col(f"_{column}").alias("value")).agg((F.sum(F.col("keep") * F.col("cell_tokens")) / total).alias("expected"))
-        found.append(wanted.join(held, "value", "left").select("column", "value", "target", F.coalesce("expected", F.lit(0.0)).alias("expected")))
+    found, kept = [], F.sum(F.col("keep") * F.col("cell_tokens"))
+    total = cells.agg(kept).first()[0] or 1.0
+    for i, (column, wanted) in enumerate(targets.items()):
+        held = cells.groupBy(F.col(f"value{i}").alias("value")).agg((kept / total).alias("expected"))
+        found.append(wanted.join(held, "value", "left").select(F.lit(column).alias("column"), "value", F.col("share").alias("target"), F.coalesce("expected", F.lit(0.0)).alias("expected")))
     return reduce(DataFrame.union, found)
 
 
-def sample_mix(documents: DataFrame, targets: Mapping[str, Mapping[str, float]], key: str = "doc_id", seed: int = 0, least: float = 0.5) -> DataFrame:
+def sample_mix(documents: DataFrame, targets: Mapping[str, DataFrame], key: str = "doc_id", seed: int = 0, least: float = 0.5) -> DataFrame:
     """Sample ``documents`` (with ``tokens`` and the targets' columns) so that
     expected token shares come as near to the targets as a mix can that keeps
     the share ``least`` of the tokens; adds ``keep_probability``.
@@ -182,12 +229,13 @@ def sample_mix(documents: DataFrame, targets: Mapping[str, Mapping[str, float]],
     weigh nothing and are always kept.  The draw depends on the key and the
     seed only, so a rerun keeps the same documents.
     """
-    cells = mixing_weights(documents, targets, least).drop("cell_tokens")
-    on = [_named(c, [v for v in targets[c] if v != REST]) == cells[f"_{c}"] for c in targets]
+    own = [f"_{i}" for i in range(len(targets))]
+    cells = mixing_weights(documents, targets, least).select(*own, "keep")
+    on = [F.col(c).eqNullSafe(cells[n]) for c, n in zip(targets, own)]
     uniform = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed), F.lit("mix")), 11).cast("double") / float(1 << 53)
     chance = F.when(F.col("tokens") == 0, F.lit(1.0)).otherwise(F.coalesce("keep", F.lit(0.0)))
     joined = documents.drop("keep_probability", "keep").join(cells, on, "left").withColumn("keep_probability", chance)
-    return joined.where(uniform < F.col("keep_probability")).drop("keep", *[f"_{c}" for c in targets])
+    return joined.where(uniform < F.col("keep_probability")).drop("keep", *own)
 
 
 #: Power that lifts small sources, languages and topics in the standard mix.

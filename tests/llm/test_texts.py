@@ -206,6 +206,17 @@ def test_tiny_source_does_not_thin_out_the_mix(spark):
     assert gaps.expected["tiny"] < gaps.target["tiny"] and np.allclose(gaps.expected.drop("tiny"), 0.1, atol=1e-3)
 
 
+def test_every_source_has_its_own_target(spark):
+    made = [(i, f"s{i % 300}", "en" if i % 7 else None, 10 + i % 300) for i in range(6000)]
+    docs = spark.createDataFrame(made, "doc_id long, source string, lang string, tokens long")
+    targets = mixing.tempered_targets(docs, ["source", "lang"], 0.8)
+    assert targets["source"].count() == 300
+    few, many = (mixing.mixing_weights(docs, targets, few=n).toPandas().fillna("").sort_values(["_0", "_1"]) for n in (10_000, 0))
+    assert len(few) == len(many) and np.allclose(few.keep, many.keep, atol=0.02)
+    gaps = mixing.target_gaps(mixing.mixing_weights(docs, targets), targets).toPandas()
+    assert np.abs(gaps.expected - gaps.target).max() < 1e-3
+
+
 def test_quality_keeps_texts_like_the_good_ones(spark):
     rng = np.random.default_rng(1)
     texts = [" ".join(rng.choice(["tree", "river", "stone", "cloud"] if i % 4 else ["buy", "now", "tree", "win"], 60)) for i in range(800)]
