@@ -39,7 +39,7 @@ def _drawn(rng: np.random.Generator, left: np.ndarray, n: int) -> np.ndarray:
 def communication_matrix(sent: np.ndarray, received: np.ndarray, seed: int) -> np.ndarray:
     """Rows that each block (``sent`` holds their sizes) sends to each cell of
     size ``received``: row and column sums are exact, and the counts have the
-    joint law of a uniform shuffle."""
+    joint law of a uniform shuffle, nearly so from ``EXACT_DRAWS`` rows on."""
     rng, left = np.random.default_rng(seed), np.asarray(received, dtype=np.int64).copy()
     matrix = np.zeros((len(sent), len(left)), dtype=np.int64)
     for i, n in enumerate(sent):
@@ -73,7 +73,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, key: str = "doc_id",
     """``rows`` with ``shard`` (from 0) and ``slot``, the gapless place in it.
 
     Shard sizes differ by at most one row, and every assignment of rows to
-    shards and slots is equally likely over seeds.  The order is random by
+    shards and slots is equally likely over seeds.  From ``EXACT_DRAWS`` rows on
+    that holds nearly: the counts that blocks send to cells are then rounded
+    normal draws instead of hypergeometric ones.  The order is random by
     hashes of ``key`` and ``seed``, so a rerun or a recomputed task gives the
     same places as long as keys are distinct; rows that repeat a key, or have
     none, get distinct slots too.  An empty table gives an empty result.
