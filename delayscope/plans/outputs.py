@@ -34,10 +34,10 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct incident time text of the cleaned CSV file with the time it
+    """Each distinct incident time text of the cleaned CSV files with the time it
     names, its hour and its rows."""
     folder = new_work_dir(spark, "cleaned_csv")
-    write_csv(cleaned_reports(spark, data_dir), folder)
+    write_csv(cleaned_reports(spark, data_dir), folder, single_file=False)
     texts = read_csv(spark, folder, line_breaks=True).groupBy(F.col("occurred_at").alias("occurred_text"))
     times = texts.agg(F.count(F.lit(1)).alias("rows")).withColumn("occurred_at", parse_iso_time("occurred_text"))
     return times.select("occurred_text", "occurred_at", F.hour("occurred_at").alias("hour"), "rows")

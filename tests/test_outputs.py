@@ -116,3 +116,11 @@ def test_command_line_runs_a_job(spark, work_dir):
 
     main(["profile", data_dir("sf0.001"), f"{work_dir}/profile"])
     assert read_csv(spark, f"{work_dir}/profile/profiling_stats").count() == 1
+
+
+def test_event_times_are_written_by_many_tasks(spark, work_dir, monkeypatch):
+    rows = outputs.cleaned_reports(spark, data_dir("sf0.001")).repartition(3)
+    monkeypatch.setattr(outputs, "cleaned_reports", lambda *_: rows)
+    monkeypatch.setattr(outputs, "new_work_dir", lambda *_: f"{work_dir}/times")
+    assert outputs.csv_event_times(spark, "").agg({"rows": "sum"}).first()[0] == rows.count()
+    assert len([f for f in os.listdir(f"{work_dir}/times") if f.endswith(".csv")]) == 3
