@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from delayscope.llm.spans import mix, text_blocks
 
 #: Names kept of a text's phrases: the smallest under as many hash functions.
-SLOTS = 96
+SLOTS = 128
 
 #: Phrases are compared from this level up; they span some ten bytes there.
 FROM_LEVEL = 2
@@ -28,6 +28,7 @@ FROM_LEVEL = 2
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 _PLACES = np.cumprod(np.full(16, 0xD1342543DE82EF95, dtype=np.uint64))
+_DIGITS = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 _HASHES = np.random.default_rng(7).integers(1 << 31, size=(SLOTS, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -85,8 +86,8 @@ def parse(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _smallest(names: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
-    """One byte of the smallest name of each text under each hash function."""
-    found = np.zeros((count, SLOTS), dtype=np.uint8)
+    """A hex digit of the smallest name of each text under each hash function."""
+    found = np.full((count, SLOTS), _DIGITS[0])
     order = np.argsort(text, kind="stable")
     names, text = (names[order] >> np.uint64(32)).astype(np.uint32), text[order]
     begin = np.flatnonzero(np.r_[True, text[1:] != text[:-1]]) if len(text) else text
@@ -94,12 +95,12 @@ def _smallest(names: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
     for slot, (a, b) in enumerate(_HASHES if len(text) else []):
         np.bitwise_xor(names, b, out=hashed)
         np.multiply(hashed, a, out=hashed)
-        found[text[begin], slot] = mix(np.minimum.reduceat(hashed, begin).astype(np.uint64)) >> np.uint64(56)
+        found[text[begin], slot] = _DIGITS[mix(np.minimum.reduceat(hashed, begin).astype(np.uint64)) >> np.uint64(60)]
     return found
 
 
 def fingerprints(texts: pa.Array) -> list[str]:
-    """Fingerprint of each text in hex: the name of its whole, then one byte for
+    """Fingerprint of each text in hex: the name of its whole, then one digit for
     each of the smallest phrase names."""
     found: list[str] = []
     for _, names, offsets in text_blocks(texts):
@@ -118,7 +119,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
                 names, text = parse(names, text)
             level += 1
         smallest = _smallest(np.concatenate([n for n, _ in kept]), np.concatenate([t for _, t in kept]), count)
-        found += [f"{w:016x}{s.tobytes().hex()}" for w, s in zip(whole.tolist(), smallest)]
+        found += [f"{w:016x}{s.tobytes().decode()}" for w, s in zip(whole.tolist(), smallest)]
     return found
 
 
@@ -146,8 +147,8 @@ def likeness(a: Column, b: Column) -> Column:
     """How much two texts have in common by their fingerprints, from 0 to 1:
     an estimate of their shared phrases' part of all their phrases.  Texts that
     are not equal are never quite alike."""
-    slots = F.sequence(F.lit(17), F.lit(15 + 2 * SLOTS), F.lit(2))
-    same = F.aggregate(slots, F.lit(0), lambda n, i: n + (F.substr(a, i, F.lit(2)) == F.substr(b, i, F.lit(2))).cast("int"))
-    # Bytes of different names agree once in 256 times.
-    share = F.greatest((same / SLOTS - 1 / 256) / (1 - 1 / 256), F.lit(0.0))
+    slots = F.sequence(F.lit(17), F.lit(16 + SLOTS))
+    same = F.aggregate(slots, F.lit(0), lambda n, i: n + (F.substr(a, i, F.lit(1)) == F.substr(b, i, F.lit(1))).cast("int"))
+    # Digits of different names agree once in 16 times.
+    share = F.greatest((same / SLOTS - 1 / 16) / (1 - 1 / 16), F.lit(0.0))
     return F.when(a == b, 1.0).otherwise(F.least(share, F.lit(1 - 1 / (2 * SLOTS))))
