@@ -28,8 +28,3 @@ def csv_fields(line: Column | str) -> Column:
     quotes and has doubled quotes undone; an empty unquoted field is NULL;
     all other text is kept exactly, spaces included."""
     return F.transform(raw_fields(line), _unquote)
-
-
-def field_count(line: Column | str) -> Column:
-    """Number of fields of a CSV line."""
-    return F.size(raw_fields(line))

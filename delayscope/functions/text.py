@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, FloatType, TimestampType
 
 from delayscope.functions.time import time_text
 
@@ -29,13 +29,23 @@ def company_code(name: Column | str) -> Column:
     return F.when(name.contains("(") & (code != ""), code)
 
 
+def plain_number(number: Column) -> Column:
+    """A floating number as plain decimal text, never in powers of ten:
+    ``12000000.0``, not ``1.2E7``.  Numbers from 1e20 up keep the power."""
+    text = number.cast("string")
+    decimal = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(decimal, text)).otherwise(text)
+
+
 def profile_text(column: Column, data_type: DataType) -> Column:
     """A value as the text the profiling reports compare.
 
-    Strings stay as stored, doubles print with at least one fractional digit
-    (``15.0``) and timestamps in ISO-8601 with milliseconds, the forms a CSV
+    Strings stay as stored, doubles print as plain decimals with at least one
+    fractional digit (``15.0``) and timestamps in ISO-8601 with milliseconds, the forms a CSV
     hand-off would carry.
     """
     if isinstance(data_type, TimestampType):
         return time_text(column)
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return plain_number(column)
     return column.cast("string")

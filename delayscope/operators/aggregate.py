@@ -15,12 +15,6 @@ def mean_by(df: DataFrame, keys: Sequence[str], value: str, out: str = "average_
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"), F.avg(value).alias(out))
 
 
-def count_by(df: DataFrame, keys: Sequence[str], non_null: str | None = None, out: str = "count") -> DataFrame:
-    """Rows per group, or non-NULL values of ``non_null`` per group."""
-    counted = F.count(F.col(non_null)) if non_null else F.count(F.lit(1))
-    return df.groupBy(*keys).agg(counted.alias(out))
-
-
 def peak_rows(df: DataFrame, within: Sequence[str], value: str, highest: bool = True) -> DataFrame:
     """Rows whose ``value`` equals the extreme of their group, ties all kept.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from delayscope.functions.text import profile_text
+from delayscope.operators.quantiles import exact_percentiles
+from delayscope.session import materialize
 
 
 def _long_form(row: DataFrame, columns: Sequence[str], fields: dict[str, str]) -> DataFrame:
@@ -25,11 +27,6 @@ def _long_form(row: DataFrame, columns: Sequence[str], fields: dict[str, str]) -
     return row.select(F.inline(F.array(*structs)))
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """Rows of ``df`` as a one-row frame (lazy, unlike ``DataFrame.count``)."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def missing_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: rows with NULL, or NaN in a floating column, and whether any."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -133,9 +130,34 @@ def summary_stats(df: DataFrame, column: str, suffix: str, accuracy: int = 10000
     ]
 
 
-def profile_report(df: DataFrame, measures: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row with the four summary statistics of each ``(column, suffix)``."""
+def exact_medians(df: DataFrame, columns: Sequence[str], bucket_width: float = 1000.0) -> DataFrame:
+    """``column_name, median`` of numeric columns: of the ``n`` values in rising
+    order the one at ``n / 2``, rounded up.  Values are counted per bucket first
+    and only the middle bucket is looked at closely, so none are gathered."""
+    values = stacked_values(df.select(*[F.col(c).cast("double").alias(c) for c in columns]), columns)
+    middle = exact_percentiles(values, ["column_name"], "value", [0.5], bucket_width)
+    return middle.select("column_name", F.col("percentile").alias("median"))
+
+
+def exact_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per numeric column: mean, exact median (as int) and sample
+    standard deviation, NULL where there are too few values."""
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [F.avg(c).alias(f"mean_{i}"), F.stddev_samp(c).alias(f"dev_{i}")]
+    moments = _long_form(df.agg(*aggs), columns, {"mean": "mean", "stddev": "dev"})
+    return moments.join(exact_medians(df, columns), "column_name", "left").select("column_name", "mean", F.col("median").cast("int"), "stddev")
+
+
+def profile_report(df: DataFrame, measures: Sequence[tuple[str, str]], exact: bool = False) -> DataFrame:
+    """One row with the four summary statistics of each ``(column, suffix)``.
+    ``exact`` replaces the sketched medians by exact ones, for two more passes."""
     aggs: list[Column] = []
     for column, suffix in measures:
         aggs += summary_stats(df, column, suffix)
-    return df.agg(*aggs)
+    report = df.agg(*aggs)
+    if not exact:
+        return report
+    medians = materialize(exact_medians(df, [c for c, _ in measures]))
+    found = {f"median{suffix}": medians.where(F.col("column_name") == c).select(F.col("median").cast("int")).scalar() for c, suffix in measures}
+    return report.withColumns(found)

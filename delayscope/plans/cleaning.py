@@ -15,7 +15,7 @@ from delayscope.operators.categories import category_mapping, index_categories
 from delayscope.operators.columns import cast_columns, drop_incomplete, drop_sentinel, keep_columns
 from delayscope.operators.profile import missing_audit
 from delayscope.schema import CATEGORY_COLUMNS, REPORT_KEY, REQUIRED_COLUMNS
-from delayscope.session import load_table
+from delayscope.session import load_table, new_work_dir
 from delayscope.sources.csvfiles import write_csv
 from delayscope.sources.feed import NUMBER_TYPES, apply_types, bind_by_name, read_export_files, well_formed
 
@@ -68,8 +68,9 @@ def incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned incident table: one row per surviving raw row, repeats kept."""
-    return cleaned_reports(spark, data_dir)
+    """Run the cleaning job on the report feed into a fresh folder: the stored
+    table has one row per surviving raw row, repeats kept."""
+    return run_cleaning(spark, load_table(spark, data_dir, "delay_reports"), new_work_dir(spark, "cleaned"))
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +160,10 @@ def issue_column() -> F.Column:
 
 
 def quarantine_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its report key and the first check it fails."""
+    """Route the raw rows to a cleaned and a quarantine table in a fresh folder,
+    and return every row's report key and the first check it fails."""
     raw = load_table(spark, data_dir, "delay_reports")
+    run_quarantine(spark, raw, new_work_dir(spark, "quarantine"))
     return raw.select("report_id", "updated_at", issue_column().alias("issue"))
 
 

@@ -12,7 +12,7 @@ from delayscope.functions.time import parse_event_time
 from delayscope.ml import forest as rf
 from delayscope.ml.features import FEATURES, LABEL, assemble, feature_rows, with_side
 from delayscope.operators.categories import category_mapping
-from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports, incident_rows
 from delayscope.plans.feeds import ingest_snapshot
 from delayscope.schema import CATEGORY_COLUMNS
 from delayscope.session import load_table, new_work_dir
@@ -30,7 +30,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's side of the keyed split, with its row count."""
-    rows = features_of(spark, data_dir)
+    rows = with_side(incident_rows(spark, data_dir).where("occurred_at IS NOT NULL"))
     return rows.groupBy("report_id", "side").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -76,10 +76,11 @@ def forest_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out rows scored by the cross-validated forest."""
-    train, test = _sides(spark, data_dir)
-    best, _ = rf.cross_validate(train)
-    return rf.score(best, test).select("report_id", *FEATURES, LABEL, "prediction")
+    """Held-out rows scored by the cross-validated forest.  Its grid, errors and
+    feature importances are stored beside them in a fresh folder."""
+    out_dir = new_work_dir(spark, "model")
+    run_model(spark, cleaned_reports(spark, data_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/predictions")
 
 
 def prediction_errors(scored: DataFrame, train: DataFrame) -> DataFrame:

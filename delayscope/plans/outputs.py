@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 
 from delayscope.functions.time import parse_iso_time
 from delayscope.plans import profiling, routes, trends
-from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports
+from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports, incident_rows
 from delayscope.plans.profiling import PROFILE_REPORTS_SQL
 from delayscope.plans.routes import ROUTE_DELAY_REPORTS_SQL, ROUTE_DELAY_SUMMARIES_SQL
 from delayscope.plans.trends import CALENDAR_TRENDS_SQL, TREND_PEAKS_SQL
-from delayscope.session import load_table, new_work_dir
+from delayscope.session import load_table, materialize, new_work_dir
 from delayscope.sources.csvfiles import read_csv, write_csv
 
 
@@ -82,12 +82,7 @@ def refresh_outputs(cleaned: DataFrame, trend: DataFrame | None = None, reports:
         "monthly_trend": trends.trend_grain(trend, "month"),
         "daily_trend": trends.trend_grain(trend, "day"),
         "hourly_trend": trends.trend_grain(trend, "hour"),
-        "worst_month_per_year": peaks.where(F.col("grain") == "month")
-        .select("year", "month", "average_delay")
-        .orderBy("year", "month"),
-        "worst_day_per_month": peaks.where(F.col("grain") == "day")
-        .select("year", "month", "day", "average_delay")
-        .orderBy("year", "month", "day"),
+        **_ordered_peaks(peaks),
         "route_avg_delay": routes.ordered_route_report(reports, "route_avg"),
         "route_hour_delay": routes.ordered_route_report(reports, "route_hour"),
         "route_borough_delay": routes.ordered_route_report(reports, "route_borough"),
@@ -98,6 +93,75 @@ def refresh_outputs(cleaned: DataFrame, trend: DataFrame | None = None, reports:
     }
 
 
+def write_reports(reports: dict[str, DataFrame], out_dir: str, parallel_writes: int = 4) -> None:
+    """Write each report as one CSV file with a header, in its own order.
+
+    The reports are small, independent jobs: submitting them from a few threads
+    lets the scheduler run them side by side."""
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        for written in [pool.submit(write_csv, df, f"{out_dir}/{name}", True, "overwrite", True) for name, df in reports.items()]:
+            written.result()
+
+
+def publish_trends(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write the monthly, daily and hourly trend in date order; returns all."""
+    trend = materialize(trends.calendar_trend(cleaned))
+    write_reports({f"{name}_trend": trends.trend_grain(trend, grain) for name, grain in (("monthly", "month"), ("daily", "day"), ("hourly", "hour"))}, out_dir)
+    return trend
+
+
+def publish_trend_peaks(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write the worst month of each year and the worst day of each month, in
+    date order; returns both."""
+    peaks = materialize(trends.trend_peak_rows(materialize(trends.calendar_trend(cleaned))))
+    write_reports(_ordered_peaks(peaks), out_dir)
+    return peaks
+
+
+def publish_route_reports(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write the four route reports in their published order; returns all."""
+    reports = materialize(routes.route_reports(cleaned))
+    names = {"route_avg_delay": "route_avg", "route_hour_delay": "route_hour", "route_borough_delay": "route_borough", "route_incident_count": "route_count"}
+    write_reports({name: routes.ordered_route_report(reports, part) for name, part in names.items()}, out_dir)
+    return reports
+
+
+def publish_route_summaries(cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write the borough ranking, the hours of each route and the busiest hours
+    in their published order; returns all."""
+    summaries = materialize(routes.route_summaries(materialize(routes.route_reports(cleaned))))
+    write_reports({name: routes.ordered_summary(summaries, name) for name in ("borough_ranking", "route_hour_presence", "busiest_hours")}, out_dir)
+    return summaries
+
+
+def calendar_trend_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the calendar trends of the report feed into a fresh folder."""
+    return publish_trends(incident_rows(spark, data_dir), new_work_dir(spark, "trends"))
+
+
+def trend_peak_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the worst periods of the report feed into a fresh folder."""
+    return publish_trend_peaks(incident_rows(spark, data_dir), new_work_dir(spark, "trend_peaks"))
+
+
+def route_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the route reports of the report feed into a fresh folder."""
+    return publish_route_reports(incident_rows(spark, data_dir), new_work_dir(spark, "routes"))
+
+
+def route_summary_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the route summaries of the report feed into a fresh folder."""
+    return publish_route_summaries(incident_rows(spark, data_dir), new_work_dir(spark, "route_summaries"))
+
+
+def _ordered_peaks(peaks: DataFrame) -> dict[str, DataFrame]:
+    month, day = (peaks.where(F.col("grain") == grain) for grain in ("month", "day"))
+    return {
+        "worst_month_per_year": month.select("year", "month", "average_delay").orderBy("year", "month"),
+        "worst_day_per_month": day.select("year", "month", "day", "average_delay").orderBy("year", "month", "day"),
+    }
+
+
 def refresh(spark: SparkSession, raw: DataFrame, out_dir: str, parallel_writes: int = 4) -> DataFrame:
     """Rebuild the cleaned table and every report under ``out_dir``.
 
@@ -118,14 +182,7 @@ def refresh(spark: SparkSession, raw: DataFrame, out_dir: str, parallel_writes:
     reports = routes.route_reports(stored).persist()
     try:
         outputs = refresh_outputs(stored, trend, reports)
-        # The reports are small, independent jobs: submitting them from a few
-        # threads lets the scheduler run them side by side.
-        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-            writes = [
-                pool.submit(write_csv, df, f"{out_dir}/{name}", True, "overwrite", True) for name, df in outputs.items()
-            ]
-            for w in writes:
-                w.result()
+        write_reports(outputs, out_dir, parallel_writes)
     finally:
         trend.unpersist()
         reports.unpersist()

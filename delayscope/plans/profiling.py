@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import TimestampType
 
+from delayscope.functions.text import profile_text
 from delayscope.functions.time import time_text
 from delayscope.operators import profile
 from delayscope.plans.cleaning import CLEANED_SQL, incident_rows
-from delayscope.sources.csvfiles import write_csv
 from delayscope.schema import MEASURES, PROFILED_COLUMNS
+from delayscope.session import materialize, new_work_dir
+from delayscope.sources.csvfiles import read_csv, write_csv
 
 # An empty normalised company name is what a CSV round trip turns into NULL.
 _EMPTY_AS_NULL = ("company_norm",)
@@ -39,6 +41,11 @@ def profiling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_stats_of(incident_rows(spark, data_dir))
 
 
+def exact_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, exact median and sample deviation of delay minutes and students."""
+    return profile.exact_summary(materialize(incident_rows(spark, data_dir).select(*MEASURES)), MEASURES)
+
+
 def text_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes of each profiled column compared as text."""
     return profile.min_max(profiled_text(incident_rows(spark, data_dir)), PROFILED_COLUMNS)
@@ -70,7 +77,7 @@ def typed_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def _typed_text(column, data_type):
     if isinstance(data_type, TimestampType):
         return time_text(column, "yyyy-MM-dd HH:mm:ss")
-    return column.cast("string")
+    return profile_text(column, data_type)
 
 
 def _render_typed(bounds: DataFrame) -> DataFrame:
@@ -100,11 +107,11 @@ def school_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incident_rows(spark, data_dir).groupBy("school_year").agg(F.count(F.lit(1)).alias("count"))
 
 
-def run_profiling(cleaned: DataFrame, out_dir: str) -> None:
+def run_profiling(cleaned: DataFrame, out_dir: str) -> DataFrame:
     """The profiling job: every profile of the cleaned table as one CSV file
     with a header under ``out_dir`` (text extremes, typed extremes, length
     bounds, top-20 frequencies, distinct counts and the one-row statistics
-    report).  Outputs are replaced whole."""
+    report).  Outputs are replaced whole.  Returns the stored statistics."""
     text = profiled_text(cleaned)
     typed = profiled_typed(cleaned)
     outputs = {
@@ -117,6 +124,14 @@ def run_profiling(cleaned: DataFrame, out_dir: str) -> None:
     }
     for name, df in outputs.items():
         write_csv(df, f"{out_dir}/{name}", mode="overwrite")
+    return read_csv(cleaned.sparkSession, f"{out_dir}/profiling_stats", schema=outputs["profiling_stats"].schema)
+
+
+def profile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the cleaned table into a fresh folder and return the statistics."""
+    cleaned = materialize(incident_rows(spark, data_dir).select(*PROFILED_COLUMNS))
+    return run_profiling(cleaned, new_work_dir(spark, "profile"))
+
 
 # DuckDB statements of what the jobs above return (see plans.cleaning).
 
@@ -144,6 +159,12 @@ SELECT avg(delay_min) AS mean_delay,
 FROM cleaned
 """
 
+SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, avg({c}) AS mean, CAST(quantile_disc({c}, 0.5) AS INTEGER) AS median,
+    stddev_samp({c}) AS stddev FROM ({CLEANED_SQL}) AS cleaned"""
+    for c in MEASURES
+)
+
 COLUMN_MIN_MAX_SQL = f"WITH t AS ({PROFILE_TEXT_SQL})\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, min({c}) AS min_text, max({c}) AS max_text FROM t" for c in _PROFILED
 )

@@ -22,6 +22,12 @@ def current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_reports_of(load_table(spark, data_dir, "delay_reports"))
 
 
+def stored_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the current reports in a fresh folder and return the stored table."""
+    table = f"{new_work_dir(spark, 'current_reports')}/table"
+    return read_stored(spark, store_current_reports(spark, load_table(spark, data_dir, "delay_reports"), table))
+
+
 def duplicate_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports with more than one row: copies versus real revisions."""
     audit = duplicate_audit(load_table(spark, data_dir, "delay_reports"), "report_id", "updated_at")

@@ -2,9 +2,9 @@
 parsed into the raw report table.
 
 Every line is tokenised by a Spark SQL expression, so parsing runs in the
-executors' generated code.  Each file carries its own header on line 1; data
-lines join their file's header, a table of one row per file that adaptive
-execution broadcasts once it has measured it.
+executors' generated code.  Each file carries its own header on line 1.  The
+headers, one row per file, are stored before data lines join them, so the
+planner knows their size and large files are not gathered by name.
 """
 
 from __future__ import annotations
@@ -70,16 +70,19 @@ NUMBER_TYPES = {"report_id": "bigint", "students": "int"}
 RAW_TABLE_TYPES = {c: {"report_id": "bigint", "students": "int"}.get(c, "string") for c in FEED_COLUMNS}
 
 
+def stored_headers(lines: DataFrame) -> DataFrame:
+    """``file_name, _header`` (the fields of line 1) of each file that has one,
+    as a stored table.  A copy of line 1 doesn't count twice."""
+    first = lines.where((F.col("line_no") == 1) & (F.col("line") != "")).groupBy("file_name").agg(F.min("line").alias("line"))
+    table = f"{new_work_dir(lines.sparkSession, 'export_headers')}/table"
+    first.select("file_name", csv_fields("line").alias("_header")).write.parquet(table)
+    return lines.sparkSession.read.parquet(table)
+
+
 def tokenized_lines(lines: DataFrame) -> DataFrame:
     """Non-empty data lines with their fields and their file's header fields."""
+    headers = stored_headers(lines)
     present = lines.where(F.col("line") != "")
-    # One header per file even if a copy of line 1 was stored twice, so no
-    # data line is joined twice.
-    headers = (
-        present.where(F.col("line_no") == 1)
-        .dropDuplicates(["file_name"])
-        .select("file_name", csv_fields("line").alias("_header"))
-    )
     data = present.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "line", csv_fields("line").alias("_fields")
     )
@@ -173,7 +176,9 @@ def header_check(lines: DataFrame, expected: Sequence[str] = FEED_HEADER) -> Dat
 
     Repeats are found by joining each line to its predecessor on
     ``(file_name, line_no)``, which spreads one large file over many tasks.
+    Lines are told apart by their length and two hashes, so no text moves.
     """
+    digest = F.struct(F.octet_length("line"), F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
     expected_arr = F.array(*[F.lit(h) for h in expected])
     header_rows = lines.where(F.col("line_no") == 1).select(
         "file_name",
@@ -182,15 +187,13 @@ def header_check(lines: DataFrame, expected: Sequence[str] = FEED_HEADER) -> Dat
         F.filter(expected_arr, lambda name: ~F.array_contains(csv_fields("line"), name)).alias("missing_columns"),
     )
     prior = lines.select(
-        "file_name", (F.col("line_no") + 1).alias("line_no"), F.col("line").alias("_prior_line")
+        "file_name", (F.col("line_no") + 1).alias("line_no"), digest.alias("_prior")
     )
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    widths = stored_headers(lines).select("file_name", F.size("_header").alias("header_fields"))
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(widths, "file_name")
+    data = data.select("file_name", "line_no", digest.alias("_own"), (F.size(csv_fields("line")) != F.col("header_fields")).alias("_malformed"))
     with_prior = data.join(prior, ["file_name", "line_no"], "left")
-    per_line = with_prior.join(header_rows.select("file_name", "header_fields"), "file_name", "inner").select(
-        "file_name",
-        (F.size(csv_fields("line")) != F.col("header_fields")).alias("_malformed"),
-        (F.col("line") == F.col("_prior_line")).alias("_repeat"),
-    )
+    per_line = with_prior.select("file_name", "_malformed", (F.col("_own") == F.col("_prior")).alias("_repeat"))
     counts = per_line.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if("_malformed").alias("malformed_lines"),

@@ -137,6 +137,14 @@ def test_partial_schema_nulls_times(spark):
     assert df.columns[-1] == "students" and len(df.columns) == 14
     assert df.where("occurred_at IS NOT NULL OR created_at IS NOT NULL").count() == 0
     assert df.where("report_id IS NOT NULL").count() > 0
+    lines = pd.read_parquet(f"{data_dir('sf0.01')}/feed_lines.parquet")
+    texts = [(i, c) for i, c in enumerate(df.columns[2:]) if c not in ("report_id", "occurred_at", "created_at", "students")]
+    wanted = []
+    for line in lines[(lines.line_no > 1) & (lines.line != "")].line:
+        fields = split_line(line)
+        wanted.append(tuple(fields[i] if i < len(fields) else None for i, _ in texts))
+    found = [tuple(r) for r in df.select(*[c for _, c in texts]).collect()]
+    assert sorted(map(repr, found)) == sorted(map(repr, wanted))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

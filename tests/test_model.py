@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from delayscope.ml import forest
 from delayscope.plans import model
 from tests.conftest import data_dir
 
@@ -36,6 +37,22 @@ def test_forest_fit_is_right_and_repeatable(spark, sides):
     assert np.allclose(merged, second.sort_values("report_id").prediction.values)
 
 
+def test_forest_does_not_depend_on_the_cluster(spark, monkeypatch):
+    """Different splits of the input and shuffle widths stand in for clusters
+    of different sizes."""
+    monkeypatch.setattr(forest, "PARTITION_ROWS", 200)
+    rows = model.features_of(spark, FOLDER).where("side = 'train'").drop("side")
+    found, shuffle = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for files, width in ((1, "3"), (7, "20")):
+            spark.conf.set("spark.sql.shuffle.partitions", width)
+            found.append(forest.fit_forest(rows.repartition(files), 3, 4).toDebugString.split("\n", 1)[1])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+    assert found[0] == found[1]
+    assert forest.training_table(rows).rdd.getNumPartitions() == -(-rows.count() // 200)
+
+
 def test_categorical_forest_fit(spark, sides):
     _check_scored(model.categorical_forest_fit(spark, FOLDER), sides)
 
@@ -61,6 +78,7 @@ def test_delay_model_and_rmse(spark, sides):
 def test_validation_split_grid(spark):
     grid = model.forest_train_validation_split(spark, FOLDER).toPandas()
     assert len(grid) == 4 and grid.is_best.sum() == 1
+    assert grid[grid.is_best].validation_rmse.iloc[0] == grid.validation_rmse.min()
     assert (grid.validation_rmse > 0).all()
 
 

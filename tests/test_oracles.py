@@ -19,6 +19,13 @@ CASES = {
     "quarantine_bad_reports": (cleaning.quarantine_issues, cleaning.QUARANTINE_SQL),
     "missing_audit": (cleaning.missing_audit_report, cleaning.MISSING_AUDIT_SQL),
     "profile_reports": (profiling.profiling_stats, profiling.PROFILE_REPORTS_SQL),
+    "published_profile": (profiling.profile_reports, profiling.PROFILE_REPORTS_SQL),
+    "summary_stats": (profiling.exact_statistics, profiling.SUMMARY_STATS_SQL),
+    "published_trends": (outputs.calendar_trend_reports, trends.CALENDAR_TRENDS_SQL),
+    "published_trend_peaks": (outputs.trend_peak_reports, trends.TREND_PEAKS_SQL),
+    "published_route_reports": (outputs.route_reports, routes.ROUTE_DELAY_REPORTS_SQL),
+    "published_route_summaries": (outputs.route_summary_reports, routes.ROUTE_DELAY_SUMMARIES_SQL),
+    "stored_current_reports": (versions.stored_current_reports, versions.CURRENT_REPORTS_SQL),
     "column_min_max": (profiling.text_min_max, profiling.COLUMN_MIN_MAX_SQL),
     "text_length_bounds": (profiling.text_lengths, profiling.TEXT_LENGTH_BOUNDS_SQL),
     "numeric_range": (profiling.text_range, profiling.NUMERIC_RANGE_SQL),

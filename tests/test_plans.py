@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from delayscope.plans import analysis, cleaning, profiling, routes, trends, versions
+from delayscope.plans import analysis, cleaning, feeds, profiling, routes, trends, versions
 from tests.conftest import data_dir
 
 FOLDER = data_dir("sf0.001")
@@ -50,6 +50,18 @@ def test_one_scan_without_python(spark, name):
     assert len(re.findall(r"FileScan parquet", plan)) <= 1, plan
 
 
+@pytest.mark.parametrize("job", [feeds.ingest_snapshot, feeds.csv_inferred, feeds.csv_strings])
+def test_export_lines_are_not_shuffled(spark, job):
+    plan = plan_text(job(spark, FOLDER))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_header_check_moves_no_text(spark):
+    plan = plan_text(feeds.feed_header_check(spark, FOLDER))
+    moved = [line for line in plan.splitlines() if "SortMergeJoin" in line or "hashpartitioning(file_name" in line]
+    assert moved and not any(re.search(r"\bline#", line) for line in moved)
+
+
 def test_scan_reads_only_needed_columns_with_pushed_filters(spark):
     plan = plan_text(trends.calendar_trends(spark, FOLDER))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
