@@ -35,3 +35,10 @@ def parse_iso_time(text: Column | str) -> Column:
     """ISO-8601 text, as the CSV sink writes it, back to a timestamp."""
     text = F.col(text) if isinstance(text, str) else text
     return F.try_to_timestamp(text)
+
+
+def first_school_year(school_year: Column | str) -> Column:
+    """The year in which a school year such as ``2021-2022`` begins; NULL for
+    other text.  Spaces at either end don't count."""
+    school_year = F.col(school_year) if isinstance(school_year, str) else school_year
+    return F.when(school_year.rlike(r"\A *[0-9]{4}-[0-9]{4} *\z"), F.substring(F.trim(school_year), 1, 4).cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from delayscope.functions.delay import delay_minutes_by_unit, first_two_digits_minutes
 from delayscope.functions.text import company_code, normalize_company
-from delayscope.functions.time import parse_event_time
+from delayscope.functions.time import first_school_year, parse_event_time
 from delayscope.operators import sequence
 from delayscope.operators.graph import key_components
 from delayscope.operators.quantiles import approx_percentiles, exact_percentiles, percentile_columns
@@ -204,8 +204,13 @@ def stratified_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company spellings grouped by shared normalised name or shared code."""
-    ensure_checkpoint_dir(spark)
-    raw = load_table(spark, data_dir, "delay_reports").where(F.col("company").isNotNull())
+    return alias_groups(load_table(spark, data_dir, "delay_reports"))
+
+
+def alias_groups(reports: DataFrame) -> DataFrame:
+    """The distinct ``company`` texts of ``reports``, grouped."""
+    ensure_checkpoint_dir(reports.sparkSession)
+    raw = reports.where(F.col("company").isNotNull())
     names = materialize(
         raw.groupBy("company").agg(F.count(F.lit(1)).alias("rows")).select(
             "company", normalize_company("company").alias("company_norm"), company_code("company").alias("code"), "rows"
@@ -403,8 +408,7 @@ def reason_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The line through all incidents is the line through the yearly means, each
     weighted by its incidents, so one aggregate gives it."""
-    rows = incident_rows(spark, data_dir).where(F.col("school_year").rlike(r"\A *[0-9]{4}-[0-9]{4} *\z"))
-    rows = rows.withColumn("_year", F.substring(F.trim("school_year"), 1, 4).cast("int"))
+    rows = incident_rows(spark, data_dir).withColumn("_year", first_school_year("school_year")).where("_year IS NOT NULL")
     trend = rows.groupBy("reason").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_distinct("_year").alias("school_years"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from delayscope.operators.aggregate import mean_by
@@ -84,7 +84,59 @@ def restated_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# DuckDB statement of what the job above returns (see plans.cleaning).
+def figures_as_known(states: DataFrame) -> DataFrame:
+    """Incidents and mean delay of each month of incidents as they stood at the
+    start of every later month, from report ``states`` with their validity.
+
+    A state adds to its month when it begins to hold and is taken off when it
+    ends.  These changes are summed per month first, so no state is repeated for
+    the months in which it holds."""
+
+    def next_start(moment: str) -> Column:
+        start = F.trunc(moment, "month")
+        return F.when(F.col(moment) == start, start).otherwise(F.add_months(start, 1))
+
+    span = states.agg(F.min("updated_at").alias("low"), F.greatest(F.max("updated_at"), F.max("valid_to")).alias("high"))
+    span = span.select(*[F.add_months(F.trunc(c, "month"), 1).alias(c) for c in ("low", "high")]).first()
+    incidents = prepare_incidents(states, keep=("updated_at", "valid_to")).where("occurred_at IS NOT NULL")
+    month = [F.year("occurred_at").alias("year"), F.month("occurred_at").alias("month"), F.col("delay_min").cast("long").alias("minutes")]
+    begin = incidents.select(next_start("updated_at").alias("as_of"), F.lit(1).alias("n"), *month)
+    end = incidents.where("valid_to IS NOT NULL").select(next_start("valid_to").alias("as_of"), F.lit(-1).alias("n"), *month)
+    changes = begin.union(end).groupBy("year", "month", "as_of").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("minutes")).alias("minutes"))
+    by_time = Window.partitionBy("year", "month").orderBy("as_of")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = changes.select(
+        "year", "month", "as_of", F.sum("n").over(upto).alias("incidents"), F.sum("minutes").over(upto).alias("minutes"), F.lead("as_of").over(by_time).alias("until")
+    ).where("incidents > 0")
+    last = F.coalesce(F.add_months("until", -1), F.lit(span["high"]))
+    every = known.where(last >= F.col("as_of")).select(F.explode(F.sequence("as_of", last, F.expr("INTERVAL 1 MONTH"))).alias("as_of"), "year", "month", "incidents", "minutes")
+    return every.where(F.col("as_of") >= F.lit(span["low"])).select("as_of", "year", "month", "incidents", (F.col("minutes") / F.col("incidents")).alias("average_delay"))
+
+
+def monthly_delay_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's figures as known at the start of every later month."""
+    return figures_as_known(report_history(spark, data_dir))
+
+
+# DuckDB statements of what the jobs above return (see plans.cleaning).
+# The first reads report_history's result as a table of that name.
+MONTHLY_DELAY_AS_KNOWN_SQL = f"""
+WITH span AS (
+  SELECT date_trunc('month', min(updated_at)) + INTERVAL 1 MONTH AS low,
+         date_trunc('month', greatest(max(updated_at), max(valid_to))) + INTERVAL 1 MONTH AS high FROM report_history
+),
+moments AS (SELECT unnest(generate_series(low, high, INTERVAL 1 MONTH)) AS as_of FROM span),
+held AS (
+  SELECT as_of, r.* FROM moments JOIN report_history r ON r.updated_at <= as_of AND (r.valid_to IS NULL OR r.valid_to > as_of)
+),
+incidents AS (
+  WITH delay_reports AS (SELECT * REPLACE (epoch(as_of)::BIGINT AS report_id) FROM held) {PREPARED_SQL}
+)
+SELECT CAST(make_timestamp(report_id * 1000000) AS DATE) AS as_of, CAST(year(occurred_at) AS INTEGER) AS year,
+       CAST(month(occurred_at) AS INTEGER) AS month, count(*) AS incidents, avg(delay_min) AS average_delay
+FROM incidents WHERE occurred_at IS NOT NULL GROUP BY ALL
+"""
+
 _MONTHLY_SQL = "SELECT year(occurred_at) AS year, month(occurred_at) AS month, count(*) AS n, avg(delay_min) AS delay FROM"
 RESTATED_MONTHLY_DELAY_SQL = f"""
 WITH published AS ({_MONTHLY_SQL} ({PREPARED_SQL}) AS p GROUP BY ALL),

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from delayscope.functions.delay import first_two_digits_minutes
-from delayscope.functions.time import parse_event_time
+from delayscope.functions.time import first_school_year, parse_event_time
 from delayscope.ml import forest as rf
 from delayscope.ml.features import FEATURES, LABEL, assemble, feature_rows, with_side
 from delayscope.operators.categories import category_mapping
 from delayscope.plans.cleaning import CLEANED_SQL, clean_incidents, cleaned_reports, incident_rows
 from delayscope.plans.feeds import ingest_snapshot
 from delayscope.schema import CATEGORY_COLUMNS
-from delayscope.session import load_table, new_work_dir
+from delayscope.session import load_table, materialize, new_work_dir
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +170,28 @@ def delay_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(terms, schema)
 
 
+def backtest(rows: DataFrame, year: str = "school_year") -> DataFrame:
+    """Predict every year of feature ``rows`` but the first with a forest fitted
+    on the years before it: rows used and predicted, the error beside that of
+    predicting the earlier mean, and the mean error."""
+    rows = materialize(rows)
+    years = [r[0] for r in rows.select(year).distinct().orderBy(year).collect()]
+    found = []
+    for tested in years[1:]:
+        earlier, later = rows.where(F.col(year) < tested).drop(year), rows.where(F.col(year) == tested)
+        scored = rf.score(rf.fit_forest(earlier, 20, 5), later)
+        errors = prediction_errors(scored, earlier).first()
+        bias = scored.agg(F.avg(F.col("prediction") - F.col(LABEL))).first()[0]
+        found.append((tested, earlier.count(), errors["test_rows"], errors["rmse"], errors["baseline_rmse"], bias))
+    return rows.sparkSession.createDataFrame(found, f"{year} int, train_rows long, test_rows long, rmse double, baseline_rmse double, bias double")
+
+
+def delay_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the delay model predicts school years that it has not seen."""
+    rows = feature_rows(cleaned_reports(spark, data_dir), first_school_year("school_year").alias("school_year"))
+    return backtest(rows.where("school_year IS NOT NULL"))
+
+
 def run_model(spark: SparkSession, cleaned: DataFrame, out_dir: str) -> DataFrame:
     """The model job in one fit: cross-validate the grid on the training side,
     refit the best setting, and store under ``out_dir`` the grid's mean RMSE

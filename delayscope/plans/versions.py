@@ -48,7 +48,7 @@ def merge_into_stored(spark: SparkSession, table_dir: str, corrections: DataFram
     return read_stored(spark, table_dir)
 
 
-def _newest_version(spark: SparkSession, table_dir: str) -> int | None:
+def newest_version(spark: SparkSession, table_dir: str) -> int | None:
     """Number of the newest version that was written to its end."""
     jvm = spark.sparkContext._jvm
     found = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/version=*/_SUCCESS")
@@ -58,18 +58,21 @@ def _newest_version(spark: SparkSession, table_dir: str) -> int | None:
 
 def read_stored(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest complete version of a table kept by :func:`replace_table`."""
-    return spark.read.parquet(f"{table_dir}/version={_newest_version(spark, table_dir)}")
+    return spark.read.parquet(f"{table_dir}/version={newest_version(spark, table_dir)}")
 
 
-def replace_table(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
+def replace_table(spark: SparkSession, rows: DataFrame, table_dir: str, version: int | None = None) -> None:
     """Make ``rows``, which may read the table itself, its new content.
 
     They are written beside the version in use and count once their folder is
     complete, so a stop at any point leaves the old version whole and the next
-    write starts over.  Older versions stay until they are cleared away.
+    write starts over.  Older versions stay until they are cleared away.  The
+    new version takes the next number unless a higher ``version`` is given.
     """
-    newest = _newest_version(spark, table_dir)
-    rows.write.mode("overwrite").parquet(f"{table_dir}/version={0 if newest is None else newest + 1}")
+    if version is None:
+        newest = newest_version(spark, table_dir)
+        version = 0 if newest is None else newest + 1
+    rows.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
 
 
 def merge_report_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,13 +26,14 @@ ORDERS = {
     "route_borough_delay": ["borough", "-average_delay"],
     "route_incident_count": ["-count"],
     "borough_ranking": ["-avg_delay"],
-    "route_hour_presence": ["route", "count"],
+    "route_hour_presence": ["route", "-count"],
     "busiest_hours": ["-count"],
 }
 
 
 def test_reports_are_written_in_order(spark, work_dir):
-    cleaned = incident_rows(spark, data_dir("sf0.001"))
+    # The files hold texts without the spaces at their ends.
+    cleaned = incident_rows(spark, data_dir("sf0.001")).withColumns({c: F.trim(c) for c in ("route", "borough")})
     for publish in (outputs.publish_trends, outputs.publish_trend_peaks, outputs.publish_route_reports, outputs.publish_route_summaries):
         publish(cleaned, work_dir)
     assert set(os.listdir(work_dir)) == set(ORDERS)
