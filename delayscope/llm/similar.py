@@ -1,11 +1,12 @@
 """N-gram Jaccard join: classes of documents with nearly equal word shingles.
 
 Overlap counts come from products of blocks of the sparse document by shingle
-matrix.  Which documents have to share a block follows from a bound: sets this
-similar differ in few shingles for their size, so when all possible shingles
-are dealt into a few more parts than that, some part holds exactly the same
-shingles in both sets.  Documents meet where a part is equal; pairs that can't
-reach the bound never meet.
+matrix.  Which documents have to share a block follows from bounds on the sizes
+of their sets: sets this similar share one of their few rarest shingles, so
+documents meet only there, and text that many documents have in common brings
+none of them together.  Such sets also differ in few shingles for their size:
+when all shingles are dealt into parts, most parts are equal, which tells close
+pairs without their texts.
 """
 
 from __future__ import annotations
@@ -28,7 +29,13 @@ BAND = 1.5
 #: Documents whose overlaps one matrix product counts.
 BLOCK = 256
 
-#: Members of a part whose agreement is counted in one piece.
+#: Texts of a block in which a shingle must occur to count as common there, and
+#: the most common shingles that are known to every task.  They only order the
+#: shingles, so that missing ones cost time, never links.
+OFTEN = 4
+MOST_COMMON = 1 << 19
+
+#: Members of a shingle whose agreement is counted in one piece.
 CROWD = 2048
 
 
@@ -63,16 +70,14 @@ class Division:
     """Sets of one run of texts dealt into parts, at one size level.
 
     ``sets`` are the sets divided, with their ``level`` and number of
-    ``parts``; ``owner, part, key`` describe each part that has shingles.
+    ``parts``; ``owner, quarter, mark`` describe each quarter of a part that has
+    shingles.
     """
 
     sets: np.ndarray
     level: np.ndarray
     parts: np.ndarray
     owner: np.ndarray
-    part: np.ndarray
-    key: np.ndarray
-    quarter_owner: np.ndarray
     quarter: np.ndarray
     mark: np.ndarray
 
@@ -83,9 +88,13 @@ def _may_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.floor(sizes * (100 - percent) / (100 + percent) + 1e-9).astype(np.int64)
 
 
-def _part_key(level: np.ndarray, part: np.ndarray, sums: np.ndarray | int = 0) -> np.ndarray:
-    tag = part.astype(np.uint64) * np.uint64(0x9FB21C65) + level.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return mix(mix(tag) + np.asarray(sums, dtype=np.uint64))
+def _levels(sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The level of every set and which sets have it: its own band of sizes,
+    then the next one for sets that a larger linked set may belong to."""
+    band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
+    upper = np.ceil(BAND ** (band + 1) + 1e-6)
+    yield band, sizes > 0
+    yield band + 1, (sizes > 0) & (sizes * 100 >= (upper - 1) * percent)
 
 
 def divide(values: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[Division]:
@@ -94,9 +103,7 @@ def divide(values: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[Div
     divided at the next one too.  There are more parts than shingles in which
     two linked sets of a level differ."""
     sizes = np.diff(bounds)
-    band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
-    upper = np.ceil(BAND ** (band + 1) + 1e-6)
-    for level, chosen in ((band, sizes > 0), (band + 1, (sizes > 0) & (sizes * 100 >= (upper - 1) * percent))):
+    for level, chosen in _levels(sizes, percent):
         most = _may_differ(2 * np.ceil(BAND ** (level + 1) + 1e-6), percent)
         parts = np.where(most > 0, most + 1 + most * 15 // 100, 1)
         owner = np.repeat(np.arange(len(sizes)), np.where(chosen, sizes, 0))
@@ -104,38 +111,32 @@ def divide(values: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[Div
         if not len(used):
             continue
         quarter = ((used >> np.uint64(32)) * (4 * parts[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        hashes, part = mix(used ^ np.uint64(0xA24BAED4)), quarter // 4
+        hashes = mix(used ^ np.uint64(0xA24BAED4))
         fine = np.flatnonzero(np.r_[True, (quarter[1:] != quarter[:-1]) | (owner[1:] != owner[:-1])])
         marks = (np.add.reduceat(hashes, fine) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
-        new = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])])
-        rows, key = np.flatnonzero(chosen), _part_key(level[owner[new]], part[new], np.add.reduceat(hashes, new))
-        yield Division(rows, level[rows], parts[rows], owner[new], part[new], key, owner[fine], quarter[fine], marks)
+        rows = np.flatnonzero(chosen)
+        yield Division(rows, level[rows], parts[rows], owner[fine], quarter[fine], marks)
 
 
-def part_keys(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the parts of each set, the set each belongs to, and the part's
-    place: its level times 2^20 and its number.
+def rarest(values: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of each set, from rare to common, and their sets.
 
-    Two sets whose intersection is ``percent`` of their union or more have a
-    key in common.  Parts without shingles are left out unless so many are
-    empty that linked sets might agree in none but those.
+    Two sets whose intersection is ``percent`` of their union or more share at
+    least that part of either, so leaving out one shingle less than that from
+    the end of both leaves one in common.  Any order does that if it is the same
+    for all sets: shingles that aren't ``common`` (sorted) by hash, then the
+    common ones by ``rank``.
     """
-    keys, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    level_of = np.zeros(len(bounds) - 1, dtype=np.int64)
-    for d in divide(values, bounds, percent):
-        level_of[d.sets] = d.level
-        keys.append(d.key)
-        owners.append(d.owner)
-        places.append((level_of[d.owner] << 20) + d.part)
-        empty = d.parts - np.bincount(d.owner, minlength=len(bounds) - 1)[d.sets]
-        agree = d.parts - _may_differ(2 * np.ceil(BAND ** (d.level + 1) + 1e-6), percent)
-        for i in np.flatnonzero(empty >= agree):
-            missing = np.setdiff1d(np.arange(d.parts[i]), d.part[d.owner == d.sets[i]])
-            level = np.full(len(missing), d.level[i])
-            keys.append(_part_key(level, missing))
-            owners.append(np.full(len(missing), d.sets[i]))
-            places.append((level << 20) + missing)
-    return np.concatenate(keys), np.concatenate(owners), np.concatenate(places)
+    sizes = np.diff(bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.zeros(len(values), dtype=np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        place = np.where(common[at] == values, rank[at] + 1, 0)
+    order = np.argsort(owner * (len(common) + 1) + place, kind="stable")
+    first = sizes + 1 + (-percent * sizes) // 100
+    chosen = np.arange(len(values)) - np.repeat(bounds[:-1], sizes) < np.repeat(first, sizes)
+    return values[order[chosen]], owner[chosen]
 
 
 def _profiles(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[list[dict]]:
@@ -146,7 +147,7 @@ def _profiles(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[list
         begin = np.zeros(len(bounds), dtype=np.int64)
         begin[d.sets] = 4 * (np.cumsum(d.parts) - d.parts)
         flat = np.zeros(4 * int(d.parts.sum()), dtype=np.uint8)
-        flat[begin[d.quarter_owner] + d.quarter] = d.mark
+        flat[begin[d.owner] + d.quarter] = d.mark
         raw = flat.tobytes()
         for row, level, a, n in zip(d.sets.tolist(), d.level.tolist(), begin[d.sets].tolist(), (4 * d.parts).tolist()):
             found[row].append({"level": level, "parts": raw[a : a + n]})
@@ -157,7 +158,8 @@ _PROFILES = pa.list_(pa.struct([("level", pa.int32()), ("parts", pa.binary())]))
 
 
 def _described(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, profiles``: equal sets are one node."""
+    """``doc_id, n_shingles, node, profiles``: equal sets are one node.  The
+    first row of each block of texts also lists the shingles ``common`` in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,38 +170,52 @@ def _described(documents: DataFrame, length: int, percent: int) -> DataFrame:
                     pa.array(_set_keys(values, bounds).view(np.int64)),
                     pa.array(_profiles(values, bounds, percent), _PROFILES),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "profiles"])
+                found, times = np.unique(values, return_counts=True)
+                common = [found[times >= OFTEN].view(np.int64)] + [None] * (len(bounds) - 2)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(common, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "profiles", "common"])
+
+    return documents.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_shingles long, node long, profiles array<struct<level:int,parts:binary>>, common array<long>"
+    )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, profiles array<struct<level:int,parts:binary>>")
 
+def _common_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles, sorted, and the rank of each, common ones last."""
+    counts = described.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
+    rows = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).select("shingle").toArrow()
+    found = rows.column("shingle").to_numpy().view(np.uint64)[::-1]
+    order = np.argsort(found)
+    return found[order], order
 
-def _part_members(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """``part, place, node`` of every set, sent once for equal sets among a few
-    texts."""
+
+def _shingle_members(documents: DataFrame, length: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``part, node``: the rarest shingles of every set, sent once for equal
+    sets among a few texts."""
+    known = documents.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, values, bounds in shingle_sets(batch.column("text"), length):
                 nodes = _set_keys(values, bounds)
-                parts, owner, place = part_keys(values, bounds, percent)
+                parts, owner = rarest(values, bounds, percent, *known.value)
                 once = np.zeros(len(nodes), dtype=bool)
                 once[np.unique(nodes, return_index=True)[1]] = True
                 sent = once[owner]
-                columns = parts[sent].view(np.int64), place[sent].astype(np.int32), nodes[owner[sent]].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "place", "node"])
+                columns = parts[sent].view(np.int64), nodes[owner[sent]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "node"])
 
-    return documents.select("text").mapInArrow(run, "part long, place int, node long")
+    return documents.select("text").mapInArrow(run, "part long, node long")
 
 
 def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Members of the parts that several nodes have, with the part's smallest
-    node, from rows sorted by part and node.  Keeps one row, not a group."""
+    """Members of the shingles that several nodes have, with the smallest of
+    these nodes, from rows sorted by part and node.  Keeps one row, not a group."""
     part = pivot = before = None
     shown = False
     for batch in batches:
         if not len(batch):
             continue
-        parts, places, nodes = (batch.column(c).to_numpy() for c in ("part", "place", "node"))
+        parts, nodes = (batch.column(c).to_numpy() for c in ("part", "node"))
         new = np.r_[parts[0] != part, parts[1:] != parts[:-1]]
         fresh = new | np.r_[nodes[0] != before, nodes[1:] != nodes[:-1]]
         heads = np.flatnonzero(new)
@@ -212,8 +228,8 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             first[0] = False
         told = member[first]
         rows = np.r_[member, told]
-        columns = parts[rows], places[rows], pivots[rows], np.r_[nodes[member], pivots[told]]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "place", "pivot", "node"])
+        columns = parts[rows], pivots[rows], np.r_[nodes[member], pivots[told]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "pivot", "node"])
         last = int(np.cumsum(new)[-1])
         shown = bool((group == last).any()) or (last == 0 and shown)
         part, pivot, before = parts[-1], pivots[-1], nodes[-1]
@@ -279,9 +295,8 @@ def _pairs_within(bounds: np.ndarray, together: int = 100_000) -> Iterator[tuple
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Unconnected pairs of a part's members that agree in as many quarters of
-    parts as linked sets of their sizes must.  Every part that a pair shares
-    tells it, so equal marks of unequal parts can't hide it."""
+    """Unconnected pairs of a shingle's members that agree in as many quarters of
+    parts as linked sets of their sizes must."""
     for rows, cuts in whole_groups(batches, ["level", "cell"]):
         level = rows.column("level").to_numpy()
         runs = np.flatnonzero(np.r_[True, level[1:] != level[:-1], True])
@@ -323,30 +338,29 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     fewer words is one shingle; NULL texts and texts without words have none
     and link with nothing.
 
-    First every set is compared, in blocks, with the sets that share most
-    parts with it; that connects groups of copies without looking at all their
-    pairs.  Then every pair that shares a part, is still unconnected and agrees
-    in enough parts is compared, so no link between classes is missed.
+    First every set is compared, in blocks, with the sets that share most of
+    its rarest shingles; that connects groups of copies without looking at all
+    their pairs.  Then every pair that shares one of them, is still unconnected
+    and agrees in enough parts is compared, so no link between classes is
+    missed.  Rows that repeat a ``doc_id`` are kept and judged by their texts.
     """
     described = stored(_described(documents, length, percent))
     owners = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    members = _part_members(documents, length, percent).repartition("part").sortWithinPartitions("part", "node")
-    shared = stored(members.mapInArrow(_shared_parts, "part long, place int, pivot long, node long"))
+    members = _shingle_members(documents, length, percent, _common_shingles(described)).repartition("part").sortWithinPartitions("part", "node")
+    shared = stored(members.mapInArrow(_shared_parts, "part long, pivot long, node long"))
     stars = shared.where("node != pivot").groupBy("pivot", "node").count()
     nearest = materialize(stars.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
     links = materialize(_links(nearest, owners, documents, length, percent))
 
-    placed = shared.join(link_components(links), "node", "left").select(
-        "part", F.shiftright("place", 20).alias("level"), "node", F.coalesce("component", "node").alias("component")
-    )
+    placed = shared.join(link_components(links), "node", "left").select("part", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")).where("low != high")
     profiles = described.dropDuplicates(["node"]).select("node", "n_shingles", F.inline("profiles"))
     cells = (
         placed.join(mixed.select("part", "cuts"), "part")
-        .join(profiles, ["node", "level"])
+        .join(profiles, "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "level", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "parts")
+        .select(F.xxhash64("part", "level", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "level", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "parts")
     )
     close = cells.repartition("cell").sortWithinPartitions("level", "cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long").distinct()
     every = materialize(links.union(_links(materialize(close), owners, documents, length, percent)))

@@ -91,6 +91,19 @@ def test_equal_marks_of_unequal_parts_hide_no_pair():
     assert found == [{"pivot": [10], "node": [20]}]
 
 
+def test_common_template_brings_no_documents_together(spark):
+    """Documents that share two thirds of their words but never link."""
+    template, made = [f"t{i}" for i in range(200)], []
+    for i in range(1200):
+        own = iter(range(100))
+        made.append((i, " ".join(w if n % 40 < 27 else f"d{i}x{next(own, 0)}" for n, w in enumerate(template + template[:100]))))
+    documents = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    common = similar._common_shingles(similar._described(documents, 4, 85))
+    members = similar._shingle_members(documents, 4, 85, common)
+    assert members.groupBy("part").count().where("count > 1").count() == 0
+    assert members.select("node").distinct().count() == 1200
+
+
 def test_benchmark_overlap(spark, table, rows, empty):
     items = [(1, rows[30][1]), (2, "a b"), (3, "a b"), (4, None), (5, ""), (6, "zz " * 12)]
 
