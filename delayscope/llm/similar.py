@@ -11,6 +11,7 @@ pairs without their texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,10 +30,8 @@ BAND = 1.5
 #: Documents whose overlaps one matrix product counts.
 BLOCK = 256
 
-#: Texts of a block in which a shingle must occur to count as common there, and
-#: the most common shingles that are known to every task.  They only order the
+#: The most common shingles that are known to every task.  They only order the
 #: shingles, so that missing ones cost time, never links.
-OFTEN = 4
 MOST_COMMON = 1 << 19
 
 #: Members of a shingle whose agreement is counted in one piece.
@@ -157,9 +156,10 @@ def _profiles(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[list
 _PROFILES = pa.list_(pa.struct([("level", pa.int32()), ("parts", pa.binary())]))
 
 
-def _described(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, node, profiles``: equal sets are one node.  The
-    first row of each block of texts also lists the shingles ``common`` in it."""
+def _described(documents: DataFrame, length: int) -> DataFrame:
+    """``doc_id, n_shingles, node``: equal sets are one node.  The first row of
+    each block of texts also lists the shingles that several of them have, as
+    ``common``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,15 +168,25 @@ def _described(documents: DataFrame, length: int, percent: int) -> DataFrame:
                     batch.column("doc_id").slice(first, len(bounds) - 1),
                     pa.array(np.diff(bounds)),
                     pa.array(_set_keys(values, bounds).view(np.int64)),
-                    pa.array(_profiles(values, bounds, percent), _PROFILES),
                 ]
                 found, times = np.unique(values, return_counts=True)
-                common = [found[times >= OFTEN].view(np.int64)] + [None] * (len(bounds) - 2)
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(common, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "profiles", "common"])
+                common = [found[times > 1].view(np.int64)] + [None] * (len(bounds) - 2)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(common, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "common"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, common array<long>")
 
-    return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node long, profiles array<struct<level:int,parts:binary>>, common array<long>"
-    )
+
+def _profiled(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """``node, n_shingles, level, parts`` for each level of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, values, bounds in shingle_sets(batch.column("text"), length):
+                columns = [pa.array(_set_keys(values, bounds).view(np.int64)), pa.array(np.diff(bounds)), pa.array(_profiles(values, bounds, percent), _PROFILES)]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "n_shingles", "profiles"])
+
+    found = documents.select("text").mapInArrow(run, "node long, n_shingles long, profiles array<struct<level:int,parts:binary>>")
+    return found.select("node", "n_shingles", F.inline("profiles"))
 
 
 def _common_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -264,10 +274,10 @@ def _block_links(batches: Iterator[pa.RecordBatch], length: int, percent: int) -
         for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             if end - begin < 2:
                 continue
-            nodes = rows.column("node").slice(begin, end - begin).to_numpy()
             sets = [(v, np.diff(s)) for _, v, s in shingle_sets(rows.column("text").slice(begin, end - begin), length)]
             values, sizes = np.concatenate([v for v, _ in sets]), np.concatenate([s for _, s in sets])
-            overlap = _overlaps(values, np.r_[0, np.cumsum(sizes)])
+            bounds = np.r_[0, np.cumsum(sizes)]
+            nodes, overlap = _set_keys(values, bounds).view(np.int64), _overlaps(values, bounds)
             linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
             roots = nodes.copy()
             while True:
@@ -325,7 +335,7 @@ def _links(pairs: DataFrame, owners: DataFrame, documents: DataFrame, length: in
     # Stored, so that Spark knows its size: where few texts take part it is
     # broadcast and the others are never shuffled.
     by_text = stored(blocks.join(owners, "node").groupBy("doc_id", "node").agg(F.collect_list("block").alias("blocks")))
-    texts = documents.select("doc_id", "text").join(by_text, "doc_id").select(F.explode("blocks").alias("block"), "node", "text")
+    texts = documents.select("doc_id", "text").join(by_text, "doc_id").select(F.explode("blocks").alias("block"), "text")
     return texts.repartition("block").sortWithinPartitions("block").mapInArrow(lambda b: _block_links(b, length, percent), "a long, b long")
 
 
@@ -338,32 +348,39 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     fewer words is one shingle; NULL texts and texts without words have none
     and link with nothing.
 
-    First every set is compared, in blocks, with the sets that share most of
-    its rarest shingles; that connects groups of copies without looking at all
-    their pairs.  Then every pair that shares one of them, is still unconnected
-    and agrees in enough parts is compared, so no link between classes is
-    missed.  Rows that repeat a ``doc_id`` are kept and judged by their texts.
+    First every set that shares many of its rarest shingles with another is
+    compared, in blocks, with the one that shares most; that connects groups of
+    copies without looking at all their pairs.  Then every pair that shares any
+    of them, is still unconnected, near enough in size and agrees in enough
+    parts is compared, so no link between classes is missed.  Rows that repeat a ``doc_id`` are kept and judged by their texts.
     """
-    described = stored(_described(documents, length, percent))
-    owners = described.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    described = stored(_described(documents, length))
+    owners = materialize(described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")))
     members = _shingle_members(documents, length, percent, _common_shingles(described)).repartition("part").sortWithinPartitions("part", "node")
     shared = stored(members.mapInArrow(_shared_parts, "part long, pivot long, node long"))
-    stars = shared.where("node != pivot").groupBy("pivot", "node").count()
-    nearest = materialize(stars.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
-    links = materialize(_links(nearest, owners, documents, length, percent))
-
-    placed = shared.join(link_components(links), "node", "left").select("part", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")).where("low != high")
-    profiles = described.dropDuplicates(["node"]).select("node", "n_shingles", F.inline("profiles"))
+    stars = shared.where("node != pivot").groupBy("pivot", "node").count().join(owners, "node")
+    many = stars.where(F.col("count") * 400 >= F.col("n_shingles") * (100 - percent))
+    nearest = materialize(many.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")))
+    links = materialize(_links(nearest, owners.drop("n_shingles"), documents, length, percent))
+
+    # Linked sets lie in the same band of sizes or in neighbouring ones.
+    band = F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99)) + 1e-9)
+    placed = shared.join(link_components(links), "node", "left").join(owners.select("node", "n_shingles"), "node")
+    placed = placed.select("part", "node", F.coalesce("component", "node").alias("component"), F.explode(F.array(band, band + 1)).alias("band"))
+    mixed = placed.groupBy("part", "band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    unsettled = stored(placed.join(mixed, ["part", "band"]).select("part", "node", "component").distinct())
+    # Stored, like the texts to compare, so that Spark knows how few they are.
+    texts = stored(unsettled.select("node").distinct().join(owners, "node").select("doc_id").distinct())
+    profiles = _profiled(documents.join(texts, "doc_id", "left_semi"), length, percent)
     cells = (
-        placed.join(mixed.select("part", "cuts"), "part")
+        unsettled.join(unsettled.groupBy("part").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")), "part")
         .join(profiles, "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
         .select(F.xxhash64("part", "level", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "level", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "parts")
     )
     close = cells.repartition("cell").sortWithinPartitions("level", "cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long").distinct()
-    every = materialize(links.union(_links(materialize(close), owners, documents, length, percent)))
+    every = materialize(links.union(_links(materialize(close), owners.drop("n_shingles"), documents, length, percent)))
 
     named = described.join(link_components(every), "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -98,7 +98,7 @@ def test_common_template_brings_no_documents_together(spark):
         own = iter(range(100))
         made.append((i, " ".join(w if n % 40 < 27 else f"d{i}x{next(own, 0)}" for n, w in enumerate(template + template[:100]))))
     documents = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
-    common = similar._common_shingles(similar._described(documents, 4, 85))
+    common = similar._common_shingles(similar._described(documents, 4))
     members = similar._shingle_members(documents, 4, 85, common)
     assert members.groupBy("part").count().where("count > 1").count() == 0
     assert members.select("node").distinct().count() == 1200
