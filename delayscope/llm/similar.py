@@ -4,16 +4,14 @@ Overlap counts come from products of blocks of the sparse document by shingle
 matrix.  Which documents have to share a block follows from bounds on the sizes
 of their sets: sets this similar share one of their few rarest shingles, so
 documents meet only there, and text that many documents have in common brings
-none of them together.  Such sets also differ in few shingles for their size:
-when all shingles are dealt into parts, most parts are equal, which tells close
-pairs without their texts.
+none of them together.  How often a pair meets there tells whether it can be
+linked, before any text is compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +22,6 @@ from delayscope.llm.links import link_components, stored, whole_groups
 from delayscope.llm.spans import LOWER, byte_sums, mix, shingles, span_hashes, text_blocks, word_spans
 from delayscope.session import load_table, materialize
 
-#: Ratio of the largest to the smallest set size that share a division into parts.
-BAND = 1.5
-
 #: Documents whose overlaps one matrix product counts.
 BLOCK = 256
 
@@ -64,59 +59,6 @@ def _set_keys(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes * np.uint64(0x9E3779B97F4A7C15))
 
 
-@dataclass(frozen=True)
-class Division:
-    """Sets of one run of texts dealt into parts, at one size level.
-
-    ``sets`` are the sets divided, with their ``level`` and number of
-    ``parts``; ``owner, quarter, mark`` describe each quarter of a part that has
-    shingles.
-    """
-
-    sets: np.ndarray
-    level: np.ndarray
-    parts: np.ndarray
-    owner: np.ndarray
-    quarter: np.ndarray
-    mark: np.ndarray
-
-
-def _may_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Shingles that are in one of two linked sets only, at most, for the sum
-    of their sizes."""
-    return np.floor(sizes * (100 - percent) / (100 + percent) + 1e-9).astype(np.int64)
-
-
-def _levels(sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The level of every set and which sets have it: its own band of sizes,
-    then the next one for sets that a larger linked set may belong to."""
-    band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
-    upper = np.ceil(BAND ** (band + 1) + 1e-6)
-    yield band, sizes > 0
-    yield band + 1, (sizes > 0) & (sizes * 100 >= (upper - 1) * percent)
-
-
-def divide(values: np.ndarray, bounds: np.ndarray, percent: int) -> Iterator[Division]:
-    """Deal each set's shingles into parts by hash.  Linked sets are divided
-    alike at the level of the larger one, so a set near the end of its level is
-    divided at the next one too.  There are more parts than shingles in which
-    two linked sets of a level differ."""
-    sizes = np.diff(bounds)
-    for level, chosen in _levels(sizes, percent):
-        most = _may_differ(2 * np.ceil(BAND ** (level + 1) + 1e-6), percent)
-        parts = np.where(most > 0, most + 1 + most * 15 // 100, 1)
-        owner = np.repeat(np.arange(len(sizes)), np.where(chosen, sizes, 0))
-        used = values[np.repeat(chosen, sizes)]
-        if not len(used):
-            continue
-        quarter = ((used >> np.uint64(32)) * (4 * parts[owner]).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        hashes = mix(used ^ np.uint64(0xA24BAED4))
-        fine = np.flatnonzero(np.r_[True, (quarter[1:] != quarter[:-1]) | (owner[1:] != owner[:-1])])
-        marks = (np.add.reduceat(hashes, fine) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
-        rows = np.flatnonzero(chosen)
-        yield Division(rows, level[rows], parts[rows], owner[fine], quarter[fine], marks)
-
-
 def rarest(values: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first shingles of each set, from rare to common, and their sets.
 
@@ -138,24 +80,6 @@ def rarest(values: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndar
     return values[order[chosen]], owner[chosen]
 
 
-def _profiles(values: np.ndarray, bounds: np.ndarray, percent: int) -> list[list[dict]]:
-    """For each set and level one byte for every quarter of a part, 0 if it has
-    no shingles, to count quarters in which sets agree."""
-    found: list[list[dict]] = [[] for _ in range(len(bounds) - 1)]
-    for d in divide(values, bounds, percent):
-        begin = np.zeros(len(bounds), dtype=np.int64)
-        begin[d.sets] = 4 * (np.cumsum(d.parts) - d.parts)
-        flat = np.zeros(4 * int(d.parts.sum()), dtype=np.uint8)
-        flat[begin[d.owner] + d.quarter] = d.mark
-        raw = flat.tobytes()
-        for row, level, a, n in zip(d.sets.tolist(), d.level.tolist(), begin[d.sets].tolist(), (4 * d.parts).tolist()):
-            found[row].append({"level": level, "parts": raw[a : a + n]})
-    return found
-
-
-_PROFILES = pa.list_(pa.struct([("level", pa.int32()), ("parts", pa.binary())]))
-
-
 def _described(documents: DataFrame, length: int) -> DataFrame:
     """``doc_id, n_shingles, node``: equal sets are one node.  The first row of
     each block of texts also lists the shingles that several of them have, as
@@ -176,19 +100,6 @@ def _described(documents: DataFrame, length: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, common array<long>")
 
 
-def _profiled(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """``node, n_shingles, level, parts`` for each level of each text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, values, bounds in shingle_sets(batch.column("text"), length):
-                columns = [pa.array(_set_keys(values, bounds).view(np.int64)), pa.array(np.diff(bounds)), pa.array(_profiles(values, bounds, percent), _PROFILES)]
-                yield pa.RecordBatch.from_arrays(columns, names=["node", "n_shingles", "profiles"])
-
-    found = documents.select("text").mapInArrow(run, "node long, n_shingles long, profiles array<struct<level:int,parts:binary>>")
-    return found.select("node", "n_shingles", F.inline("profiles"))
-
-
 def _common_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most common shingles, sorted, and the rank of each, common ones last."""
     counts = described.select(F.explode("common").alias("shingle")).groupBy("shingle").count()
@@ -304,25 +215,29 @@ def _pairs_within(bounds: np.ndarray, together: int = 100_000) -> Iterator[tuple
         row = end
 
 
+def shared_at_least(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """How many of their rarest shingles linked sets of these sizes share.
+
+    Linked sets have ``most`` shingles in common.  The first of these, so many as
+    are returned, have the others behind them in either set, and so stand among
+    the shingles that :func:`rarest` gives."""
+    most = -(-percent * (one + other) // (100 + percent))
+    return most + (-percent * np.maximum(one, other)) // 100 + 1
+
+
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Unconnected pairs of a shingle's members that agree in as many quarters of
-    parts as linked sets of their sizes must."""
-    for rows, cuts in whole_groups(batches, ["level", "cell"]):
-        level = rows.column("level").to_numpy()
-        runs = np.flatnonzero(np.r_[True, level[1:] != level[:-1], True])
-        for begin, end in zip(runs[:-1].tolist(), runs[1:].tolist()):
-            here = rows.slice(begin, end - begin)
-            own, across, node, component, size = (here.column(c).to_numpy() for c in ("own", "across", "node", "component", "n_shingles"))
-            quarters = np.frombuffer(b"".join(here.column("parts").to_pylist()), dtype=np.uint8).reshape(len(here), -1)
-            for i, j in _pairs_within(cuts[(cuts >= begin) & (cuts <= end)] - begin):
-                wanted = (component[i] != component[j]) & (~across[i] | (own[i] != own[j]))
-                i, j = i[wanted], j[wanted]
-                for k in range(0, len(i), 4096):
-                    a, b = i[k : k + 4096], j[k : k + 4096]
-                    same = np.count_nonzero(quarters[a] == quarters[b], axis=1)
-                    close = same >= quarters.shape[1] - _may_differ(size[a] + size[b], percent)
-                    if close.any():
-                        yield pa.RecordBatch.from_arrays([pa.array(node[a[close]]), pa.array(node[b[close]])], names=["pivot", "node"])
+    """Unconnected pairs of a shingle's members whose sizes allow a link, the
+    smaller name first, with the number of shingles at which they ``need`` to
+    meet.  A pair is told by every shingle at which it meets."""
+    for rows, cuts in whole_groups(batches, ["cell"]):
+        own, across, node, component, size = (rows.column(c).to_numpy() for c in ("own", "across", "node", "component", "n_shingles"))
+        for i, j in _pairs_within(cuts):
+            near = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
+            near &= (component[i] != component[j]) & (~across[i] | (own[i] != own[j]))
+            i, j = i[near], j[near]
+            if len(i):
+                columns = np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), shared_at_least(size[i], size[j], percent)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pivot", "node", "need"])
 
 
 def _links(pairs: DataFrame, owners: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -350,9 +265,10 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
 
     First every set that shares many of its rarest shingles with another is
     compared, in blocks, with the one that shares most; that connects groups of
-    copies without looking at all their pairs.  Then every pair that shares any
-    of them, is still unconnected, near enough in size and agrees in enough
-    parts is compared, so no link between classes is missed.  Rows that repeat a ``doc_id`` are kept and judged by their texts.
+    copies without looking at all their pairs.  Then every pair that is still
+    unconnected and shares as many of them as linked sets of their sizes do is
+    compared, so no link between classes is missed.  Rows that repeat a
+    ``doc_id`` are kept and judged by their texts.
     """
     described = stored(_described(documents, length))
     owners = materialize(described.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")))
@@ -366,20 +282,17 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     # Linked sets lie in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99)) + 1e-9)
     placed = shared.join(link_components(links), "node", "left").join(owners.select("node", "n_shingles"), "node")
-    placed = placed.select("part", "node", F.coalesce("component", "node").alias("component"), F.explode(F.array(band, band + 1)).alias("band"))
+    placed = placed.select("part", "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode(F.array(band, band + 1)).alias("band"))
     mixed = placed.groupBy("part", "band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    unsettled = stored(placed.join(mixed, ["part", "band"]).select("part", "node", "component").distinct())
-    # Stored, like the texts to compare, so that Spark knows how few they are.
-    texts = stored(unsettled.select("node").distinct().join(owners, "node").select("doc_id").distinct())
-    profiles = _profiled(documents.join(texts, "doc_id", "left_semi"), length, percent)
+    unsettled = stored(placed.join(mixed, ["part", "band"]).select("part", "node", "component", "n_shingles").distinct())
     cells = (
         unsettled.join(unsettled.groupBy("part").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")), "part")
-        .join(profiles, "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .select(F.xxhash64("part", "level", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "level", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "parts")
+        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles")
     )
-    close = cells.repartition("cell").sortWithinPartitions("level", "cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long").distinct()
+    met = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long, need long")
+    close = met.groupBy("pivot", "node").agg(F.count("*").alias("met"), F.max("need").alias("need")).where("met >= need").select("pivot", "node")
     every = materialize(links.union(_links(materialize(close), owners.drop("n_shingles"), documents, length, percent)))
 
     named = described.join(link_components(every), "node", "left").withColumn("component", F.coalesce("component", "node"))

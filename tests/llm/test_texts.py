@@ -82,13 +82,24 @@ def test_similar_documents(table, rows, empty, percent, length):
     assert similar.similar_documents(empty).count() == 0
 
 
-def test_equal_marks_of_unequal_parts_hide_no_pair():
-    """The two sets meet in their second part only; the marks of the first are
-    equal by chance."""
-    marks = bytes([1, 2, 3, 4, 5, 6, 7, 8])
-    cell = {"level": [3, 3], "cell": [9, 9], "number": [1, 1], "own": [0, 0], "across": [False, False], "node": [10, 20], "component": [10, 20], "n_shingles": [40, 40], "parts": [marks, marks]}
-    found = [b.to_pydict() for b in similar._close_pairs(iter([pa.RecordBatch.from_pydict(cell)]), 85)]
-    assert found == [{"pivot": [10], "node": [20]}]
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_linked_sets_meet_often_enough(percent):
+    rng = np.random.default_rng(percent)
+    common = np.sort(rng.integers(0, 500, 60).astype(np.uint64))
+    rank = rng.permutation(len(common))
+    linked = 0
+    for _ in range(4000):
+        both, one, other = (rng.integers(0, n) for n in (200, 30, 30))
+        values = rng.choice(1000, both + one + other, replace=False).astype(np.uint64)
+        sets = np.sort(values[: both + one]), np.sort(np.r_[values[:both], values[both + one :]])
+        if not both or 100 * both < percent * len(values):
+            continue
+        linked += 1
+        bounds = np.r_[0, np.cumsum([len(s) for s in sets])]
+        first, owner = similar.rarest(np.concatenate(sets), bounds, percent, common, rank)
+        met = len(np.intersect1d(first[owner == 0], first[owner == 1]))
+        assert met >= similar.shared_at_least(np.array(len(sets[0])), np.array(len(sets[1])), percent) >= 1
+    assert linked
 
 
 def test_common_template_brings_no_documents_together(spark):
