@@ -29,8 +29,10 @@ BLOCK = 256
 #: shingles, so that missing ones cost time, never links.
 MOST_COMMON = 1 << 19
 
-#: Members of a shingle whose agreement is counted in one piece.
-CROWD = 2048
+#: Nodes whose meetings are counted in one piece, and rows up to which cells are
+#: counted together instead of by a matrix product each.
+CROWD = 1024
+SMALL_CELL = 256
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -225,19 +227,47 @@ def shared_at_least(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndar
     return most + (-percent * np.maximum(one, other)) // 100 + 1
 
 
+def _meetings(part: np.ndarray, node: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of every two nodes that meet at a shingle within the same cell, one
+    for each node, and at how many they meet.  ``cuts`` are the cells' bounds."""
+    small = np.diff(cuts) <= SMALL_CELL
+    rows = np.flatnonzero(np.repeat(small, np.diff(cuts)))
+    if len(rows):
+        cell = np.repeat(np.arange(len(small)), np.diff(cuts))[rows]
+        rows = rows[np.lexsort((part[rows], cell))]
+        cell = np.repeat(np.arange(len(small)), np.diff(cuts))[rows]
+        new = np.flatnonzero(np.r_[True, (part[rows[1:]] != part[rows[:-1]]) | (cell[1:] != cell[:-1]), True])
+        # A node's first row in its cell stands for it.
+        order = np.lexsort((rows, node[rows], cell))
+        fresh = np.r_[True, (node[rows[order[1:]]] != node[rows[order[:-1]]]) | (cell[order[1:]] != cell[order[:-1]])]
+        stands = np.empty(len(rows), dtype=np.int64)
+        stands[order] = rows[order[np.flatnonzero(fresh)]][np.cumsum(fresh) - 1]
+        for i, j in _pairs_within(new):
+            i, j = np.minimum(stands[i], stands[j]), np.maximum(stands[i], stands[j])
+            pairs, times = np.unique(i * len(part) + j, return_counts=True)
+            yield pairs // len(part), pairs % len(part), times
+    for k in np.flatnonzero(~small):
+        begin, end = cuts[k], cuts[k + 1]
+        order = begin + np.argsort(node[begin:end], kind="stable")
+        bounds = np.r_[np.flatnonzero(np.r_[True, node[order[1:]] != node[order[:-1]]]), len(order)]
+        found = np.triu(_overlaps(part[order], bounds), 1)
+        i, j = np.nonzero(found)
+        yield order[bounds[i]], order[bounds[j]], found[i, j].astype(np.int64)
+
+
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Unconnected pairs of a shingle's members whose sizes allow a link, the
-    smaller name first, with the number of shingles at which they ``need`` to
-    meet.  A pair is told by every shingle at which it meets."""
+    """Unconnected pairs whose sizes allow a link, the smaller name first: at how
+    many shingles of a cell they ``met``, and at how many in all they ``need``
+    to."""
     for rows, cuts in whole_groups(batches, ["cell"]):
-        own, across, node, component, size = (rows.column(c).to_numpy() for c in ("own", "across", "node", "component", "n_shingles"))
-        for i, j in _pairs_within(cuts):
+        part, own, across, node, component, size = (rows.column(c).to_numpy() for c in ("part", "own", "across", "node", "component", "n_shingles"))
+        for i, j, met in _meetings(part, node, cuts):
             near = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
             near &= (component[i] != component[j]) & (~across[i] | (own[i] != own[j]))
             i, j = i[near], j[near]
             if len(i):
-                columns = np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), shared_at_least(size[i], size[j], percent)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pivot", "node", "need"])
+                columns = np.minimum(node[i], node[j]), np.maximum(node[i], node[j]), met[near], shared_at_least(size[i], size[j], percent)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pivot", "node", "met", "need"])
 
 
 def _links(pairs: DataFrame, owners: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -282,17 +312,21 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     # Linked sets lie in the same band of sizes or in neighbouring ones.
     band = F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99)) + 1e-9)
     placed = shared.join(link_components(links), "node", "left").join(owners.select("node", "n_shingles"), "node")
-    placed = placed.select("part", "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode(F.array(band, band + 1)).alias("band"))
+    placed = placed.select("part", "pivot", "node", "n_shingles", F.coalesce("component", "node").alias("component"), F.explode(F.array(band, band + 1)).alias("band"))
     mixed = placed.groupBy("part", "band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    unsettled = stored(placed.join(mixed, ["part", "band"]).select("part", "node", "component", "n_shingles").distinct())
+    unsettled = stored(placed.join(mixed, ["part", "band"]).select("part", "pivot", "node", "component", "n_shingles").distinct())
+    # Copies meet at many shingles, most of them with the same smallest node.
+    # Counting these together leaves one row for each pair, not one for each
+    # shingle.
+    crowds = unsettled.select("pivot", "node").distinct().groupBy("pivot").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("cuts"))
     cells = (
-        unsettled.join(unsettled.groupBy("part").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("cuts")), "part")
+        unsettled.join(crowds, "pivot")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .select(F.xxhash64("part", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles")
+        .select(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "part", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles")
     )
-    met = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long, need long")
-    close = met.groupBy("pivot", "node").agg(F.count("*").alias("met"), F.max("need").alias("need")).where("met >= need").select("pivot", "node")
+    met = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long, met long, need long")
+    close = met.groupBy("pivot", "node").agg(F.sum("met").alias("met"), F.max("need").alias("need")).where("met >= need").select("pivot", "node")
     every = materialize(links.union(_links(materialize(close), owners.drop("n_shingles"), documents, length, percent)))
 
     named = described.join(link_components(every), "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -82,6 +82,28 @@ def test_similar_documents(table, rows, empty, percent, length):
     assert similar.similar_documents(empty).count() == 0
 
 
+def test_meetings_are_counted_alike(monkeypatch):
+    rng = np.random.default_rng(6)
+    cell, part, node = (rng.integers(0, n, 900) for n in (4, 12, 15))
+    cell, part, node = np.unique(np.stack([cell, part, node]), axis=1)
+    order = np.lexsort((rng.random(len(cell)), cell))
+    cell, part, node = cell[order], part[order], node[order]
+    cuts, found = np.searchsorted(cell, np.arange(5)), []
+    for small in (0, 10_000):
+        monkeypatch.setattr(similar, "SMALL_CELL", small)
+        counts = {}
+        for rows in similar._meetings(part, node, cuts):
+            for i, j, n in zip(*rows):
+                key = (cell[i], *sorted((node[i], node[j])))
+                counts[key] = counts.get(key, 0) + n
+        found.append(counts)
+    members = {}
+    for c, p, n in zip(cell, part, node):
+        members.setdefault((c, n), set()).add(p)
+    wanted = {(c, n, m): len(a & b) for (c, n), a in members.items() for (d, m), b in members.items() if c == d and n < m and a & b}
+    assert found[0] == found[1] == wanted
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_linked_sets_meet_often_enough(percent):
     rng = np.random.default_rng(percent)
