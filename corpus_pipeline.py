@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from delayscope.llm.columns import set_aside
 from delayscope.llm.decontaminate import benchmark_overlap
 from delayscope.llm.mixing import STANDARD_POWER, sample_mix, tempered_targets, with_topics
 from delayscope.llm.quality import fit_importance, select_documents
@@ -18,30 +19,39 @@ from delayscope.llm.similar import similar_documents
 from delayscope.session import load_table, new_work_dir
 
 
+#: Columns that the stages work with.  Others only travel along.
+KNOWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that resemble the corpus at large more than its good part."""
     model = fit_importance(docs, load_table(spark, data_dir, "labels"))
-    return select_documents(docs, model).where("kept").select(docs.columns)
+    return set_aside(docs, KNOWN, lambda d: select_documents(d, model).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near-duplicates:
     80 % of five-word shingles in common."""
     classes = similar_documents(docs, percent=80, length=5)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    first = classes.where("doc_id = component_id").select("doc_id")
+    return set_aside(docs, KNOWN, lambda d: d.join(first, "doc_id", "left_semi"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item."""
     overlap = benchmark_overlap(docs, load_table(spark, data_dir, "benchmark"))
-    return docs.join(overlap.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    hit = overlap.where("n_hit > 0").select("doc_id")
+    return set_aside(docs, KNOWN, lambda d: d.join(hit, "doc_id", "left_anti"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sample documents so that small sources, languages and topics gain weight."""
-    counted = with_topics(docs)
-    targets = tempered_targets(counted, ["source", "lang", "topic"], STANDARD_POWER)
-    return sample_mix(counted, targets).select(docs.columns)
+
+    def mix(known: DataFrame) -> DataFrame:
+        counted = with_topics(known)
+        return sample_mix(counted, tempered_targets(counted, ["source", "lang", "topic"], STANDARD_POWER))
+
+    return set_aside(docs, KNOWN, mix)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

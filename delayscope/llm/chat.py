@@ -122,12 +122,14 @@ def _conversation_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             state[3] += len(learnt)
             state[4] += len(formatted)
         if done:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*done)], names=_DIGEST_NAMES)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*done), _DIGESTS.types)], schema=_DIGESTS)
     if current:
-        yield pa.RecordBatch.from_arrays([pa.array([x], type=pa.int64() if isinstance(x, int) or x is None else None) for x in row()], names=_DIGEST_NAMES)
+        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row(), _DIGESTS.types)], schema=_DIGESTS)
 
 
-_DIGEST_NAMES = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+_DIGESTS = pa.schema(
+    {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(), "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
+)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from delayscope.llm.columns import set_aside
 from delayscope.session import load_table
 
 #: Largest population for which numpy draws hypergeometric counts.
@@ -85,6 +86,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, key: str = "doc_id",
     each, which bounds the matrix.
     """
     rows = rows.drop("shard", "slot")
+    return set_aside(rows, [key], lambda r: _shuffled(r, shards, key, seed, rows_per_block, most_blocks), ["shard", "slot"])
+
+
+def _shuffled(rows: DataFrame, shards: int, key: str, seed: int, rows_per_block: int, most_blocks: int) -> DataFrame:
     total = rows.count()
     blocks = min(max(1, -(-total // rows_per_block)), most_blocks)
     per_shard = max(1, min(-(-total // (shards * rows_per_block)), most_blocks // shards))

@@ -121,6 +121,9 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        cased, lower = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("Cased WORDS", "cased words"))
+        if cased != lower:
+            raise ValueError(f"{path} tells capital letters apart; only tokenizers that lower-case can be used")
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
         #: Ids that end a word; empty if the vocabulary doesn't mark them.
