@@ -29,6 +29,9 @@ BLOCK = 256
 #: shingles, so that missing ones cost time, never links.
 MOST_COMMON = 1 << 19
 
+#: Buckets of document ids.  Those with texts to compare are sent to every task.
+BUCKETS = 1 << 20
+
 #: Nodes whose meetings are counted in one piece, and rows up to which cells are
 #: counted together instead of by a matrix product each.
 CROWD = 1024
@@ -242,7 +245,9 @@ def _meetings(part: np.ndarray, node: np.ndarray, cuts: np.ndarray) -> Iterator[
         fresh = np.r_[True, (node[rows[order[1:]]] != node[rows[order[:-1]]]) | (cell[order[1:]] != cell[order[:-1]])]
         stands = np.empty(len(rows), dtype=np.int64)
         stands[order] = rows[order[np.flatnonzero(fresh)]][np.cumsum(fresh) - 1]
-        for i, j in _pairs_within(new):
+        # All at once: a pair's count must not be split.  Cells this small have
+        # few pairs for their rows.
+        for i, j in _pairs_within(new, together=1 << 40):
             i, j = np.minimum(stands[i], stands[j]), np.maximum(stands[i], stands[j])
             pairs, times = np.unique(i * len(part) + j, return_counts=True)
             yield pairs // len(part), pairs % len(part), times
@@ -258,11 +263,16 @@ def _meetings(part: np.ndarray, node: np.ndarray, cuts: np.ndarray) -> Iterator[
 def _close_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Unconnected pairs whose sizes allow a link, the smaller name first: at how
     many shingles of a cell they ``met``, and at how many in all they ``need``
-    to."""
+    to.  Left out are pairs that can't reach that number even if they meet at
+    every shingle that either has in other cells."""
     for rows, cuts in whole_groups(batches, ["cell"]):
         part, own, across, node, component, size = (rows.column(c).to_numpy() for c in ("part", "own", "across", "node", "component", "n_shingles"))
+        cell = np.repeat(np.arange(len(cuts) - 1, dtype=np.uint64), np.diff(cuts))
+        _, which, here = np.unique(mix(cell + np.uint64(1)) ^ node.view(np.uint64), return_inverse=True, return_counts=True)
+        elsewhere = rows.column("shared").to_numpy() - here[which]
         for i, j, met in _meetings(part, node, cuts):
             near = 100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])
+            near &= met + np.minimum(elsewhere[i], elsewhere[j]) >= shared_at_least(size[i], size[j], percent)
             near &= (component[i] != component[j]) & (~across[i] | (own[i] != own[j]))
             i, j = i[near], j[near]
             if len(i):
@@ -280,7 +290,10 @@ def _links(pairs: DataFrame, owners: DataFrame, documents: DataFrame, length: in
     # Stored, so that Spark knows its size: where few texts take part it is
     # broadcast and the others are never shuffled.
     by_text = stored(blocks.join(owners, "node").groupBy("doc_id", "node").agg(F.collect_list("block").alias("blocks")))
-    texts = documents.select("doc_id", "text").join(by_text, "doc_id").select(F.explode("blocks").alias("block"), "text")
+    # Leaves most other texts out of the shuffle, with a table of bounded size.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS))
+    some = documents.select("doc_id", "text", bucket.alias("bucket")).join(F.broadcast(by_text.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
+    texts = some.drop("bucket").join(by_text, "doc_id").select(F.explode("blocks").alias("block"), "text")
     return texts.repartition("block").sortWithinPartitions("block").mapInArrow(lambda b: _block_links(b, length, percent), "a long, b long")
 
 
@@ -321,9 +334,10 @@ def similar_documents(documents: DataFrame, percent: int = 85, length: int = 4)
     crowds = unsettled.select("pivot", "node").distinct().groupBy("pivot").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("cuts"))
     cells = (
         unsettled.join(crowds, "pivot")
+        .join(unsettled.groupBy("node").agg(F.count("*").alias("shared")), "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-        .select(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "part", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles")
+        .select(F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "part", "own", (F.col("own") != F.col("other")).alias("across"), "node", "component", "n_shingles", "shared")
     )
     met = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: _close_pairs(b, percent), "pivot long, node long, met long, need long")
     close = met.groupBy("pivot", "node").agg(F.sum("met").alias("met"), F.max("need").alias("need")).where("met >= need").select("pivot", "node")
