@@ -27,7 +27,7 @@ ORDERS = {
     "route_incident_count": ["-count"],
     "borough_ranking": ["-avg_delay"],
     "route_hour_presence": ["route", "-count"],
-    "busiest_hours": ["-count"],
+    "busiest_hours": ["-total_delays"],
 }
 
 
@@ -41,7 +41,7 @@ def test_reports_are_written_in_order(spark, work_dir):
         (path,) = glob.glob(f"{work_dir}/{name}/part-*.csv")
         with open(path, newline="") as file:
             rows = list(csv.DictReader(file))
-        numbers = {"year", "month", "day", "hour", "count", "average_delay", "avg_delay"}
+        numbers = {"year", "month", "day", "hour", "count", "total_delays", "average_delay", "avg_delay"}
 
         def key(row):
             values = []
