@@ -139,7 +139,7 @@ def _cells(documents: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return materialize(cells)
 
 
-def _rake_table(cells: DataFrame, margins: int, rounds: int = 200, tolerance: float = 1e-4) -> DataFrame:
+def _rake_table(cells: DataFrame, margins: int, rounds: int = 200, tolerance: float = 1e-9) -> DataFrame:
     """``rake`` for any number of cells, by grouped sums and joins: scales
     ``free`` with ``most`` as its bound."""
     held, wants, before = F.sum(F.least("free", "most")), [], np.inf
@@ -152,32 +152,53 @@ def _rake_table(cells: DataFrame, margins: int, rounds: int = 200, tolerance: fl
             last, level = level, max(1 - filled, 0.0) / others if others else level
         wants.append(materialize(values.select(f"value{i}", F.least(F.col("target") * last, "capacity").alias("wanted"))))
     for _ in range(rounds):
-        gap = 0.0
+        gaps = []
         for i, wanted in enumerate(wants):
             sums = materialize(cells.groupBy(f"value{i}").agg(held.alias("held")).join(wanted, f"value{i}"))
-            gap += sums.agg(F.sum(F.abs(F.col("wanted") - F.col("held")))).first()[0]
+            gaps.append(sums.select(F.abs(F.col("wanted") - F.col("held")).alias("gap")))
             factors = sums.select(f"value{i}", F.when(F.col("held") > 0, F.col("wanted") / F.col("held")).otherwise(0.0).alias("factor"))
-            cells = materialize(cells.join(factors, f"value{i}").withColumn("free", F.col("free") * F.col("factor")).drop("factor"))
+            cells = cells.join(factors, f"value{i}").withColumn("free", F.col("free") * F.col("factor")).drop("factor")
+        cells, gap = materialize(cells), reduce(DataFrame.union, gaps).agg(F.sum("gap")).first()[0]
         if gap < tolerance or gap > 0.99 * before:
             break
         before = gap
     return cells.withColumn("free", F.least("free", "most"))
 
 
+def _table_scale(fitted: DataFrame, least: float) -> float:
+    """``mix_scale`` for any number of cells: the weight at which the most
+    lifted cells reach their share of the tokens, found between ever closer
+    bounds, then the scale that keeps the share ``least`` of the tokens."""
+    weighted = materialize(fitted.where("free > 0").select((F.col("free") / F.col("cell_tokens")).alias("weight"), "cell_tokens", "free"))
+    total, low, high = weighted.agg(F.sum("cell_tokens"), F.min("weight"), F.max("weight")).first()
+    above = 0.0  # tokens of cells heavier than ``high``
+    while low < high:
+        step = F.least(F.floor((F.col("weight") - low) / ((high - low) / 1024)), F.lit(1023))
+        inside = weighted.where(F.col("weight").between(low, high)).groupBy(step.alias("step"))
+        for _, tokens, low, high in sorted(inside.agg(F.sum("cell_tokens"), F.min("weight"), F.max("weight")).collect(), reverse=True):
+            if above + tokens >= RARE * total:
+                break
+            above += tokens
+    scale, last = 1 / high, 0.0
+    while scale > last:
+        whole = F.col("weight") * scale >= 1
+        kept, rest = weighted.agg(F.sum(F.when(whole, F.col("cell_tokens")).otherwise(0.0)), F.sum(F.when(whole, 0.0).otherwise(F.col("free")))).first()
+        last, scale = scale, max(scale, (least * total - kept) / rest) if rest else scale
+    return scale
+
+
 def _keep_table(cells: DataFrame, margins: int, least: float) -> DataFrame:
     """``keep_probabilities`` for any number of cells, as column ``keep``."""
     total = cells.agg(F.sum("cell_tokens")).first()[0]
     fitted = materialize(_rake_table(cells.withColumns({"free": F.col("cell_tokens") / total, "most": F.lit(float("inf"))}), margins))
-    weight = F.col("free") / F.col("cell_tokens")
-    # Cells of nearly equal weight are one step of the scale.
-    steps = fitted.where("free > 0").groupBy(F.round(F.log2(weight) * 64).alias("step")).agg(F.sum("cell_tokens").alias("tokens"), F.sum("free").alias("free")).collect()
-    if not steps:
+    if fitted.where("free > 0").isEmpty():
         return fitted.withColumn("keep", F.lit(0.0))
-    tokens = np.array([r["tokens"] for r in steps])
-    scale = float(mix_scale(np.array([r["free"] for r in steps]) / tokens, tokens, least))
-    size = fitted.agg(F.sum(F.least(weight * scale, F.lit(1.0)) * F.col("cell_tokens"))).first()[0]
-    bounded = fitted.withColumn("most", F.when(F.col("free") > 0, F.col("cell_tokens") / size).otherwise(0.0))
-    return _rake_table(bounded, margins).withColumn("keep", F.least(weight * size, F.lit(1.0)))
+    weight, scale = F.col("free") / F.col("cell_tokens"), _table_scale(fitted, least)
+    size, most = fitted.agg(F.sum(F.least(weight * scale, F.lit(1.0)) * F.col("cell_tokens")), F.max(weight * scale)).first()
+    if most > 1:
+        bounded = fitted.withColumn("most", F.when(F.col("free") > 0, F.col("cell_tokens") / size).otherwise(0.0))
+        fitted = _rake_table(bounded, margins)
+    return fitted.withColumn("keep", F.least(weight * size, F.lit(1.0)))
 
 
 #: Up to so many cells are raked in memory, which saves many small Spark jobs.
@@ -189,7 +210,8 @@ def mixing_weights(documents: DataFrame, targets: Mapping[str, DataFrame], least
     combination of the columns' values (``_0``, ``_1``, ... in the targets'
     order), with its ``cell_tokens`` and the ``keep`` probability that brings
     the token shares to the targets while keeping the share ``least`` of the
-    tokens or more.  More than ``few`` cells are raked as a table."""
+    tokens or more.  More than ``few`` cells are raked as a table, with the same
+    result."""
     cells, margins = _cells(documents, targets), range(len(targets))
     names = [*(f"_{i}" for i in margins), *(f"value{i}" for i in margins), "cell_tokens", "keep"]
     if cells.count() > few:

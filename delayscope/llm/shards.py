@@ -19,34 +19,74 @@ from pyspark.sql.types import StructType
 from delayscope.llm.columns import set_aside
 from delayscope.session import load_table
 
-#: Largest population for which numpy draws hypergeometric counts.
-EXACT_DRAWS = 10**9
+_LOG_FACTORIALS = np.r_[0.0, np.cumsum(np.log(np.arange(1, 16)))]
 
 
-def _drawn(rng: np.random.Generator, left: np.ndarray, n: int) -> np.ndarray:
-    """Split ``n`` draws without replacement over the colours ``left``."""
-    if left.sum() < EXACT_DRAWS:
-        return rng.multivariate_hypergeometric(left, n, method="marginals")
-    found, rest = np.zeros_like(left), int(left.sum())
-    for i, good in enumerate(map(int, left)):
-        # Beyond numpy's range the count is normal to within 1e-4 of its spread.
-        share = good / rest if rest else 0.0
-        spread = (n * share * (1 - share) * (rest - n) / max(rest - 1, 1)) ** 0.5
-        found[i] = min(max(round(rng.normal(n * share, spread)), n - (rest - good), 0), good, n)
-        n, rest = n - int(found[i]), rest - good
-    return found
+def _log_poisson(x: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """Log probability of ``x`` under a Poisson law, from the relative distance
+    to the mean, so that it stays accurate for very large numbers."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        off, large = (x - mean) / mean, np.maximum(x, 1.0)
+        far = -mean * ((1 + off) * np.log1p(off) - off) - 0.5 * np.log(2 * np.pi * large) - 1 / (12 * large) + 1 / (360 * large**3)
+        near = np.where(x > 0, x * np.log(mean), 0.0) - mean - _LOG_FACTORIALS[np.clip(x, 0, 15).astype(np.int64)]
+    return np.where(x > 15, far, near)
+
+
+def hypergeometric(rng: np.random.Generator, good: np.ndarray, bad: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Number of good items among ``n`` drawn without replacement, for
+    populations of any size.
+
+    Two independent binomial counts of equal chance, given that they add up to
+    ``n``, have this law: the smaller side's count is drawn and accepted with
+    the chance, relative to its largest, that the other side's makes up the rest.
+    """
+    small, large = np.minimum(good, bad), np.maximum(good, bad)
+    chance = n / np.maximum(good + bad, 1)
+    found, open_ = np.zeros_like(small), np.flatnonzero((small > 0) & (n > 0))
+    everything = n == good + bad
+    found[everything] = small[everything]
+    open_ = open_[~everything[open_]]
+    while len(open_):
+        p, b = chance[open_], large[open_]
+        drawn = rng.binomial(small[open_], p)
+        rest, mode = n[open_] - drawn, np.clip(np.floor((b + 1) * p), 0, b)
+        ratio = _log_poisson(rest, b * p) + _log_poisson(b - rest, b * (1 - p)) - _log_poisson(mode, b * p) - _log_poisson(b - mode, b * (1 - p))
+        taken = (rest >= 0) & (rest <= b) & (np.log1p(-rng.random(len(b))) <= ratio)
+        found[open_[taken]] = drawn[taken]
+        open_ = open_[~taken]
+    return np.where(good <= bad, found, n - found)
+
+
+def _halves(sizes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the left and right halves when the last axis, of length
+    ``2**k``, is cut into ``2**level`` runs."""
+    sums = sizes.reshape(*sizes.shape[:-1], 2 << level, -1).sum(axis=-1)
+    return sums[..., ::2], sums[..., 1::2]
+
+
+def _padded(sizes: np.ndarray) -> tuple[np.ndarray, int]:
+    levels = max(len(sizes) - 1, 0).bit_length()
+    return np.pad(np.asarray(sizes, dtype=np.int64), (0, (1 << levels) - len(sizes))), levels
 
 
 def communication_matrix(sent: np.ndarray, received: np.ndarray, seed: int) -> np.ndarray:
     """Rows that each block (``sent`` holds their sizes) sends to each cell of
     size ``received``: row and column sums are exact, and the counts have the
-    joint law of a uniform shuffle, nearly so from ``EXACT_DRAWS`` rows on."""
-    rng, left = np.random.default_rng(seed), np.asarray(received, dtype=np.int64).copy()
-    matrix = np.zeros((len(sent), len(left)), dtype=np.int64)
-    for i, n in enumerate(sent):
-        matrix[i] = _drawn(rng, left, int(n))
-        left -= matrix[i]
-    return matrix
+    joint law of a uniform shuffle.
+
+    The cells are halved again and again.  At each step the left half's rows
+    are drawn from what the blocks send to both, by halving the blocks too."""
+    rng = np.random.default_rng(seed)
+    (blocks, block_levels), (cells, cell_levels) = _padded(sent), _padded(received)
+    matrix = blocks[None, :]  # one row for each run of cells
+    for level in range(cell_levels):
+        drawn = _halves(cells, level)[0][:, None]
+        for step in range(block_levels):
+            left, right = _halves(matrix, step)
+            upper = hypergeometric(rng, left.ravel(), right.ravel(), drawn.ravel()).reshape(drawn.shape)
+            drawn = np.stack([upper, drawn - upper], axis=-1).reshape(len(drawn), -1)
+        matrix = np.stack([drawn, matrix - drawn], axis=1).reshape(-1, len(blocks))
+    return matrix.T[: len(sent), : len(received)]
 
 
 def _ranks(bounds: np.ndarray) -> np.ndarray:
@@ -74,9 +114,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, key: str = "doc_id",
     """``rows`` with ``shard`` (from 0) and ``slot``, the gapless place in it.
 
     Shard sizes differ by at most one row, and every assignment of rows to
-    shards and slots is equally likely over seeds.  From ``EXACT_DRAWS`` rows on
-    that holds nearly: the counts that blocks send to cells are then rounded
-    normal draws instead of hypergeometric ones.  The order is random by
+    shards and slots is equally likely over seeds.  The order is random by
     hashes of ``key`` and ``seed``, so a rerun or a recomputed task gives the
     same places as long as keys are distinct; rows that repeat a key, or have
     none, get distinct slots too.  An empty table gives an empty result.

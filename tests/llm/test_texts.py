@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import zlib
@@ -224,6 +225,28 @@ def test_communication_matrix_sums():
     assert matrix.sum(axis=1).tolist() == [5, 0, 9] and matrix.sum(axis=0).tolist() == [4, 4, 6]
 
 
+@pytest.mark.parametrize("good, bad, n", [(3, 4, 5), (40, 7, 20), (9, 300, 150), (5, 5, 10), (0, 6, 3)])
+def test_draws_follow_the_hypergeometric_law(good, bad, n):
+    counts = [np.full(40_000, x) for x in (good, bad, n)]
+    found = np.bincount(shards.hypergeometric(np.random.default_rng(3), *counts), minlength=good + 1) / 40_000
+    law = [math.comb(good, k) * math.comb(bad, n - k) / math.comb(good + bad, n) if k <= n else 0 for k in range(good + 1)]
+    assert np.allclose(found, law, atol=0.012)
+
+
+@pytest.mark.parametrize("unit", [10**6, 10**9, 10**11])
+def test_draws_keep_their_spread_in_any_population(unit):
+    good, bad, n = 3 * unit, 5 * unit, 2 * unit
+    found = shards.hypergeometric(np.random.default_rng(4), *[np.full(40_000, x) for x in (good, bad, n)])
+    z = (found - n * 3 / 8) / math.sqrt(n * 3 / 8 * 5 / 8 * (1 - n / (good + bad)))
+    assert abs(z.mean()) < 0.02 and abs(z.std() - 1) < 0.02 and abs(np.mean(z < -1) - 0.1587) < 0.01
+
+
+def test_every_shuffle_is_equally_likely():
+    # Blocks of 2 and 1 rows, cells of 1, 1 and 1: the single row goes anywhere.
+    found = [shards.communication_matrix(np.array([2, 1]), np.array([1, 1, 1]), seed)[1].argmax() for seed in range(3000)]
+    assert np.allclose(np.bincount(found) / 3000, 1 / 3, atol=0.04)
+
+
 def test_raking_meets_the_targets():
     rng = np.random.default_rng(0)
     members = [np.repeat([0, 1, 2], 4), np.tile([0, 1, 2, 3], 3)]
@@ -258,7 +281,7 @@ def test_every_source_has_its_own_target(spark):
     targets = mixing.tempered_targets(docs, ["source", "lang"], 0.8)
     assert targets["source"].count() == 300
     few, many = (mixing.mixing_weights(docs, targets, few=n).toPandas().fillna("").sort_values(["_0", "_1"]) for n in (10_000, 0))
-    assert len(few) == len(many) and np.allclose(few.keep, many.keep, atol=0.02)
+    assert len(few) == len(many) and np.allclose(few.keep, many.keep, atol=1e-7)
     gaps = mixing.target_gaps(mixing.mixing_weights(docs, targets), targets).toPandas()
     assert np.abs(gaps.expected - gaps.target).max() < 1e-3
 
