@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from delayscope.llm.links import stored
 from delayscope.llm.spans import add_text_columns, byte_sums, span_hashes, text_blocks, word_spans
 from delayscope.session import load_table, materialize
 
@@ -158,7 +159,8 @@ def _rake_table(cells: DataFrame, margins: int, rounds: int = 200, tolerance: fl
             gaps.append(sums.select(F.abs(F.col("wanted") - F.col("held")).alias("gap")))
             factors = sums.select(f"value{i}", F.when(F.col("held") > 0, F.col("wanted") / F.col("held")).otherwise(0.0).alias("factor"))
             cells = cells.join(factors, f"value{i}").withColumn("free", F.col("free") * F.col("factor")).drop("factor")
-        cells, gap = materialize(cells), reduce(DataFrame.union, gaps).agg(F.sum("gap")).first()[0]
+        # Read back from a table, cells don't carry ever more of the planner's constraints.
+        cells, gap = stored(cells), reduce(DataFrame.union, gaps).agg(F.sum("gap")).first()[0]
         if gap < tolerance or gap > 0.99 * before:
             break
         before = gap
