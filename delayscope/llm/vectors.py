@@ -4,11 +4,14 @@ cosines.
 Unit vectors are projected on random Gaussian directions and the projections
 cut into steps; a table's bucket is the steps of several projections together.
 Close vectors share a bucket in at least one of many tables with near
-certainty, and only vectors that share a bucket are compared.
+certainty, and only vectors that share a bucket are compared.  The more vectors
+there are, the more projections make a bucket, so buckets stay small; more
+tables make up for the close pairs that this would part.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +24,43 @@ from delayscope.llm.spans import mix
 from delayscope.session import load_table, materialize
 
 
+#: Unrelated vectors that share a bucket with a vector, on average.
+STRANGERS = 32
+
+
+def _same_step(distance: float, step: float) -> float:
+    """Chance that two points so far apart fall in the same step of a random
+    projection."""
+    if distance == 0:
+        return 1.0
+    ratio = step / distance
+    return 1 - math.erfc(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
+
+
+def hashing_plan(vectors: int, least: float, step: float = 2.0, missed: float = 5e-4) -> tuple[int, int]:
+    """Number of tables, and of projections for each, with which a pair at
+    cosine ``least`` shares no bucket with probability ``missed`` at most, and
+    about ``STRANGERS`` of so many vectors at right angles share one."""
+    near, far = (_same_step(math.sqrt(max(0.0, 2 - 2 * cosine)), step) for cosine in (least, 0.0))
+    projections = max(1, math.ceil(math.log(max(1, vectors) / STRANGERS) / -math.log(far)))
+    found = near**projections
+    return (1 if found == 1 else math.ceil(math.log(missed) / math.log1p(-found))), projections
+
+
 def bucket_codes(unit: np.ndarray, tables: int, projections: int, step: float, seed: int) -> np.ndarray:
     """Bucket number of each unit vector in each table."""
     rng = np.random.default_rng(seed)
     directions = rng.standard_normal((unit.shape[1], tables * projections))
-    steps = np.floor((unit @ directions + rng.uniform(0, step, tables * projections)) / step).astype(np.int64)
-    codes = np.zeros((len(unit), tables), dtype=np.uint64)
-    for i in range(projections):
-        codes = mix(codes * np.uint64(31) + steps[:, i::projections].astype(np.uint64) + np.uint64(1))
-    return codes.astype(np.uint32).view(np.int32)
+    shifts = rng.uniform(0, step, tables * projections)
+    result = np.zeros((len(unit), tables), dtype=np.int32)
+    rows = max(1, (1 << 21) // (tables * projections))  # bounds the memory for projections
+    for at in range(0, len(unit), rows):
+        steps = np.floor((unit[at : at + rows] @ directions + shifts) / step).astype(np.int64)
+        codes = np.zeros((len(steps), tables), dtype=np.uint64)
+        for i in range(projections):
+            codes = mix(codes * np.uint64(31) + steps[:, i::projections].astype(np.uint64) + np.uint64(1))
+        result[at : at + rows] = codes.astype(np.uint32).view(np.int32)
+    return result
 
 
 def _block_roots(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -43,7 +74,7 @@ def _block_roots(links: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def near_vectors(
-    vectors: DataFrame, least: float = 0.93, tables: int = 24, projections: int = 8, step: float = 2.0, seed: int = 7, block: int = 1024
+    vectors: DataFrame, least: float = 0.93, missed: float = 5e-4, step: float = 2.0, seed: int = 7, block: int = 1024
 ) -> DataFrame:
     """Links between vectors ``vec_id, embedding, label`` of equal label whose
     cosine, in double precision, is ``least`` or more.
@@ -53,13 +84,14 @@ def near_vectors(
     that is NULL, zero or holds NULL or non-finite numbers, or that has no
     label, links with nothing; vectors of different length never link.
 
-    With the default tables a pair at cosine 0.93 shares a bucket with
-    probability above 0.999, closer pairs sooner.  Equal vectors are compared
-    once and counted by their number.  A bucket with more than ``block``
+    A pair at cosine ``least`` is overlooked with probability ``missed`` at most,
+    a closer one more rarely.  Equal vectors are compared once and counted by their number.  A bucket with more than ``block``
     vectors is cut into blocks, and pairs of blocks are separate pieces of
     work, so no task holds a whole bucket.  A pair met in several tables
     counts in the first of them only.
     """
+    rows = vectors.where("label IS NOT NULL").groupBy("label").count().agg(F.max("count")).first()[0]
+    tables, projections = hashing_plan(rows or 0, least, step, missed)
     dimensions = F.size("embedding")
     valid = (
         F.col("label").isNotNull()
@@ -88,12 +120,14 @@ def near_vectors(
                 )
 
     coded = materialize(spaces.mapInArrow(encode, "first long, copies long, space long, unit binary, codes array<int>"))
-    members = coded.select("*", F.posexplode("codes").alias("table", "code")).withColumn("bucket", F.xxhash64("space", "table", "code"))
-    sizes = members.groupBy("bucket").count().where("count > 1").select(F.col("bucket").alias("_bucket"), F.ceil(F.col("count") / block).cast("int").alias("parts"))
+    # Buckets are sized with slim rows; the vectors themselves travel only once.
+    coded = coded.withColumn("mark", F.xxhash64("unit"))  # tells vectors with the same id apart
+    members = coded.select("first", "mark", "space", F.posexplode("codes").alias("table", "code")).select("first", "mark", "table", F.xxhash64("space", "table", "code").alias("bucket"))
+    sizes = members.groupBy("bucket").count().where("count > 1").select("bucket", F.ceil(F.col("count") / block).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("first"), F.col("parts")).cast("int")
+    placed = members.join(sizes, "bucket").select("first", "mark", "table", "bucket", "parts", own.alias("own"))
     cells = (
-        members.join(sizes, F.col("bucket") == F.col("_bucket"))
-        .withColumn("own", own)
+        coded.join(placed, ["first", "mark"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("cell", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
         .select("cell", "space", "own", "table", "first", "copies", "unit", "codes")

@@ -46,3 +46,21 @@ def test_vector_links(spark):
     assert [found[r[0]]["n_links"] for r in usable] == (links.sum(axis=1) - 1).tolist()
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in range(1002, 1008))
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_candidates_stay_few_in_large_tables():
+    rng = np.random.default_rng(2)
+    strangers = []
+    for n in (10_000, 100_000):
+        unit = rng.standard_normal((n, 64))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        turned = rng.standard_normal((2_000, 64))
+        turned -= (turned * unit[:2_000]).sum(axis=1, keepdims=True) * unit[:2_000]
+        turned /= np.linalg.norm(turned, axis=1, keepdims=True)
+        close = 0.93 * unit[:2_000] + np.sqrt(1 - 0.93**2) * turned
+        tables, projections = vectors.hashing_plan(n, 0.93)
+        codes = vectors.bucket_codes(np.concatenate([unit, close]), tables, projections, 2.0, seed=3)
+        assert (codes[:2_000] == codes[n:]).any(axis=1).mean() >= 0.99
+        sizes = [np.unique(codes[:n, table], return_counts=True)[1].astype(float) for table in range(tables)]
+        strangers.append(sum((s * (s - 1)).sum() for s in sizes) / n)
+    assert strangers[1] < 1.6 * strangers[0]
