@@ -7,13 +7,15 @@ within it that have the smallest hash, which are the same bytes at the same
 place in every copy.  Neighbouring strings share their anchor and form one
 segment.  Equal segments are settled by their first occurrence; where one
 anchor has different segments, a suffix array over them finds which of their
-strings are equal.
+strings are equal.  Where an anchor has very many segments, the first
+occurrence of each of their strings is a grouped minimum instead, so a string
+that half the corpus repeats needs no task of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,25 +133,29 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last = (anchor[-1], whole[-1], batch.slice(int(heads[-1]), 1), bool(open_[-1]))
 
 
-def _open_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Bytes of the open segments of each text; a crowded anchor's segments are
-    cut into single strings, filed under their own hash."""
+def _segment_bytes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Bytes of the given segments of each text."""
     for batch in batches:
         rows = []
         for doc_id, text, segments in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "segments"))):
             raw = (text or "").encode()
-            for s in segments:
-                at, size = s["at"], s["size"]
-                if not s["crowded"]:
-                    rows.append((s["anchor"], doc_id, at, size, raw[at : at + size + length - 1]))
-                    continue
-                for i in range(at, at + size):
-                    part = raw[i : i + length]
-                    rows.append((int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little", signed=True), doc_id, i, 1, part))
+            rows += [(s["anchor"], doc_id, s["at"], s["size"], raw[s["at"] : s["at"] + s["size"] + length - 1]) for s in segments]
         for i in range(0, len(rows), 20_000):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 20_000]), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], names=["key", "doc_id", "at", "size", "bytes"])
 
 
+def _string_digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Digest of every single string of the given segments of each text."""
+    for batch in batches:
+        for doc_id, text, segments in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "segments"))):
+            raw = (text or "").encode()
+            starts = [i for s in segments for i in range(s["at"], s["at"] + s["size"])]
+            for i in range(0, len(starts), 20_000):
+                some = starts[i : i + 20_000]
+                digests = [hashlib.blake2b(raw[at : at + length], digest_size=16).digest() for at in some]
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array([doc_id] * len(some), pa.int64()), pa.array(some, pa.int32())], names=["digest", "doc_id", "at"])
+
+
 def _repeats_in(rows: pa.Table, length: int) -> pa.RecordBatch:
     """Starts in these segments whose string also starts earlier in them."""
     doc_id, at, size = (rows.column(c).to_numpy().astype(np.int64) for c in ("doc_id", "at", "size"))
@@ -193,20 +199,28 @@ def repeated_strings(documents: DataFrame, length: int = 100, crowd: int = 20_00
     ``at``.  Strings never reach over two documents; texts shorter than
     ``length``, empty and NULL ones have none.
 
-    An anchor with more than ``crowd`` different segments is split by the
-    strings themselves, so no group grows with the corpus.
+    Suffix arrays cover anchors with up to ``crowd`` different segments.  The
+    strings of others are told apart by their digests: Spark combines the
+    minimum for each digest before the shuffle, and repeats are what is left
+    without these first places, so no group of equal strings ever meets.
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"strings must have {ANCHOR_BYTES} bytes or more")
     sorted_segments = _segments(documents, length).repartition("group").sortWithinPartitions(F.desc("again"), "anchor", "whole", "doc_id", "at").drop("group")
     settled = materialize(sorted_segments.mapInArrow(_settle, f"{_SEGMENT}, open boolean"))
     undecided = settled.where("open").select("anchor", "doc_id", "at", "size")
-    crowded = undecided.groupBy("anchor").count().where(F.col("count") > crowd).select(F.col("anchor").alias("_anchor"))
-    marked = undecided.join(crowded, F.col("anchor") == F.col("_anchor"), "left").withColumn("crowded", F.col("_anchor").isNotNull())
-    by_text = marked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "size", "crowded")).alias("segments"))
-    texts = documents.select("doc_id", "text").join(by_text, "doc_id").mapInArrow(lambda b: _open_texts(b, length), "key long, doc_id long, at int, size int, bytes binary")
+    crowded = undecided.groupBy("anchor").count().where(F.col("count") > crowd).select("anchor")
+
+    def in_texts(segments: DataFrame, read: Callable, schema: str) -> DataFrame:
+        by_text = segments.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "size")).alias("segments"))
+        return documents.select("doc_id", "text").join(by_text, "doc_id").mapInArrow(lambda b: read(b, length), schema)
+
+    texts = in_texts(undecided.join(crowded, "anchor", "left_anti"), _segment_bytes, "key long, doc_id long, at int, size int, bytes binary")
     found = texts.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _suffix_repeats(b, length), "doc_id long, at int, size int")
-    return settled.where(~F.col("open")).select("doc_id", "at", "size").union(found)
+    strings = in_texts(undecided.join(crowded, "anchor", "left_semi"), _string_digests, "digest binary, doc_id long, at int")
+    firsts = strings.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("place")).select("place.*")
+    again = strings.join(firsts, ["doc_id", "at"], "left_anti").select("doc_id", "at", F.lit(1).alias("size"))
+    return settled.where(~F.col("open")).select("doc_id", "at", "size").union(found).union(again)
 
 
 def _merged(spans: list[dict], length: int) -> list[tuple[int, int]]:
