@@ -6,6 +6,7 @@ import math
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +196,14 @@ def test_scores_cover_every_document(table, rows, empty):
     found = language_model.score_documents(table, TOKENIZER).toPandas()
     assert sorted(found.doc_id) == sorted(d for d, _ in rows)
     assert (found.score < 0).all() and found.score.sum() > 1.05 * found.base_score.sum()
+    tokens = {d: [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER)), None] for d, text in rows}
+    held_out = {d: zlib.crc32(str(d).encode()) % 7 == 2 for d in tokens}
+    counts = Counter(t for d, own in tokens.items() if not held_out[d] for t in own)
+    total = sum(counts.values())
+    for row in found.itertuples():
+        own = tokens[row.doc_id]
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (held_out[row.doc_id], len(own), sum(t in counts for t in own), total)
+        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
     assert language_model.score_documents(empty, TOKENIZER).count() == 0
 
 
