@@ -53,6 +53,33 @@ def test_forest_does_not_depend_on_the_cluster(spark, monkeypatch):
     assert forest.training_table(rows).rdd.getNumPartitions() == -(-rows.count() // 200)
 
 
+def _made_up_rows(spark, n):
+    """Feature rows made up for the tests: 60 combinations, whatever the number of reports."""
+    return spark.range(n).selectExpr(
+        "id AS report_id", "double(id % 3) AS borough_idx", "double(id % 4) AS reason_idx", "int(id % 5) AS hour", "double(id % 2) AS students",
+        "double(id % 3 * 7 + id % 5 * id % 4 + pmod(xxhash64(id), 9)) AS delay_min",
+    )
+
+
+def test_fit_follows_feature_combinations_not_reports(spark, monkeypatch):
+    table, seen = forest.training_table, []
+    monkeypatch.setattr(forest, "training_table", lambda rows: seen.append(rows.count()) or table(rows))
+    forest.fit_forest(_made_up_rows(spark, 20_000), 1, 2)
+    assert seen[0] <= 60 * forest.PARTS
+
+
+def test_merged_rows_give_the_same_tree_and_error(spark):
+    rows = _made_up_rows(spark, 3000)
+    together = forest.merged(rows)
+    alone = rows.selectExpr("*", "1.0D AS weight", "0.0D AS spread")
+    single = forest.forest(1, 4).setBootstrap(False)
+    trees = [single.fit(forest.training_table(r)) for r in (together, alone)]
+    assert trees[0].toDebugString.split("\n", 1)[1] == trees[1].toDebugString.split("\n", 1)[1]
+    assert np.allclose(trees[0].featureImportances.toArray(), trees[1].featureImportances.toArray())
+    errors = [forest.MergedRmse().evaluate(forest.score(trees[0], r)) for r in (together, alone)]
+    assert errors[0] == pytest.approx(errors[1]) == pytest.approx(forest.rmse(forest.score(trees[0], rows)).first()["rmse"])
+
+
 def test_categorical_forest_fit(spark, sides):
     _check_scored(model.categorical_forest_fit(spark, FOLDER), sides)
 
