@@ -1,9 +1,8 @@
-"""A small causal self-attention model over subword classes, in numpy.
+"""A small causal self-attention model over classes of tokens, in numpy.
 
-The most frequent subword ids are classes of their own and the others share
-classes by rank; within a class an id has its share of the training counts.
-A class is predicted in two steps, its row and its column in a square, so two
-short softmaxes do for the whole vocabulary.
+Tokens are known by buckets.  The most frequent buckets are classes of their own
+and the others share classes by rank.  A class is predicted in two steps, its
+row and its column in a square, so two short softmaxes do for all classes.
 """
 
 from __future__ import annotations
@@ -27,26 +26,32 @@ _DISTANCE = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None, :],
 
 
 @dataclass(frozen=True)
-class Subwords:
-    """Class of every subword id and its log probability within the class."""
+class Classes:
+    """Class of every bucket; of every class, its tokens and share of buckets."""
 
     group: np.ndarray
-    log_share: np.ndarray
+    tokens: np.ndarray
+    buckets: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Subwords:
+    def from_counts(cls, counts: np.ndarray) -> Classes:
         rank = np.empty(len(counts), dtype=np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
         group = np.where(rank < OWN_CLASSES, rank, OWN_CLASSES + rank % (CLASSES - OWN_CLASSES))
-        smoothed = counts + 0.5
-        return cls(group.astype(np.int16), np.log(smoothed / np.bincount(group, weights=smoothed, minlength=CLASSES)[group]).astype(np.float32))
+        return cls(group.astype(np.int16), np.bincount(group, weights=counts, minlength=CLASSES), np.bincount(group, minlength=CLASSES) / len(counts))
 
 
-def initial_weights(seed: int = 0) -> dict[str, np.ndarray]:
+def initial_weights(tokens: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
+    """Weights that predict each class about as often as its ``tokens`` say,
+    whatever the context: training starts from plain frequencies."""
     rng = np.random.default_rng(seed)
-    shapes = {"embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "near": (WINDOW,)}
-    shapes |= {"row": (WIDTH, SIDE), "row_bias": (SIDE,), "chosen": (SIDE, WIDTH), "column": (WIDTH, SIDE), "column_bias": (SIDE,)}
-    return {name: (rng.standard_normal(shape) * (0.0 if name == "near" or "bias" in name else 0.2)).astype(np.float32) for name, shape in shapes.items()}
+    shapes = {"embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "row": (WIDTH, SIDE)}
+    weights = {name: rng.standard_normal(shape) * 0.2 for name, shape in shapes.items()}
+    share = (tokens + 0.5).reshape(SIDE, SIDE)
+    row = share.sum(axis=1, keepdims=True)
+    weights |= {"near": np.zeros(WINDOW), "row_bias": np.log(row[:, 0] / row.sum())}
+    weights |= {"chosen": np.log(share / row), "column": np.eye(WIDTH, SIDE), "column_bias": np.zeros(SIDE)}
+    return {name: x.astype(np.float32) for name, x in weights.items()}
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

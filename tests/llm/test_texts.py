@@ -193,7 +193,7 @@ def test_token_files_hold_the_tokenizers_ids(spark, table, rows, work_dir):
 
 @needs_tokenizer
 def test_scores_cover_every_document(table, rows, empty):
-    found = language_model.score_documents(table, TOKENIZER).toPandas()
+    found = language_model.score_documents(table).toPandas()
     assert sorted(found.doc_id) == sorted(d for d, _ in rows)
     assert (found.score < 0).all() and found.score.sum() > 1.05 * found.base_score.sum()
     tokens = {d: [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER)), None] for d, text in rows}
@@ -204,7 +204,7 @@ def test_scores_cover_every_document(table, rows, empty):
         own = tokens[row.doc_id]
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (held_out[row.doc_id], len(own), sum(t in counts for t in own), total)
         assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
-    assert language_model.score_documents(empty, TOKENIZER).count() == 0
+    assert language_model.score_documents(empty).count() == 0
 
 
 @needs_tokenizer
@@ -213,12 +213,19 @@ def test_attention_learns_from_every_training_document(spark, monkeypatch):
     train, stored, seen = language_model.train_attention, language_model.stored, []
     monkeypatch.setattr(language_model, "train_attention", lambda texts, *a, **b: seen.append(texts.count()) or train(texts, *a, **b))
     monkeypatch.setattr(language_model, "stored", lambda rows: seen.append(stored(rows)) or seen[-1])
-    language_model.score_documents(docs, TOKENIZER)
+    language_model.score_documents(docs)
     wanted = sum(zlib.crc32(str(i).encode()) % 7 != 2 for i in range(6000))
     assert seen[0] == wanted
     assert sum(r["count"] for r in seen[1].where("slice IN (0, 1, 2, 3)").groupBy("slice").count().collect()) == wanted
 
 
+def test_score_follows_the_words_before(spark):
+    # Made-up texts: each word tells the next one, which frequencies alone can't do.
+    docs = spark.range(0, 6000, 1, 1).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 60), i -> concat('w', (id + i) % 12)), ' ') AS text")
+    found = language_model.score_documents(docs).where("held_out").agg({"score": "sum", "base_score": "sum"}).first()
+    assert found["sum(score)"] > 0.2 * found["sum(base_score)"]
+
+
 def test_shards_are_exact_and_repeatable(table, rows, empty):
     found = shards.shuffle_into_shards(table, shards=7, rows_per_block=20).toPandas()
     assert sorted(found.doc_id) == sorted(d for d, _ in rows)
