@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from delayscope.functions.time import parse_iso_time
 from delayscope.plans import profiling, routes, trends
@@ -17,14 +16,14 @@ from delayscope.plans.routes import ROUTE_DELAY_REPORTS_SQL, ROUTE_DELAY_SUMMARI
 from delayscope.plans.trends import CALENDAR_TRENDS_SQL, TREND_PEAKS_SQL
 from delayscope.session import load_table, materialize, new_work_dir
 from delayscope.sources.csvfiles import read_csv, write_csv
+from delayscope.sources.onefile import read_one_csv, write_one_csv
 
 
 def csv_round_trip(spark: SparkSession, cleaned: DataFrame, folder: str) -> DataFrame:
     """Write ``cleaned`` to a new folder as one CSV file and read it back under
     the same column names and types.  Fails if the folder exists."""
-    write_csv(cleaned, folder, single_file=True, mode="errorifexists")
-    schema = StructType([f for f in cleaned.schema.fields])
-    return read_csv(spark, folder, schema=schema, line_breaks=True)
+    write_one_csv(cleaned, folder)
+    return read_one_csv(spark, folder, cleaned.schema)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,9 @@ def write_csv(
     replaced.  ``single_file`` gathers the rows into one file after the
     upstream work has run in parallel (a repartition, not a coalesce, so only
     the final write is single-task); use it for reports, and
-    ``single_file=False`` for large tables.  ``ordered`` keeps the order of a
-    sorted ``df`` by concatenating its sorted partitions in order instead.
+    ``single_file=False``, or ``onefile.write_one_csv``, for large tables.
+    ``ordered`` keeps the order of a sorted ``df`` by concatenating its sorted
+    partitions in order instead.
     """
     if single_file:
         out = df.coalesce(1) if ordered else df.repartition(1)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from delayscope.plans import outputs
 from delayscope.plans.cleaning import cleaned_reports
@@ -24,6 +25,23 @@ def test_csv_sink_refuses_existing_folder(spark, work_dir):
     assert sorted(os.listdir(folder)) == before
 
 
+def test_one_csv_file_is_written_and_read_by_many_tasks(spark, work_dir):
+    from delayscope.sources.csvfiles import read_csv
+    from delayscope.sources.onefile import read_one_csv, write_one_csv
+
+    # Made-up texts of quotes, commas and line breaks, the last longer than a range.
+    bits = ['"', ",", "\n", "\r\n", "é", '""', "\n\n", "x" * 150]
+    texts = [(i, bits[i % 8] + bits[i // 8 % 8] + "-" + bits[i // 64], None if i % 5 else "a\nb") for i in range(512)]
+    texts.append((512, "y\n" * 1500 + "y", None))
+    rows = spark.createDataFrame(texts, "id long, text string, note string").repartition(3)
+    write_one_csv(rows, f"{work_dir}/one", range_bytes=1000)
+    assert len([f for f in os.listdir(f"{work_dir}/one") if f.endswith(".csv")]) == 1
+    back = read_one_csv(spark, f"{work_dir}/one", rows.schema, range_bytes=1000)
+    assert sorted(back.collect()) == sorted(read_csv(spark, f"{work_dir}/one", schema=rows.schema, line_breaks=True).collect())
+    assert {r["id"]: r["text"] for r in back.collect()} == {i: text.strip() for i, text, _ in texts}
+    assert max(r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_partitioned_rewrite_replaces_touched_partitions(spark, work_dir):
     cleaned = cleaned_reports(spark, data_dir("sf0.001"))
     path = f"{work_dir}/by_month"
